@@ -176,3 +176,19 @@ def clean_referral_rewards(spark: SparkSession, folder: str) -> DataFrame:
 def clean_user_referral_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """The status catalogue, one row per id, descriptions unchanged."""
     return _clean_one(spark, folder, "user_referral_statuses")
+
+
+def _silver_sql(name: str) -> str:
+    from rewardlens.plans.silver_sql import silver_select
+
+    return silver_select(name)
+
+
+# DuckDB statements of the cleaners.
+CLEAN_USER_REFERRALS_SQL = _silver_sql("user_referrals")
+CLEAN_USER_REFERRAL_LOGS_SQL = _silver_sql("user_referral_logs")
+CLEAN_USER_LOGS_SQL = _silver_sql("user_logs")
+CLEAN_PAID_TRANSACTIONS_SQL = _silver_sql("paid_transactions")
+CLEAN_LEAD_LOGS_SQL = _silver_sql("lead_logs")
+CLEAN_REFERRAL_REWARDS_SQL = _silver_sql("referral_rewards")
+CLEAN_USER_REFERRAL_STATUSES_SQL = _silver_sql("user_referral_statuses")

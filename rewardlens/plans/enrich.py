@@ -240,3 +240,27 @@ def same_month_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each referral's payment falls in the referral's calendar month, each on its own clock."""
     m = build_master(load_silver(spark, folder))
     return m.select("referral_id", same_month("referral_at_local", "transaction_at").alias("same_month"))
+
+
+def _sql(select: str) -> str:
+    from rewardlens.plans.silver_sql import with_silver
+
+    return with_silver(select)
+
+
+# DuckDB statements of the lookups and the master report.
+MASTER_REPORT_SQL = _sql("SELECT " + ", ".join(MASTER_COLUMNS) + " FROM master")
+FIRST_LEAD_ROW_SQL = _sql("SELECT lead_id, id, source_category, created_at, current_status FROM first_lead")
+LATEST_LOG_PER_REFERRAL_SQL = _sql(
+    "SELECT user_referral_id, id, source_transaction_id, created_at, is_reward_granted FROM latest")
+SAME_MONTH_CHECK_SQL = _sql("""SELECT referral_id, coalesce(date_trunc('month', transaction_at)
+    = date_trunc('month', referral_at_local), false) AS same_month FROM master""")
+LOCALIZE_REFERRALS_SQL = _sql("""SELECT r.referral_id, coalesce(u.timezone_homeclub, 'Asia/Jakarta') AS timezone,
+    m.referral_at_local, m.updated_at_local FROM s_user_referrals r
+    LEFT JOIN s_user_logs u ON u.user_id IS NOT DISTINCT FROM r.referrer_id
+    JOIN master m ON m.referral_id = r.referral_id""")
+TRANSACTION_LOOKUP_SQL = _sql("""SELECT referral_id, effective_transaction_id, transaction_status,
+    transaction_location, transaction_type, transaction_at FROM master""")
+REFERRER_LOOKUP_SQL = _sql("""SELECT referral_id, referrer_id, referrer_name, referrer_phone_number,
+    referrer_homeclub, membership_expired_date, is_deleted FROM master""")
+SOURCE_CATEGORY_SQL = _sql("SELECT referral_id, referral_source, source_category FROM master")

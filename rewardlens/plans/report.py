@@ -19,6 +19,7 @@ from rewardlens.operators.sequence import sequence_ids
 from rewardlens.plans.cleaning import load_silver
 from rewardlens.plans.enrich import build_master
 from rewardlens.plans.rules import FACTS, RULE_NAMES, resolve_as_of, with_facts, with_rule_flags
+from rewardlens.plans.silver_sql import title, with_judged
 from rewardlens.sources.bronze import ORDER_COLUMN
 
 ID_START = 101
@@ -179,3 +180,38 @@ def rule_hit_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """How many referrals each rule catches, with valid and unmatched totals."""
     m = with_rule_flags(build_master(load_silver(spark, folder)), resolve_as_of(as_of))
     return hit_counts(m)
+
+
+def _fmt(c: str) -> str:
+    return f"strftime({c}, '%Y-%m-%d %H:%M:%S')"
+
+
+# DuckDB statements of the report queries, for the audit date 2024-07-01.
+REFERRAL_REPORT_SQL = with_judged(f"""SELECT referral_details_id, referral_id,
+  {title('referral_source')} AS referral_source, {title('source_category')} AS referral_source_category,
+  {_fmt('referral_at_local')} AS referral_at, referrer_id, referrer_name, referrer_phone_number, referrer_homeclub,
+  referee_id, referee_name, referee_phone, {title('referral_status')} AS referral_status, num_reward_days,
+  effective_transaction_id AS transaction_id, {title('transaction_status')} AS transaction_status,
+  {_fmt('transaction_at')} AS transaction_at, transaction_location, {title('transaction_type')} AS transaction_type,
+  {_fmt('updated_at_local')} AS updated_at, {_fmt('reward_granted_at')} AS reward_granted_at,
+  is_business_logic_valid
+FROM judged""")
+
+REFERRAL_FACTS_SQL = with_judged(
+    "SELECT referral_id, " + ", ".join(FACTS) + " FROM judged")
+
+VALIDATE_REFERRALS_SQL = with_judged("SELECT referral_id, is_business_logic_valid FROM judged")
+
+REFERRAL_RULE_FLAGS_SQL = with_judged(
+    "SELECT referral_id, referral_details_id, " + ", ".join(RULE_NAMES) + ", is_business_logic_valid FROM judged")
+
+RULE_HIT_COUNTS_SQL = with_judged(" UNION ALL ".join(
+    [f"SELECT '{n}' AS rule, CAST(count(*) FILTER (WHERE {n}) AS BIGINT) AS referrals FROM judged" for n in RULE_NAMES]
+    + ["SELECT 'valid', CAST(count(*) FILTER (WHERE is_business_logic_valid) AS BIGINT) FROM judged",
+       "SELECT 'no_rule', CAST(count(*) FILTER (WHERE NOT (" + " OR ".join(RULE_NAMES) + ")) AS BIGINT) FROM judged"]))
+
+RULE_ROWS_SQL = {
+    f"rule_{n}": with_judged(f"SELECT referral_id, referral_details_id FROM judged WHERE {n}") for n in RULE_NAMES
+}
+
+REPORT_SEQUENCE_IDS_SQL = with_judged("SELECT referral_id, referral_details_id FROM judged")

@@ -38,9 +38,16 @@ def iana_zone(col: Column | str) -> Column:
     return F.when(z.isin(*iana_zone_names()), resolved)
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
 def utc_wall_clock(ts: Column | str) -> Column:
-    """The UTC wall clock of an instant, whatever the session time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(ts).cast("timestamp_ntz"))
+    """The UTC wall clock of an instant, whatever the session time zone.
+
+    Built from the instant's microseconds since the epoch, so no session-zone
+    conversion (and no daylight-saving ambiguity) is involved.
+    """
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(ts)), F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
 def to_local_time(ts: Column | str, zone: Column | str) -> Column:
@@ -49,17 +56,18 @@ def to_local_time(ts: Column | str, zone: Column | str) -> Column:
     return F.when(z.isNotNull(), F.convert_timezone(F.lit("UTC"), z, utc_wall_clock(ts)))
 
 
-_SECONDS = "yyyy-MM-dd HH:mm:ss"
-
-
 def format_timestamp(col: Column | str) -> Column:
-    """Text to the second, fractions cut off.  Wall-clock times print as they are."""
-    return F.date_format(_c(col).cast("timestamp_ntz"), _SECONDS)
+    """A wall-clock time as ``yyyy-MM-dd HH:mm:ss``, fractions cut off, never rounded.
+
+    The zone-less text of the value is cut after the seconds, so the session
+    time zone plays no part.
+    """
+    return F.substring(_c(col).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def utc_text(col: Column | str) -> Column:
     """An instant as UTC text to the second, whatever the session time zone."""
-    return F.date_format(utc_wall_clock(col), _SECONDS)
+    return format_timestamp(utc_wall_clock(col))
 
 
 def month_start(col: Column | str) -> Column:

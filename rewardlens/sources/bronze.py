@@ -47,7 +47,7 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
 TABLE_NAMES: tuple[str, ...] = tuple(RAW_COLUMNS)
 
 
-def _apply_reader_tokens(df: DataFrame) -> DataFrame:
+def apply_reader_tokens(df: DataFrame) -> DataFrame:
     """Null every text cell that equals one of the reader's missing-value tokens."""
     cols = [
         null_tokens(F.col(f.name), READER_NULL_TOKENS).alias(f.name)
@@ -77,7 +77,7 @@ def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
             df = df.withColumn(ORDER_COLUMN, F.monotonically_increasing_id())
     else:
         raise ValueError(f"unknown raw format: {fmt}")
-    return _apply_reader_tokens(df)
+    return apply_reader_tokens(df)
 
 
 def _table_path(folder: str, name: str, fmt: str, files: Mapping[str, str] | None) -> str:

@@ -1,0 +1,35 @@
+"""Keep-the-first-row state shared by the streams.
+
+``first_rows`` groups a stream by key and, per micro-batch, emits the key's
+row with the smallest ``line_no`` unless the key was emitted in an earlier
+batch.  The state per key is one boolean and is never expired, so a repeat
+is dropped however late it arrives.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def _first_row(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    state.update((True,))
+    yield rows.nsmallest(1, "line_no")
+
+
+def first_rows(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's first row in ``line_no`` order, emitted once across all batches.
+
+    The rows come back from Python as Arrow batches; the final projection
+    turns them into Spark's own row format for the operators downstream.
+    """
+    out = stream.groupBy(key).applyInPandasWithState(
+        _first_row, stream.schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
+    return out.withColumn("line_no", F.coalesce(F.col("line_no"), F.lit(-1).cast("bigint")))

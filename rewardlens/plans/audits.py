@@ -208,3 +208,88 @@ def verdict_by_source_category(spark: SparkSession, folder: str, as_of=None) ->
     j = _judged(spark, folder, as_of)
     return _verdict_counts(j, title_case("referral_source").alias("referral_source"),
                            title_case("source_category").alias("referral_source_category"))
+
+
+def _audit_sql() -> dict[str, str]:
+    from rewardlens.plans.silver_sql import (
+        boolean, lenient, naive_date, title, utc, with_judged, with_silver)
+
+    conversions = {
+        "user_referrals": {"referral_at": utc, "updated_at": utc, "referral_reward_id": lenient},
+        "user_referral_logs": {"created_at": utc, "is_reward_granted": boolean},
+        "user_logs": {"membership_expired_date": naive_date, "is_deleted": boolean,
+                      "timezone_homeclub": lambda c: f"CASE WHEN {c} IN (SELECT name FROM zones) THEN {c} END"},
+        "paid_transactions": {"transaction_at": utc,
+                              "timezone_transaction": lambda c: f"CASE WHEN {c} IN (SELECT name FROM zones) THEN {c} END"},
+        "lead_logs": {"created_at": utc},
+        "referral_rewards": {"created_at": utc, "reward_type": lenient,
+                             "reward_value": lambda c: f"try_cast(nullif(regexp_extract({c}, '[0-9]+'), '') AS BIGINT)"},
+        "user_referral_statuses": {"created_at": utc},
+    }
+    quarantine_sql = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, line_no, {c} AS raw_value FROM b_{t} "
+        f"WHERE {c} IS NOT NULL AND ({conv(c)}) IS NULL"
+        for t, convs in conversions.items() for c, conv in convs.items())
+
+    dup_parts = []
+    for t in RAW_COLUMNS:
+        key = SPECS[t].key
+        same = " AND ".join(f"r.{c} IS NOT DISTINCT FROM f.{c}" for c in RAW_COLUMNS[t])
+        dup_parts.append(f"""SELECT '{t}' AS table_name, '{key}' AS key_column,
+  CAST(count(*) AS BIGINT) AS total_rows,
+  CAST(count(DISTINCT r.{key}) + max(CASE WHEN r.{key} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_keys,
+  CAST(count(*) - count(DISTINCT r.{key}) - max(CASE WHEN r.{key} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS dropped_rows,
+  CAST(count(*) FILTER (WHERE r.line_no <> f.line_no AND {same}) AS BIGINT) AS exact_repeats,
+  CAST(count(DISTINCT CASE WHEN NOT ({same}) THEN coalesce(r.{key}, '\\u0000') END) AS BIGINT) AS conflicting_keys
+FROM b_{t} r JOIN (SELECT * FROM b_{t} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY line_no) = 1) f
+  ON r.{key} IS NOT DISTINCT FROM f.{key}""")
+
+    def orphan(label: str, source: str, key: str, target: str, tkey: str) -> str:
+        return (f"SELECT '{label}' AS reference, CAST(count(*) AS BIGINT) AS with_key, "
+                f"CAST(count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{tkey} = s.{key})) AS BIGINT) "
+                f"AS unmatched FROM {source} s WHERE s.{key} IS NOT NULL")
+
+    orphans = " UNION ALL ".join([
+        orphan("referrer", "s_user_referrals", "referrer_id", "s_user_logs", "user_id"),
+        orphan("lead", "(SELECT * FROM s_user_referrals WHERE referral_source = 'Lead')", "referee_id",
+               "first_lead", "lead_id"),
+        orphan("transaction", "s_user_referrals", "transaction_id", "s_paid_transactions", "transaction_id"),
+        orphan("effective_transaction", "master", "effective_transaction_id", "s_paid_transactions", "transaction_id"),
+        orphan("status", "s_user_referrals", "user_referral_status_id", "s_user_referral_statuses", "id"),
+        orphan("reward", "s_user_referrals", "referral_reward_id", "s_referral_rewards", "id"),
+        orphan("log", "s_user_referral_logs", "user_referral_id", "s_user_referrals", "referral_id"),
+    ])
+    month = "CAST(date_trunc('month', referral_at_local) AS DATE)"
+    days = "CASE WHEN num_reward_days > 0 THEN num_reward_days ELSE 0 END"
+    return {
+        "unparseable_value_quarantine": with_silver(quarantine_sql),
+        "duplicate_key_audit": with_silver(" UNION ALL ".join(dup_parts)),
+        "orphan_reference_audit": with_silver(orphans),
+        "shared_transaction_claims": with_silver("""SELECT effective_transaction_id AS transaction_id,
+  CAST(count(*) AS BIGINT) AS referrals, arg_min(referral_id, line_no) AS first_referral_id,
+  effective_transaction_id IN (SELECT transaction_id FROM s_paid_transactions) AS matched
+FROM master WHERE effective_transaction_id IS NOT NULL GROUP BY effective_transaction_id HAVING count(*) >= 2"""),
+        "invalid_share_by_referrer": with_judged("""SELECT referrer_id, CAST(count(*) AS BIGINT) AS referrals,
+  CAST(count(*) FILTER (WHERE NOT is_business_logic_valid) AS BIGINT) AS invalid,
+  count(*) FILTER (WHERE NOT is_business_logic_valid) / count(*) AS invalid_share
+FROM judged GROUP BY referrer_id"""),
+        "invalid_by_club_month": with_judged(f"""SELECT referrer_homeclub, {month} AS month,
+  CAST(count(*) AS BIGINT) AS referrals, CAST(count(*) FILTER (WHERE is_business_logic_valid) AS BIGINT) AS valid,
+  CAST(count(*) FILTER (WHERE NOT is_business_logic_valid) AS BIGINT) AS invalid
+FROM judged GROUP BY ALL"""),
+        "reward_days_by_month": with_judged(f"""SELECT {month} AS month, CAST(count(*) AS BIGINT) AS referrals,
+  CAST(count(*) FILTER (WHERE num_reward_days > 0) AS BIGINT) AS rewarded,
+  CAST(coalesce(sum({days}), 0) AS BIGINT) AS reward_days,
+  CAST(coalesce(sum({days}) FILTER (WHERE is_business_logic_valid), 0) AS BIGINT) AS valid_reward_days,
+  CAST(coalesce(sum({days}) FILTER (WHERE NOT is_business_logic_valid), 0) AS BIGINT) AS invalid_reward_days
+FROM judged GROUP BY ALL"""),
+        "verdict_by_source_category": with_judged(f"""SELECT {title('referral_source')} AS referral_source,
+  {title('source_category')} AS referral_source_category, CAST(count(*) AS BIGINT) AS referrals,
+  CAST(count(*) FILTER (WHERE is_business_logic_valid) AS BIGINT) AS valid,
+  CAST(count(*) FILTER (WHERE NOT is_business_logic_valid) AS BIGINT) AS invalid
+FROM judged GROUP BY ALL"""),
+    }
+
+
+# DuckDB statements of the audits, by query name (verdicts for the audit date 2024-07-01).
+AUDITS_SQL = _audit_sql()

@@ -264,3 +264,11 @@ TRANSACTION_LOOKUP_SQL = _sql("""SELECT referral_id, effective_transaction_id, t
 REFERRER_LOOKUP_SQL = _sql("""SELECT referral_id, referrer_id, referrer_name, referrer_phone_number,
     referrer_homeclub, membership_expired_date, is_deleted FROM master""")
 SOURCE_CATEGORY_SQL = _sql("SELECT referral_id, referral_source, source_category FROM master")
+LEAD_CATEGORY_LOOKUP_SQL = _sql("""SELECT r.referral_id, r.referee_id, fl.source_category AS lead_source_category
+    FROM s_user_referrals r LEFT JOIN first_lead fl ON fl.lead_id IS NOT DISTINCT FROM r.referee_id""")
+LATEST_LOG_LOOKUP_SQL = _sql(
+    "SELECT referral_id, source_transaction_id, is_reward_granted, reward_granted_at FROM master")
+STATUS_LOOKUP_SQL = _sql("SELECT referral_id, user_referral_status_id, referral_status FROM master")
+REWARD_LOOKUP_SQL = _sql("SELECT referral_id, referral_reward_id, num_reward_days FROM master")
+EFFECTIVE_TRANSACTION_ID_SQL = _sql("SELECT referral_id, effective_transaction_id FROM master")
+REFERRER_ZONE_LOOKUP_SQL = _sql("SELECT referral_id, referrer_id, timezone FROM master")

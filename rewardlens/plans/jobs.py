@@ -150,6 +150,33 @@ def referral_audit_job(spark: SparkSession, folder: str, silver_dir: str, report
     return write_report(build_report(staged, audit_date), report_dir)
 
 
+def _jobs_sql() -> dict[str, str]:
+    from rewardlens.plans.cleaning import CLEAN_PAID_TRANSACTIONS_SQL, CLEAN_USER_REFERRALS_SQL
+    from rewardlens.plans.enrich import LATEST_LOG_PER_REFERRAL_SQL
+    from rewardlens.plans.profiling import PROFILE_CATALOG_SQL
+    from rewardlens.plans.report import REFERRAL_REPORT_SQL, VALIDATE_REFERRALS_SQL
+    from rewardlens.plans.silver_sql import with_silver
+
+    written = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM s_{name}" for name in SPECS)
+    return {
+        "bronze_profile_job": PROFILE_CATALOG_SQL,
+        "profile_export_by_table": PROFILE_CATALOG_SQL,
+        "silver_tables_job": with_silver(written),
+        "report_csv_export": REFERRAL_REPORT_SQL,
+        "referral_audit_job": REFERRAL_REPORT_SQL,
+        "latest_log_stream": LATEST_LOG_PER_REFERRAL_SQL,
+        "paid_transactions_stream": CLEAN_PAID_TRANSACTIONS_SQL,
+        "referral_verdict_stream": VALIDATE_REFERRALS_SQL,
+        "silver_referrals_upsert": CLEAN_USER_REFERRALS_SQL,
+        "report_upsert_by_referral": REFERRAL_REPORT_SQL,
+    }
+
+
+# DuckDB statements of the jobs, streams and merges: each ends equal to a batch query.
+JOBS_SQL = _jobs_sql()
+
+
 __all__ = [
     "BRONZE_PROFILE", "SILVER_PROFILE", "SPECS", "bronze_profile_job", "profile_export_by_table",
     "referral_audit_job", "report_csv_export", "silver_profile_job", "silver_tables_job",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from rewardlens.plans import cleaning, enrich, profiling, report
+    from rewardlens.plans import audits, cleaning, enrich, jobs, profiling, report, steps
 
     out = {
         "clean_user_referrals": cleaning.CLEAN_USER_REFERRALS_SQL,
@@ -35,6 +35,22 @@ def oracle_queries() -> dict[str, str]:
         "rule_hit_counts": report.RULE_HIT_COUNTS_SQL,
         "report_sequence_ids": report.REPORT_SEQUENCE_IDS_SQL,
         "profile_catalog": profiling.PROFILE_CATALOG_SQL,
+        "profile_shape": profiling.PROFILE_SHAPE_SQL,
+        "profile_nulls": profiling.PROFILE_NULLS_SQL,
+        "profile_distinct": profiling.PROFILE_DISTINCT_SQL,
+        "profile_min_max": profiling.PROFILE_MIN_MAX_SQL,
+        "profile_max_length": profiling.PROFILE_MAX_LENGTH_SQL,
+        "profile_table": profiling.PROFILE_TABLE_SQL,
+        "lead_category_lookup": enrich.LEAD_CATEGORY_LOOKUP_SQL,
+        "latest_log_lookup": enrich.LATEST_LOG_LOOKUP_SQL,
+        "status_lookup": enrich.STATUS_LOOKUP_SQL,
+        "reward_lookup": enrich.REWARD_LOOKUP_SQL,
+        "effective_transaction_id": enrich.EFFECTIVE_TRANSACTION_ID_SQL,
+        "referrer_zone_lookup": enrich.REFERRER_ZONE_LOOKUP_SQL,
+        "format_report_times": report.FORMAT_REPORT_TIMES_SQL,
     }
     out.update(report.RULE_ROWS_SQL)
+    out.update(steps.STEPS_SQL)
+    out.update(audits.AUDITS_SQL)
+    out.update(jobs.JOBS_SQL)
     return out

@@ -133,8 +133,21 @@ def _profile_sql() -> str:
   CAST(count(DISTINCT v) AS BIGINT) AS distinct_count, {extreme('min')} AS min_value, {extreme('max')} AS max_value,
   CAST(coalesce(max(length(v)), 0) AS BIGINT) AS max_actual_length
 FROM (SELECT CASE WHEN {col} IS NULL OR lower({col}) = 'null' THEN NULL ELSE {col} END AS v FROM b_{table})""")
-    return SILVER_CTES + "\nUNION ALL\n".join(parts)
+    return SILVER_CTES + ", prof AS (" + "\nUNION ALL\n".join(parts) + ")\n"
 
 
-# DuckDB statement of the raw-extract profile.
-PROFILE_CATALOG_SQL = _profile_sql()
+_PROFILE_PRELUDE = _profile_sql()
+
+
+def _one(table: str, columns: str) -> str:
+    return _PROFILE_PRELUDE + f"SELECT {columns} FROM prof WHERE table_name = '{table}'"
+
+
+# DuckDB statements of the raw-extract profiles.
+PROFILE_CATALOG_SQL = _PROFILE_PRELUDE + "SELECT * FROM prof"
+PROFILE_SHAPE_SQL = _PROFILE_PRELUDE + "SELECT table_name, column_name, data_type, total_rows FROM prof"
+PROFILE_NULLS_SQL = _one("user_referral_logs", "column_name, total_rows, null_count, null_pct, populated_pct")
+PROFILE_DISTINCT_SQL = _one("user_logs", "column_name, distinct_count")
+PROFILE_MIN_MAX_SQL = _one("paid_transactions", "column_name, min_value, max_value")
+PROFILE_MAX_LENGTH_SQL = _one("lead_logs", "column_name, max_actual_length")
+PROFILE_TABLE_SQL = _one("user_referrals", "*")

@@ -215,3 +215,7 @@ RULE_ROWS_SQL = {
 }
 
 REPORT_SEQUENCE_IDS_SQL = with_judged("SELECT referral_id, referral_details_id FROM judged")
+
+FORMAT_REPORT_TIMES_SQL = with_judged(f"""SELECT referral_id, {_fmt('referral_at_local')} AS referral_at,
+  {_fmt('transaction_at')} AS transaction_at, {_fmt('updated_at_local')} AS updated_at,
+  {_fmt('reward_granted_at')} AS reward_granted_at FROM judged""")

@@ -111,7 +111,9 @@ SILVER_CTES = "WITH\n" + ",\n".join([
           st.description AS referral_status, rw.reward_value AS num_reward_days,
           p.transaction_status, p.transaction_location, p.transaction_type, p.transaction_at_local AS transaction_at,
           u.name AS referrer_name, u.phone_number AS referrer_phone_number, u.homeclub AS referrer_homeclub,
-          u.membership_expired_date, u.is_deleted, r.line_no
+          u.membership_expired_date, u.is_deleted, r.line_no,
+          r.user_referral_status_id, r.referral_reward_id, r.transaction_id AS own_transaction_id,
+          r.referral_at, r.updated_at, coalesce(u.timezone_homeclub, 'Asia/Jakarta') AS timezone
         FROM s_user_referrals r
         LEFT JOIN latest lg ON lg.user_referral_id = r.referral_id
         LEFT JOIN s_user_referral_statuses st ON st.id IS NOT DISTINCT FROM r.user_referral_status_id

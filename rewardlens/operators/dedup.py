@@ -4,6 +4,13 @@
 a ``row_number`` window filtered to 1, which Spark plans with a partial
 per-key limit *before* the shuffle, so a key holding a third of all rows
 still ships at most one row per input partition.
+
+Null keys form one group.  To make that exact and cheap, each key is carried
+through the window as two columns, ``__nk_<key>`` (the key with nulls filled
+by the type's default) and ``__nn_<key>`` (whether it was null); the key is
+rebuilt from them afterwards.  A null-safe lookup on the key joins on the same
+two columns, so the deduplicated table is already partitioned the way that
+join needs and is not shuffled again.
 """
 
 from __future__ import annotations
@@ -12,18 +19,54 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
 _RANK = "__rank"
+INTERNAL_PREFIXES = ("__nk_", "__nn_")
 
 
 def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def key_columns(key: str) -> tuple[str, str]:
+    """Names of the filled-key and is-null columns carried for ``key``."""
+    return f"__nk_{key}", f"__nn_{key}"
+
+
+def fill_default(dtype: DataType) -> Column:
+    return F.lit("") if isinstance(dtype, StringType) else F.lit(0).cast(dtype)
+
+
+def normalized_key(df: DataFrame, key: str) -> tuple[Column, Column]:
+    """(filled key, is-null flag) for ``key``: the carried columns when present, else computed."""
+    nk, nn = key_columns(key)
+    if nk in df.columns and nn in df.columns:
+        return F.col(nk), F.col(nn)
+    c = F.col(key)
+    return F.coalesce(c, fill_default(df.schema[key].dataType)), c.isNull()
+
+
+def drop_internal(df: DataFrame) -> DataFrame:
+    """Drop the carried key columns."""
+    return df.drop(*[c for c in df.columns if c.startswith(INTERNAL_PREFIXES)])
+
+
 def top_one(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key under ``order``; null keys form one group."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*order)
-    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
+    keys = _cols(keys)
+    carried = []
+    d = df
+    for k in keys:
+        nk, nn = key_columns(k)
+        fill, isnull = normalized_key(df, k)
+        d = d.withColumns({nk: fill, nn: isnull}).drop(k)
+        carried += [nk, nn]
+    w = Window.partitionBy(*carried).orderBy(*order)
+    d = d.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
+    d = d.withColumns({k: F.when(~F.col(key_columns(k)[1]), F.col(key_columns(k)[0])) for k in keys})
+    others = [c for c in df.columns if c not in carried]
+    return d.select(*others, *carried)
 
 
 def dedup_first(df: DataFrame, keys: str | Sequence[str], order_col: str = "line_no") -> DataFrame:

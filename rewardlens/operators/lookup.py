@@ -4,6 +4,11 @@ A lookup adds columns of a dimension table to every row of a fact table
 through a left outer equi-join.  The dimension must hold at most one row per
 key (deduplicate it first), so a lookup never adds or removes a fact row.
 
+Null-safe matching joins on (key with nulls filled, key is null), which is a
+plain equi-join on two columns with exactly null-safe semantics.  A table
+deduplicated by :mod:`rewardlens.operators.dedup` carries those two columns
+and is hash-partitioned by them, so it is not shuffled again for the join.
+
 Join strategy is left to Spark: a dimension whose estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, anything larger is
 shuffled, and adaptive execution re-plans at runtime (turning small shuffled
@@ -18,6 +23,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rewardlens.operators.dedup import normalized_key
+
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
            columns: Mapping[str, str] | Sequence[str], null_safe: bool = True) -> DataFrame:
@@ -25,11 +32,15 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
 
     ``columns`` lists the dimension columns to add, or maps them to new names.
     With ``null_safe`` a null fact key matches a null dimension key, as in a
-    dataframe merge; without it null keys match nothing, which lets Spark
-    reuse an existing hash partitioning on the key.
+    dataframe merge; without it null keys match nothing.
     """
     mapping = dict(columns) if isinstance(columns, Mapping) else {c: c for c in columns}
-    key = f"__key_{dim_key}"
-    right = dim.select(F.col(dim_key).alias(key), *[F.col(src).alias(dst) for src, dst in mapping.items()])
-    cond = fact[fact_key].eqNullSafe(right[key]) if null_safe else fact[fact_key] == right[key]
-    return fact.join(right, cond, "left").drop(key)
+    values = [F.col(src).alias(dst) for src, dst in mapping.items()]
+    if not null_safe:
+        right = dim.select(F.col(dim_key).alias("__rk"), *values)
+        return fact.join(right, fact[fact_key] == right["__rk"], "left").drop("__rk")
+    dim_fill, dim_null = normalized_key(dim, dim_key)
+    fact_fill, fact_null = normalized_key(fact, fact_key)
+    right = dim.select(dim_fill.alias("__rk"), dim_null.alias("__rn"), *values)
+    cond = (fact_fill == right["__rk"]) & (fact_null == right["__rn"])
+    return fact.join(right, cond, "left").drop("__rk", "__rn")

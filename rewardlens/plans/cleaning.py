@@ -25,7 +25,7 @@ from rewardlens.functions import (
     title_case,
     to_local_time,
 )
-from rewardlens.operators.dedup import dedup_first
+from rewardlens.operators.dedup import dedup_first, drop_internal
 from rewardlens.session import use_utc
 from rewardlens.sources.bronze import ORDER_COLUMN, RAW_COLUMNS, load_bronze, read_bronze
 
@@ -122,9 +122,13 @@ def convert(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def clean_table(raw: DataFrame, spec: TableSpec, keep_order: bool = True) -> DataFrame:
-    """Typed rows of ``raw``, one per key, each the key's first row in extract order."""
+    """Typed rows of ``raw``, one per key, each the key's first row in extract order.
+
+    With ``keep_order`` the frame keeps ``line_no`` and the carried key
+    columns used by later lookups; without it, it is the public silver table.
+    """
     out = dedup_first(convert(raw, spec), spec.key, ORDER_COLUMN)
-    return out if keep_order else out.drop(ORDER_COLUMN)
+    return out if keep_order else drop_internal(out).drop(ORDER_COLUMN)
 
 
 def silver_tables(bronze: Mapping[str, DataFrame], keep_order: bool = True) -> dict[str, DataFrame]:

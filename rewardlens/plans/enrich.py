@@ -1,10 +1,11 @@
 """Lookups that build one wide row per referral.
 
 Every lookup is a many-to-one left join onto the silver referrals, so the
-referral count never changes.  Null keys match null keys (as a dataframe merge
-does), except the latest-log lookup, which joins on the referral id itself;
-there plain equality lets Spark reuse the hash partitioning both sides already
-have from their deduplication, so that join needs no extra shuffle.
+referral count never changes.  Null keys match null keys, as a dataframe merge
+does.  Deduplication groups each table by the same expressions a null-safe
+join hashes, so the silver referrals and the latest logs (both keyed by the
+referral id) join without another shuffle, and every deduplicated lookup
+table arrives at its join already partitioned by its key.
 """
 
 from __future__ import annotations
@@ -81,7 +82,6 @@ def with_latest_log(referrals: DataFrame, logs: DataFrame) -> DataFrame:
         referrals, latest_logs(logs), "referral_id", "user_referral_id",
         {"source_transaction_id": "source_transaction_id", "is_reward_granted": "is_reward_granted",
          "created_at": "reward_granted_at"},
-        null_safe=False,
     )
 
 
@@ -124,13 +124,13 @@ def with_referrer(referrals: DataFrame, users: DataFrame, with_zone: bool = Fals
     return out
 
 
-def build_master(silver: Mapping[str, DataFrame]) -> DataFrame:
+def build_master(silver: Mapping[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
     """One wide row per silver referral; ``line_no`` of the kept referral row is kept.
 
     Join order: the latest log first (same key as the referrals, no shuffle),
     then the two fixed catalogues (broadcast), then the payment named by the
     effective transaction id, the referrer (name and zone in one join) and the
-    lead.
+    lead.  ``keep`` names extra referral columns to carry through.
     """
     r = silver["user_referrals"]
     r = with_latest_log(r, silver["user_referral_logs"])
@@ -142,7 +142,7 @@ def build_master(silver: Mapping[str, DataFrame]) -> DataFrame:
     r = with_local_times(r)
     r = with_lead_category(r, silver["lead_logs"])
     r = r.withColumn("source_category", source_category_expr())
-    return r.select(*MASTER_COLUMNS, ORDER_COLUMN)
+    return r.select(*MASTER_COLUMNS, ORDER_COLUMN, *keep)
 
 
 # Queries over the seven raw extracts of a folder.
@@ -258,7 +258,7 @@ SAME_MONTH_CHECK_SQL = _sql("""SELECT referral_id, coalesce(date_trunc('month',
 LOCALIZE_REFERRALS_SQL = _sql("""SELECT r.referral_id, coalesce(u.timezone_homeclub, 'Asia/Jakarta') AS timezone,
     m.referral_at_local, m.updated_at_local FROM s_user_referrals r
     LEFT JOIN s_user_logs u ON u.user_id IS NOT DISTINCT FROM r.referrer_id
-    JOIN master m ON m.referral_id = r.referral_id""")
+    JOIN master m ON m.referral_id IS NOT DISTINCT FROM r.referral_id""")
 TRANSACTION_LOOKUP_SQL = _sql("""SELECT referral_id, effective_transaction_id, transaction_status,
     transaction_location, transaction_type, transaction_at FROM master""")
 REFERRER_LOOKUP_SQL = _sql("""SELECT referral_id, referrer_id, referrer_name, referrer_phone_number,

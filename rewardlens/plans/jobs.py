@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rewardlens.operators.dedup import drop_internal
 from rewardlens.operators.profile import PROFILE_SCHEMA, profile_catalog
 from rewardlens.plans.cleaning import SPECS, silver_tables
 from rewardlens.plans.report import REPORT_SCHEMA, build_report
@@ -87,7 +88,7 @@ def write_silver(staged: dict[str, DataFrame], silver_dir: str) -> DataFrame:
     rows = []
     for name, df in staged.items():
         path = _join(silver_dir, name)
-        write_table(df.drop(ORDER_COLUMN), path)
+        write_table(drop_internal(df).drop(ORDER_COLUMN), path)
         rows.append((name, path))
     parts = [spark.read.parquet(path).groupBy().agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint")) for name, path in rows]
@@ -145,7 +146,7 @@ def referral_audit_job(spark: SparkSession, folder: str, silver_dir: str, report
     if save_silver:
         write_silver(staged, silver_dir)
     if profile:
-        public = {name: df.drop(ORDER_COLUMN) for name, df in staged.items()}
+        public = {name: drop_internal(df).drop(ORDER_COLUMN) for name, df in staged.items()}
         write_profile(profile_catalog(public), profile_dir, SILVER_PROFILE)
     return write_report(build_report(staged, audit_date), report_dir)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions import format_timestamp, title_case, utc_text
+from rewardlens.operators.lookup import lookup
 from rewardlens.operators.sequence import sequence_ids
 from rewardlens.plans.cleaning import load_silver
 from rewardlens.plans.enrich import build_master
@@ -35,16 +36,30 @@ REPORT_SCHEMA = (
 REPORT_COLUMNS = [f.split()[0] for f in REPORT_SCHEMA.split(", ")]
 
 
-def number_referrals(frame: DataFrame, silver_referrals: DataFrame) -> DataFrame:
-    """Add ``referral_details_id`` (101, 102, ...) by the kept row's ``line_no``."""
-    return sequence_ids(frame, "referral_details_id", ORDER_COLUMN, ID_START,
-                        counted=silver_referrals.select(ORDER_COLUMN))
+def referral_ids(silver_referrals: DataFrame) -> DataFrame:
+    """(referral_id, referral_details_id): 101, 102, ... by the kept row's ``line_no``.
+
+    Numbering runs on the two-column frame, so only narrow rows move.
+    """
+    narrow = silver_referrals.select("referral_id", ORDER_COLUMN)
+    return sequence_ids(narrow, "referral_details_id", ORDER_COLUMN, ID_START).select(
+        "referral_id", "referral_details_id")
+
+
+def with_referral_ids(silver_referrals: DataFrame) -> DataFrame:
+    """The silver referrals with their report id.
+
+    The join is on the referral id, by which the deduplicated referrals are
+    already partitioned, so the wide referral rows stay where they are.
+    """
+    return lookup(silver_referrals, referral_ids(silver_referrals), "referral_id", "referral_id",
+                  ["referral_details_id"])
 
 
 def audited(silver: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:
     """Master rows with facts, rule flags, verdict and report id."""
-    flagged = with_rule_flags(build_master(silver), as_of)
-    return number_referrals(flagged, silver["user_referrals"])
+    numbered = {**silver, "user_referrals": with_referral_ids(silver["user_referrals"])}
+    return with_rule_flags(build_master(numbered, keep=("referral_details_id",)), as_of)
 
 
 def report_times(frame: DataFrame) -> dict:
@@ -91,9 +106,7 @@ def referral_report(spark: SparkSession, folder: str, as_of: _dt.date | str | No
 
 def report_sequence_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Referral ids numbered 101, 102, ... without gaps in extract order."""
-    referrals = load_silver(spark, folder)["user_referrals"]
-    return number_referrals(referrals.select("referral_id", ORDER_COLUMN), referrals).select(
-        "referral_id", "referral_details_id")
+    return referral_ids(load_silver(spark, folder)["user_referrals"])
 
 
 def format_report_times(spark: SparkSession, folder: str) -> DataFrame:

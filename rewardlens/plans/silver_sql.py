@@ -115,7 +115,7 @@ SILVER_CTES = "WITH\n" + ",\n".join([
           r.user_referral_status_id, r.referral_reward_id, r.transaction_id AS own_transaction_id,
           r.referral_at, r.updated_at, coalesce(u.timezone_homeclub, 'Asia/Jakarta') AS timezone
         FROM s_user_referrals r
-        LEFT JOIN latest lg ON lg.user_referral_id = r.referral_id
+        LEFT JOIN latest lg ON lg.user_referral_id IS NOT DISTINCT FROM r.referral_id
         LEFT JOIN s_user_referral_statuses st ON st.id IS NOT DISTINCT FROM r.user_referral_status_id
         LEFT JOIN s_referral_rewards rw ON rw.id IS NOT DISTINCT FROM r.referral_reward_id
         LEFT JOIN s_paid_transactions p

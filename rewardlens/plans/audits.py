@@ -173,6 +173,44 @@ def invalid_share_by_referrer(spark: SparkSession, folder: str, as_of=None) -> D
              (F.col("invalid") / F.col("referrals")).alias("invalid_share"))
 
 
+def referrer_review(silver: dict[str, DataFrame], as_of) -> DataFrame:
+    """Per referrer, the figures a reviewer ranks referrers by for manual review.
+
+    ``shared_claim_referrals`` counts the referrer's referrals whose payment is
+    also claimed by another referral.  Claims are counted per transaction on
+    the narrow referral-and-log frame (partial aggregation before the shuffle,
+    so a transaction named by a third of all referrals is still one row per
+    map task), and only transactions with two or more claims are joined back.
+    """
+    judged = with_verdict(build_master(silver), as_of)
+    r = with_effective_transaction(with_latest_log(silver["user_referrals"], silver["user_referral_logs"]))
+    shared = (
+        r.where(F.col("effective_transaction_id").isNotNull())
+        .groupBy("effective_transaction_id").agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") >= 2).select(F.col("effective_transaction_id").alias("__t"))
+    )
+    flagged = judged.join(shared, judged["effective_transaction_id"] == shared["__t"], "left")
+    invalid = ~F.col("is_business_logic_valid")
+    days = F.when(F.col("num_reward_days") > 0, F.col("num_reward_days")).otherwise(F.lit(0))
+    counts = flagged.groupBy("referrer_id").agg(
+        F.count(F.lit(1)).alias("referrals"),
+        F.count_if(invalid).alias("invalid"),
+        F.count_if(F.col("__t").isNotNull()).alias("shared_claim_referrals"),
+        F.coalesce(F.sum(F.when(invalid, days).otherwise(F.lit(0))), F.lit(0)).alias("invalid_reward_days"),
+    )
+    return counts.select(
+        "referrer_id", F.col("referrals").cast("bigint"), F.col("invalid").cast("bigint"),
+        (F.col("invalid") / F.col("referrals")).alias("invalid_share"),
+        F.col("shared_claim_referrals").cast("bigint"), F.col("invalid_reward_days").cast("bigint"))
+
+
+def referrer_review_summary(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Per referrer: referrals, possible-fraud verdicts and their share, referrals
+    on a payment another referral also claims, and reward days promised on
+    possible-fraud referrals."""
+    return referrer_review(load_silver(spark, folder), resolve_as_of(as_of))
+
+
 def _verdict_counts(j: DataFrame, *keys: Column) -> DataFrame:
     v = F.col("is_business_logic_valid")
     return j.groupBy(*keys).agg(
@@ -272,6 +310,14 @@ FROM master WHERE effective_transaction_id IS NOT NULL GROUP BY effective_transa
         "invalid_share_by_referrer": with_judged("""SELECT referrer_id, CAST(count(*) AS BIGINT) AS referrals,
   CAST(count(*) FILTER (WHERE NOT is_business_logic_valid) AS BIGINT) AS invalid,
   count(*) FILTER (WHERE NOT is_business_logic_valid) / count(*) AS invalid_share
+FROM judged GROUP BY referrer_id"""),
+        "referrer_review_summary": with_judged(f"""SELECT referrer_id, CAST(count(*) AS BIGINT) AS referrals,
+  CAST(count(*) FILTER (WHERE NOT is_business_logic_valid) AS BIGINT) AS invalid,
+  count(*) FILTER (WHERE NOT is_business_logic_valid) / count(*) AS invalid_share,
+  CAST(count(*) FILTER (WHERE effective_transaction_id IN (
+    SELECT effective_transaction_id FROM master WHERE effective_transaction_id IS NOT NULL
+    GROUP BY effective_transaction_id HAVING count(*) >= 2)) AS BIGINT) AS shared_claim_referrals,
+  CAST(coalesce(sum({days}) FILTER (WHERE NOT is_business_logic_valid), 0) AS BIGINT) AS invalid_reward_days
 FROM judged GROUP BY referrer_id"""),
         "invalid_by_club_month": with_judged(f"""SELECT referrer_homeclub, {month} AS month,
   CAST(count(*) AS BIGINT) AS referrals, CAST(count(*) FILTER (WHERE is_business_logic_valid) AS BIGINT) AS valid,

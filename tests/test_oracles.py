@@ -77,6 +77,7 @@ DATED = {
     "rule_transaction_not_after": report.rule_transaction_not_after,
     "membership_active": steps.membership_active,
     "invalid_share_by_referrer": audits.invalid_share_by_referrer,
+    "referrer_review_summary": audits.referrer_review_summary,
     "invalid_by_club_month": audits.invalid_by_club_month,
     "reward_days_by_month": audits.reward_days_by_month,
     "verdict_by_source_category": audits.verdict_by_source_category,

@@ -268,6 +268,12 @@ def _audit_sql() -> dict[str, str]:
         f"SELECT '{t}' AS table_name, '{c}' AS column_name, line_no, {c} AS raw_value FROM b_{t} "
         f"WHERE {c} IS NOT NULL AND ({conv(c)}) IS NULL"
         for t, convs in conversions.items() for c, conv in convs.items())
+    checked = ", ".join(f"('{t}', '{c}')" for t, convs in conversions.items() for c in convs)
+    quarantine_counts_sql = f"""SELECT k.table_name, k.column_name,
+  CAST(count(q.line_no) AS BIGINT) AS bad_values, CAST(count(DISTINCT q.raw_value) AS BIGINT) AS distinct_bad_values
+FROM (VALUES {checked}) k(table_name, column_name)
+LEFT JOIN ({quarantine_sql}) q ON q.table_name = k.table_name AND q.column_name = k.column_name
+GROUP BY k.table_name, k.column_name"""
 
     dup_parts = []
     for t in RAW_COLUMNS:
@@ -301,6 +307,7 @@ FROM b_{t} r JOIN (SELECT * FROM b_{t} QUALIFY row_number() OVER (PARTITION BY {
     days = "CASE WHEN num_reward_days > 0 THEN num_reward_days ELSE 0 END"
     return {
         "unparseable_value_quarantine": with_silver(quarantine_sql),
+        "quarantine_job": with_silver(quarantine_counts_sql),
         "duplicate_key_audit": with_silver(" UNION ALL ".join(dup_parts)),
         "orphan_reference_audit": with_silver(orphans),
         "shared_transaction_claims": with_silver("""SELECT effective_transaction_id AS transaction_id,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rewardlens.operators.dedup import drop_internal
 from rewardlens.operators.profile import PROFILE_SCHEMA, profile_catalog
+from rewardlens.plans.audits import LENIENT_CONVERSIONS, quarantine
 from rewardlens.plans.cleaning import SPECS, silver_tables
 from rewardlens.plans.report import REPORT_SCHEMA, build_report
 from rewardlens.plans.rules import resolve_as_of
@@ -29,6 +30,7 @@ BRONZE_PROFILE = "data_profiling_report_bronze"
 SILVER_PROFILE = "data_profiling_report_silver"
 PROFILE_SLICES = "data_profiling_report_bronze_by_table"
 REPORT_NAME = "referral_report"
+QUARANTINE_NAME = "quarantine"
 
 
 def _join(folder: str, name: str) -> str:
@@ -113,6 +115,40 @@ def silver_profile_job(spark: SparkSession, folder: str, profile_dir: str) -> Da
     return write_profile(profile_catalog(silver), profile_dir, SILVER_PROFILE)
 
 
+def write_quarantine(bronze: dict[str, DataFrame], silver_dir: str) -> DataFrame:
+    """Write the unparseable raw values beside silver and count them per checked column.
+
+    The values go to ``<silver_dir>/quarantine/table_name=<name>`` as Parquet,
+    written straight from the scan tasks (no shuffle, so one table holding most
+    of the bad values does not land in one task).  The counts are read back from
+    the written files; every checked column gets a row, zero when it had no bad
+    value.
+    """
+    spark = next(iter(bronze.values())).sparkSession
+    path = _join(silver_dir, QUARANTINE_NAME)
+    quarantine(bronze).write.mode("overwrite").partitionBy("table_name").parquet(path)
+    counts = (spark.read.schema("column_name string, line_no bigint, raw_value string, table_name string")
+              .parquet(path)
+              .groupBy("table_name", "column_name")
+              .agg(F.count(F.lit(1)).alias("bad_values"),
+                   F.count_distinct("raw_value").alias("distinct_bad_values")))
+    checked = spark.createDataFrame(
+        [(t, c) for t, conversions in LENIENT_CONVERSIONS.items() for c in conversions],
+        "table_name string, column_name string")
+    return checked.join(counts, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name",
+        F.coalesce("bad_values", F.lit(0)).cast("bigint").alias("bad_values"),
+        F.coalesce("distinct_bad_values", F.lit(0)).cast("bigint").alias("distinct_bad_values"))
+
+
+def quarantine_job(spark: SparkSession, folder: str, silver_dir: str) -> DataFrame:
+    """Write the raw values that cleaning nulls beside silver; return counts per table and column."""
+    use_utc(spark)
+    bronze = load_bronze(spark, folder)
+    require_raw_schema(bronze)
+    return write_quarantine(bronze, silver_dir)
+
+
 def write_report(report: DataFrame, report_dir: str) -> DataFrame:
     """Write the report as headered CSV in id order; return it read back typed."""
     path = _join(report_dir, REPORT_NAME)
@@ -129,12 +165,14 @@ def report_csv_export(spark: SparkSession, folder: str, report_dir: str, as_of=N
 
 def referral_audit_job(spark: SparkSession, folder: str, silver_dir: str, report_dir: str,
                        profile_dir: str, save_silver: bool = True, profile: bool = True,
+                       save_quarantine: bool = False,
                        as_of: _dt.date | str | None = None) -> DataFrame:
     """Run the whole audit: profile, clean, join, validate, and write the gold report.
 
     ``as_of`` is resolved once, before any work.  Silver tables are complete
     before the report is written; a non-integer strict id fails the run while
-    staging, before any report exists.  Returns the report read back.
+    staging, before any report exists.  With ``save_quarantine`` the raw values
+    that cleaning nulls are written beside silver too.  Returns the report read back.
     """
     use_utc(spark)
     audit_date = resolve_as_of(as_of)
@@ -145,6 +183,8 @@ def referral_audit_job(spark: SparkSession, folder: str, silver_dir: str, report
     staged = stage_silver(spark, folder, run_folder(spark, "silver"))
     if save_silver:
         write_silver(staged, silver_dir)
+    if save_quarantine:
+        write_quarantine(bronze, silver_dir)
     if profile:
         public = {name: drop_internal(df).drop(ORDER_COLUMN) for name, df in staged.items()}
         write_profile(profile_catalog(public), profile_dir, SILVER_PROFILE)
@@ -179,6 +219,6 @@ JOBS_SQL = _jobs_sql()
 
 
 __all__ = [
-    "BRONZE_PROFILE", "SILVER_PROFILE", "SPECS", "bronze_profile_job", "profile_export_by_table",
-    "referral_audit_job", "report_csv_export", "silver_profile_job", "silver_tables_job",
+    "BRONZE_PROFILE", "QUARANTINE_NAME", "SILVER_PROFILE", "SPECS", "bronze_profile_job",
+    "profile_export_by_table", "quarantine_job", "referral_audit_job", "report_csv_export", "silver_profile_job", "silver_tables_job",
 ]

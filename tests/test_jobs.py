@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rewardlens.operators.profile import PROFILE_SCHEMA
-from rewardlens.plans import jobs, profiling, report
+from rewardlens.plans import audits, jobs, profiling, report
 from rewardlens.plans.cleaning import load_silver
 from rewardlens.sources.bronze import MissingColumnsError, TABLE_NAMES, load_bronze, require_raw_schema
 from rewardlens.sources.sinks import read_csv_back, write_csv
@@ -98,3 +98,18 @@ def test_profile_slices_hold_their_table(spark, sf001):
     assert slices == sorted(f"table_name={t}" for t in TABLE_NAMES)
     back = jobs.write_profile_slices(combined, prof)
     assert rows(back) == rows(combined)
+
+
+def test_quarantine_written_beside_silver(spark, odd):
+    base = fresh()
+    counts = jobs.quarantine_job(spark, odd, f"{base}/silver")
+    expected = audits.unparseable_value_quarantine(spark, odd)
+    written = spark.read.parquet(f"{base}/silver/{jobs.QUARANTINE_NAME}")
+    assert rows(written.select(*expected.columns)) == rows(expected)
+    per_column = {(r[0], r[1]): r[2] for r in expected.groupBy("table_name", "column_name").count().collect()}
+    got = {(r["table_name"], r["column_name"]): r["bad_values"] for r in counts.collect()}
+    assert sum(got.values()) == expected.count() > 0
+    assert {k: v for k, v in got.items() if v} == per_column
+    again = jobs.quarantine_job(spark, odd, f"{base}/silver")
+    assert rows(again) == rows(counts)
+    assert spark.read.parquet(f"{base}/silver/{jobs.QUARANTINE_NAME}").count() == expected.count()

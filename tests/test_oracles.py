@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from rewardlens.plans import audits, cleaning, enrich, profiling, report, steps
+from rewardlens.plans import audits, cleaning, enrich, jobs, profiling, report, steps
 from rewardlens.plans.oracles import oracle_queries
 from rewardlens.plans.silver_sql import ORACLE_AS_OF
 
@@ -84,7 +84,7 @@ DATED = {
 }
 WHOLE_RUNS = {"bronze_profile_job", "profile_export_by_table", "silver_tables_job", "report_csv_export",
               "referral_audit_job", "latest_log_stream", "paid_transactions_stream", "referral_verdict_stream",
-              "silver_referrals_upsert", "report_upsert_by_referral"}
+              "silver_referrals_upsert", "report_upsert_by_referral", "quarantine_job"}
 CORE = {"clean_user_referrals", "master_report", "profile_catalog", "referral_report", "rule_hit_counts",
         "duplicate_key_audit", "unparseable_value_quarantine"}
 SQL = oracle_queries()
@@ -108,3 +108,9 @@ def test_query_matches_sql(spark, request, name, folder_name):
 def test_dated_query_matches_sql(spark, request, name, folder_name):
     folder = request.getfixturevalue(folder_name)
     assert_same_rows(DATED[name](spark, folder, ORACLE_AS_OF), folder, SQL[name])
+
+
+@pytest.mark.parametrize("folder_name", ["odd", "sf01"])
+def test_quarantine_job_matches_sql(spark, request, tmp_path, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    assert_same_rows(jobs.quarantine_job(spark, folder, str(tmp_path / "silver")), folder, SQL["quarantine_job"])

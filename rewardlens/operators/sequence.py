@@ -44,3 +44,25 @@ def sequence_ids(df: DataFrame, id_col: str, order_col: str = "line_no", start:
         .withColumn(id_col, (F.col(_OFFSET) + F.row_number().over(in_bucket) + F.lit(start - 1)).cast("bigint"))
         .drop(_BUCKET, _OFFSET)
     )
+
+
+def prior_max(df: DataFrame, value_col: str, out_col: str, order_col: str = "line_no",
+              bucket_bits: int = 20) -> DataFrame:
+    """Add ``out_col``: the largest ``value_col`` among rows with a smaller ``order_col``.
+
+    Same bucket split as :func:`sequence_ids`: the maximum of each earlier
+    bucket comes from a small broadcast table (one row per bucket, a running
+    max over bucket maxima), and the rows before a row inside its own bucket
+    from a window over that bucket.  Rows sharing an order value do not see
+    each other.  Null values are ignored; the first rows get null.
+    """
+    bucket_max = df.groupBy(_bucket(order_col, bucket_bits).alias(_BUCKET)).agg(F.max(value_col).alias("m"))
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = bucket_max.select(_BUCKET, F.max("m").over(before).alias(_OFFSET))
+    in_bucket = Window.partitionBy(_BUCKET).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        df.withColumn(_BUCKET, _bucket(order_col, bucket_bits))
+        .join(F.broadcast(carried), _BUCKET, "left")
+        .withColumn(out_col, F.greatest(F.col(_OFFSET), F.max(value_col).over(in_bucket)))
+        .drop(_BUCKET, _OFFSET)
+    )

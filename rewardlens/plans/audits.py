@@ -16,11 +16,12 @@ from rewardlens.functions import (
     title_case,
 )
 from rewardlens.operators.dedup import dedup_first
-from rewardlens.plans.cleaning import SPECS, load_silver
+from rewardlens.operators.sequence import prior_max
+from rewardlens.plans.cleaning import SPECS, clean_table, load_silver
 from rewardlens.plans.enrich import build_master, first_lead_rows, latest_logs, with_effective_transaction, with_latest_log
 from rewardlens.plans.rules import resolve_as_of, with_verdict
 from rewardlens.session import use_utc
-from rewardlens.sources.bronze import ORDER_COLUMN, RAW_COLUMNS, load_bronze
+from rewardlens.sources.bronze import ORDER_COLUMN, RAW_COLUMNS, load_bronze, read_bronze
 
 # Lenient conversions per raw column: a present value they turn into null is quarantined.
 LENIENT_CONVERSIONS = {
@@ -160,6 +161,37 @@ def shared_transaction_claims(spark: SparkSession, folder: str) -> DataFrame:
     return transaction_claims(load_silver(spark, folder))
 
 
+def late_referrals(referrals: DataFrame) -> DataFrame:
+    """Per month of ``referral_at``, referrals and the late ones among them.
+
+    A referral is late when a line before it in the extract (smaller
+    ``line_no``) carries a later ``referral_at``: a row appended after rows of a
+    later time, such as a backfill at the end of an extract.  ``max_lateness_seconds``
+    is the largest gap between the latest earlier ``referral_at`` and a late
+    referral's own.  Referrals without a ``referral_at`` belong to no month and
+    are left out; they do not move the latest earlier time either.
+    """
+    dated = referrals.select(ORDER_COLUMN, "referral_at").where(F.col("referral_at").isNotNull())
+    seen = prior_max(dated, "referral_at", "__prior")
+    late = F.col("referral_at") < F.col("__prior")
+    gap = F.col("__prior").cast("long") - F.col("referral_at").cast("long")
+    return (
+        seen.groupBy(month_start("referral_at").alias("month"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("referrals"),
+             F.count_if(late).cast("bigint").alias("late_referrals"),
+             F.max(F.when(late, gap)).cast("bigint").alias("max_lateness_seconds"))
+        .select("month", "referrals", "late_referrals",
+                (F.col("late_referrals") / F.col("referrals")).alias("late_share"), "max_lateness_seconds")
+    )
+
+
+def late_referral_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Referrals whose extract order disagrees with their referral time, per month."""
+    use_utc(spark)
+    raw = read_bronze(spark, f"{folder.rstrip('/')}/user_referrals.parquet")
+    return late_referrals(clean_table(raw, SPECS["user_referrals"], keep_order=True))
+
+
 def _judged(spark: SparkSession, folder: str, as_of) -> DataFrame:
     return with_verdict(build_master(load_silver(spark, folder)), resolve_as_of(as_of))
 
@@ -308,6 +340,15 @@ FROM b_{t} r JOIN (SELECT * FROM b_{t} QUALIFY row_number() OVER (PARTITION BY {
     return {
         "unparseable_value_quarantine": with_silver(quarantine_sql),
         "quarantine_job": with_silver(quarantine_counts_sql),
+        "late_referral_audit": with_silver("""SELECT CAST(date_trunc('month', referral_at) AS DATE) AS month,
+  CAST(count(*) AS BIGINT) AS referrals,
+  CAST(count(*) FILTER (WHERE referral_at < prior) AS BIGINT) AS late_referrals,
+  count(*) FILTER (WHERE referral_at < prior) / count(*) AS late_share,
+  CAST(max(CAST(floor(epoch(prior)) AS BIGINT) - CAST(floor(epoch(referral_at)) AS BIGINT))
+    FILTER (WHERE referral_at < prior) AS BIGINT) AS max_lateness_seconds
+FROM (SELECT line_no, referral_at, max(referral_at) OVER (ORDER BY line_no
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM s_user_referrals)
+WHERE referral_at IS NOT NULL GROUP BY ALL"""),
         "duplicate_key_audit": with_silver(" UNION ALL ".join(dup_parts)),
         "orphan_reference_audit": with_silver(orphans),
         "shared_transaction_claims": with_silver("""SELECT effective_transaction_id AS transaction_id,

@@ -8,7 +8,7 @@ import random
 from rewardlens.operators.dedup import dedup_first, latest_per_key
 from rewardlens.operators.lookup import lookup
 from rewardlens.operators.profile import profile_table
-from rewardlens.operators.sequence import sequence_ids
+from rewardlens.operators.sequence import prior_max, sequence_ids
 
 
 def test_dedup_first_keeps_smallest_order_and_one_null_key(spark):
@@ -35,6 +35,24 @@ def test_sequence_ids_gap_free_and_partition_independent(spark):
         assert {r["v"]: r["rid"] for r in got} == expected
 
 
+def test_prior_max_matches_brute_force(spark):
+    rng = random.Random(11)
+    # Orders straddle bucket edges and repeat; some values are null.
+    orders = [rng.randrange(0, 4_000) for _ in range(1_500)] + [1023, 1023, 1024, 0, 0]
+    values = [None if rng.random() < 0.1 else rng.randrange(-50, 1_000) for _ in orders]
+    data = [(i, o, v) for i, (o, v) in enumerate(zip(orders, values))]
+    df = spark.createDataFrame(data, "id bigint, line_no bigint, v bigint")
+
+    def brute(o):
+        seen = [v for _, oo, v in data if oo < o and v is not None]
+        return max(seen) if seen else None
+
+    expected = {i: brute(o) for i, o, _ in data}
+    for parts in (1, 5):
+        got = prior_max(df.repartition(parts), "v", "pm", bucket_bits=10).collect()
+        assert {r["id"]: r["pm"] for r in got} == expected
+
+
 def test_lookup_null_safe_and_plain(spark):
     fact = spark.createDataFrame([("f1", "a"), ("f2", None), ("f3", "z")], "id string, k string")
     dim = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")

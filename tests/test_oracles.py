@@ -61,6 +61,7 @@ PLAIN = {
     "duplicate_key_audit": audits.duplicate_key_audit,
     "orphan_reference_audit": audits.orphan_reference_audit,
     "shared_transaction_claims": audits.shared_transaction_claims,
+    "late_referral_audit": audits.late_referral_audit,
 }
 DATED = {
     "referral_report": report.referral_report,

@@ -24,7 +24,7 @@ from rewardlens.plans.report import REPORT_SCHEMA, build_report
 from rewardlens.plans.rules import resolve_as_of
 from rewardlens.session import checkpoint_dir, use_utc
 from rewardlens.sources.bronze import ORDER_COLUMN, load_bronze, require_raw_schema
-from rewardlens.sources.sinks import read_csv_back, write_csv, write_partitioned_csv, write_table
+from rewardlens.sources.sinks import read_csv_back, write_csv, write_partitioned_csv, write_tables
 
 BRONZE_PROFILE = "data_profiling_report_bronze"
 SILVER_PROFILE = "data_profiling_report_silver"
@@ -76,24 +76,18 @@ def stage_silver(spark: SparkSession, folder: str, work_dir: str) -> dict[str, D
     """Clean every raw table and stage it with its ``line_no``; return the staged tables."""
     bronze = load_bronze(spark, folder)
     require_raw_schema(bronze)
-    staged = {}
-    for name, df in silver_tables(bronze, keep_order=True).items():
-        path = _join(work_dir, name)
-        write_table(df, path)
-        staged[name] = spark.read.parquet(path)
-    return staged
+    written = write_tables({name: (df, _join(work_dir, name))
+                            for name, df in silver_tables(bronze, keep_order=True).items()})
+    return {name: spark.read.parquet(path) for name, path in written.items()}
 
 
 def write_silver(staged: dict[str, DataFrame], silver_dir: str) -> DataFrame:
     """Write each silver table under its name without ``line_no``; one row per table with its rows."""
     spark = next(iter(staged.values())).sparkSession
-    rows = []
-    for name, df in staged.items():
-        path = _join(silver_dir, name)
-        write_table(drop_internal(df).drop(ORDER_COLUMN), path)
-        rows.append((name, path))
+    written = write_tables({name: (drop_internal(df).drop(ORDER_COLUMN), _join(silver_dir, name))
+                            for name, df in staged.items()})
     parts = [spark.read.parquet(path).groupBy().agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint")) for name, path in rows]
+             .select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint")) for name, path in written.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

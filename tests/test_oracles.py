@@ -87,7 +87,7 @@ WHOLE_RUNS = {"bronze_profile_job", "profile_export_by_table", "silver_tables_jo
               "referral_audit_job", "latest_log_stream", "paid_transactions_stream", "referral_verdict_stream",
               "silver_referrals_upsert", "report_upsert_by_referral", "quarantine_job"}
 CORE = {"clean_user_referrals", "master_report", "profile_catalog", "referral_report", "rule_hit_counts",
-        "duplicate_key_audit", "unparseable_value_quarantine"}
+        "duplicate_key_audit", "unparseable_value_quarantine", "late_referral_audit"}
 SQL = oracle_queries()
 
 

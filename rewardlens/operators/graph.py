@@ -19,42 +19,63 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node id of its undirected component.
-
-    Rounds alternate two steps: a node takes the smallest label among itself
-    and its neighbours, then it takes the label of its label (pointer
-    jumping), which shortens long chains quickly.  Returns
-    ``node_id, component_id, component_size``.
+def _state(edges: DataFrame) -> tuple:
+    """A fingerprint of a distinct edge set that does not depend on row order."""
+    digest = F.xxhash64("a", "b").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(digest)).first())
+
+
+def _star(edges: DataFrame, large: bool) -> DataFrame:
+    """One star step over distinct edges (a > b).
+
+    The large step links each node's larger neighbours to the smallest node around it,
+    the small step links each node and its smaller neighbours to the smallest of them.
     """
-    checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a <> b").distinct()
-    both = _cut(both)
-    nodes = e.select(F.col("a").alias("node")).union(e.select(F.col("b").alias("node"))).distinct()
-    labels = _cut(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        spread = _cut(labels.union(offered).groupBy("node").agg(F.min("label").alias("label")))
-        jump = spread.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
-        hop = spread.join(jump, spread["label"] == jump["via"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("via_label"), F.col("label"))).alias("label"))
-        hop = _cut(hop)
-        changed = hop.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = hop
-        if changed == 0:
-            break
+    around = edges.select(F.col("b").alias("a"), F.col("a").alias("b")).union(edges) if large else edges
+    least = around.groupBy("a").agg(F.min("b").alias("least"))
+    least = least.select(F.col("a").alias("node"), F.least("a", "least").alias("least"))
+    joined = around.join(least, around["a"] == least["node"])
+    if large:
+        out = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+        out = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
+            least.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    return out.where("a <> b").distinct()
+
+
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, label``: the smallest node id of each node's undirected component.
+
+    Alternates large-star and small-star steps until the edges no longer change; each
+    pair of steps shortens paths by a constant factor, whatever the order of ids, so a
+    chain settles in a number of rounds that grows with the logarithm of its length.
+    """
+    checkpoint_dir(edges.sparkSession)
+    pairs = edges.select(F.col(src).alias("x"), F.col(dst).alias("y")).where("x is not null and y is not null")
+    nodes = _cut(pairs.select(F.col("x").alias("node")).union(pairs.select(F.col("y").alias("node"))).distinct())
+    stars = _cut(pairs.where("x <> y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
+    before = None
+    while (now := _state(stars)) != before:
+        before = now
+        stars = _cut(_star(_star(stars, large=True), large=False))
+    return nodes.join(stars, nodes["node"] == stars["a"], "left").select(
+        "node", F.coalesce("b", "node").alias("label"))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every node with its component: ``node_id, component_id, component_size``.
+
+    Sizes are checkpointed before they are joined back, so that Spark shuffles both
+    sides for the join and can split a component that holds most nodes.
+    """
+    labels = _cut(component_labels(edges, src, dst))
+    sizes = _cut(labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")))
     return labels.join(sizes, "label").select(
         F.col("node").alias("node_id"), F.col("label").alias("component_id"),
         F.col("component_size").cast("bigint"))
 
 
-def shortest_depth_from_roots(edges: DataFrame, src: str = "src", dst: str = "dst",
-                              max_rounds: int = 10_000) -> DataFrame:
+def shortest_depth_from_roots(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Directed breadth-first depth from the roots (nodes with no incoming edge).
 
     Returns ``node_id, depth``; nodes no root reaches get a null depth.
@@ -63,14 +84,10 @@ def shortest_depth_from_roots(edges: DataFrame, src: str = "src", dst: str = "ds
     e = _cut(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
     nodes = e.select(F.col("a").alias("node")).union(e.select(F.col("b").alias("node"))).distinct()
     targets = e.select(F.col("b").alias("node")).distinct()
-    frontier = _cut(nodes.join(targets, "node", "left_anti").withColumn("depth", F.lit(0).cast("bigint")))
-    visited = frontier
-    depth = 0
-    while frontier.count() > 0:
-        depth += 1
-        if depth > max_rounds:
-            raise RuntimeError(f"search did not finish within {max_rounds} rounds")
-        reached = frontier.join(e, frontier["node"] == e["a"]).select(F.col("b").alias("node")).distinct()
-        frontier = _cut(reached.join(visited, "node", "left_anti").withColumn("depth", F.lit(depth).cast("bigint")))
-        visited = _cut(visited.union(frontier))
+    levels = [_cut(nodes.join(targets, "node", "left_anti").withColumn("depth", F.lit(0).cast("bigint")))]
+    visited = levels[0]
+    while levels[-1].count() > 0:
+        reached = levels[-1].join(e, levels[-1]["node"] == e["a"]).select(F.col("b").alias("node")).distinct()
+        levels.append(_cut(reached.join(visited, "node", "left_anti").withColumn("depth", F.lit(len(levels)).cast("bigint"))))
+        visited = visited.union(levels[-1])
     return nodes.join(visited, "node", "left").select(F.col("node").alias("node_id"), "depth")

@@ -80,15 +80,14 @@ def write_archive(pages: DataFrame, folder: str, captured: datetime | None = Non
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the archives: ``type, record_id, concurrent_to, refers_to, uri, date, digest, block``."""
-    raw = spark.read.option("lineSep", _END + _VERSION).text(folder)
-    value = F.when(F.startswith("value", F.lit(_VERSION)), F.substring("value", len(_VERSION) + 1, 2 ** 31 - 1)).otherwise(F.col("value"))
-    split = raw.select(value.alias("value")).withColumn("head", F.substring_index("value", _END, 1))
+    raw = spark.read.option("lineSep", _VERSION).text(folder).where("value <> ''")     # a file opens with the line
+    split = raw.withColumn("head", F.substring_index("value", _END, 1))
 
     def header(name: str) -> Column:
         found = F.regexp_extract("head", rf"(?im)^{name}: *([^\r\n]*)", 1)
         return F.when(found != "", found)
 
-    # the last record of a file still has the line breaks that end it
+    # the line breaks that end a record are not part of its block
     rest = F.substring(F.col("value"), F.length("head") + len(_END) + 1, F.length("value"))
     block = F.substring(rest, F.lit(1), F.length(rest) - (F.octet_length(rest) - header("Content-Length").cast("int")))
     return split.select(header("WARC-Type").alias("type"), header("WARC-Record-ID").alias("record_id"),

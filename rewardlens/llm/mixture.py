@@ -39,7 +39,8 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, total: float = 1.0, seed: int = 0) -> DataFrame:
     """The rows of ``docs``, each as often as drawn, in a random order, plus ``copy`` (from 1).
 
-    Rows equal in ``doc_id`` and ``text`` are drawn alike.  All columns pass through.
+    Rows equal in ``doc_id`` and ``text`` are drawn alike.  All columns pass through, but
+    for one that is itself called ``copy``.
     """
     rates = repetition_rates(docs, weights, total).where("rate > 0")
     draws = F.ceil(F.col("rate") / _STEP).cast("int")
@@ -60,4 +61,4 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, tot
     spread = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     place = F.xxhash64("__key", "copy", F.lit(seed + 1))
     return (spread.withColumn("__place", place).repartition("__place").sortWithinPartitions("__place")
-            .select(*[F.col(f"`{c}`") for c in docs.columns], "copy"))
+            .select(*[F.col(f"`{c}`") for c in docs.columns if c != "copy"], "copy"))

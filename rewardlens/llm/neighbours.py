@@ -55,8 +55,7 @@ class Forest:
                 waiting += [(rows[left], node, 0), (rows[~left], node, 1)]
             if parent >= 0:
                 children[parent][side] = node
-        width = sample.shape[1] if sample.ndim == 2 else 0
-        return np.array(normals).reshape(-1, width), np.array(offsets), np.array(children, int).reshape(-1, 2)
+        return np.array(normals).reshape(len(normals), sample.shape[1]), np.array(offsets), np.array(children, int).reshape(-1, 2)
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's leaf in each tree."""

@@ -66,8 +66,9 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.hash("text").alias("version"), "text")
     units = stored(texts.mapInPandas(_units, "doc_id long, version int, start int, end int, digest long, words int"), "units")
-    known = (units.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("times"))
-             .where("times > 1").drop("times"))
+    # stored, so that the join shuffles both sides and Spark can split a unit that a large share of texts has
+    known = stored(units.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("times"))
+                   .where("times > 1").drop("times"), "repeated")
     document = ["doc_id", "version"]
     nth = F.row_number().over(Window.partitionBy(*document, "digest").orderBy("start"))
     repeats = units.join(known, "digest").repartition(*document).withColumn("nth", nth).where("doc_id <> first_doc or nth > 1")
@@ -83,7 +84,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     ``removed_spans`` lists the cut passages as (start, end) in characters of the
     original text, in order; it is empty for texts that keep everything.  Null texts,
-    null ids and all other columns pass through.
+    null ids and all other columns pass through, but for one that is itself called
+    ``removed_spans``.
     """
     spans = (repeated_spans(docs, min_words).groupBy("doc_id", "version")
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__spans"))
@@ -96,5 +98,5 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         docs["text"], F.element_at("__edges", k * 2 - 1) + 1, F.element_at("__edges", k * 2) - F.element_at("__edges", k * 2 - 1)))
     kept = F.when(F.col("__spans").isNull(), docs["text"]).otherwise(F.array_join(pieces, ""))
     return (joined.withColumn("__edges", edges).withColumn("text", kept)
-            .select(*[F.col(f"`{c}`") for c in docs.columns],
+            .select(*[F.col(f"`{c}`") for c in docs.columns if c != "removed_spans"],
                     F.coalesce("__spans", F.array().cast("array<struct<start:int,end:int>>")).alias("removed_spans")))

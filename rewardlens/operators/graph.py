@@ -33,7 +33,8 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     """
     around = edges.select(F.col("b").alias("a"), F.col("a").alias("b")).union(edges) if large else edges
     least = around.groupBy("a").agg(F.min("b").alias("least"))
-    least = least.select(F.col("a").alias("node"), F.least("a", "least").alias("least"))
+    # cut, so that the join shuffles both sides and Spark can split the edges of a hub
+    least = _cut(least.select(F.col("a").alias("node"), F.least("a", "least").alias("least")))
     joined = around.join(least, around["a"] == least["node"])
     if large:
         out = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -119,20 +119,21 @@ def sample_contexts(cells: DataFrame, dishes: int, contexts: int, base: np.ndarr
             counts[group["dish"]] = group["count"]
             context = int(group["context"].iloc[0])
             tables = seat(counts, above, DISCOUNT, STRENGTH, np.random.default_rng([seed, sweep, context]))
-            found = predictive(counts, tables, above, DISCOUNT, STRENGTH)
-            return pd.DataFrame({"context": [context], "tables": [tables.astype(np.int64).tobytes()],
-                                 "found": [found.astype(np.float32).tobytes()]})
+            found = predictive(counts, tables, above, DISCOUNT, STRENGTH) if sweep >= BURN_IN else np.empty(0)
+            return pd.DataFrame({"context": [context], "tables": [tables.tobytes()], "found": [found.astype(np.float32).tobytes()]})
         return seat_context
 
     parent, total = base, np.zeros((contexts, dishes), np.float32)
     for sweep in range(BURN_IN + SAMPLES):
-        rows = cells.groupBy("context").applyInPandas(seated(parent, sweep), "context int, tables binary, found binary").collect()
+        rows = cells.groupBy("context").applyInPandas(seated(parent, sweep), "context int, tables binary, found binary")
+        customers, missing = np.zeros(dishes, np.int64), np.ones(contexts, bool)
+        for row in rows.coalesce(8).toLocalIterator():       # an eighth of the contexts at a time
+            customers += np.frombuffer(row["tables"], np.int64)
+            if sweep >= BURN_IN:
+                missing[row["context"]] = False
+                total[row["context"]] += np.frombuffer(row["found"], np.float32) / SAMPLES
         if sweep >= BURN_IN:
-            share = np.tile(parent.astype(np.float32), (contexts, 1))
-            for row in rows:
-                share[row["context"]] = np.frombuffer(row["found"], np.float32)
-            total += share / SAMPLES
-        customers = sum((np.frombuffer(row["tables"], np.int64) for row in rows), np.zeros(dishes, np.int64))
+            total[missing] += parent.astype(np.float32) / SAMPLES
         tables = seat(customers, base, DISCOUNT, STRENGTH, np.random.default_rng([seed, sweep]))
         parent = predictive(customers, tables, base, DISCOUNT, STRENGTH)
     return total
@@ -187,7 +188,7 @@ def score_documents(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS,
         for batch in batches:
             for part in slices(batch["text"]):
                 at, before, _ = look_up(places, part)
-                cells += np.bincount(np.minimum(before, contexts) * (own + 1) + np.minimum(at, own), minlength=len(cells)).astype(np.int32)
+                np.add.at(cells, np.minimum(before, contexts) * (own + 1) + np.minimum(at, own), 1)
         found = np.flatnonzero(cells)
         yield pd.DataFrame({"context": found // (own + 1), "dish": found % (own + 1), "count": cells[found]})
 
@@ -195,7 +196,8 @@ def score_documents(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS,
     cells = stored(cells.groupBy("context", "dish").agg(F.sum("count").alias("count")), "pairs")
     base = np.full(own + 1, 1 / (types + 1))
     base[own] = max(types + 1 - own, 1) / (types + 1)
-    logs = np.log10(sample_contexts(cells, own + 1, contexts + 1, base / base.sum()))
+    logs = sample_contexts(cells, own + 1, contexts + 1, base / base.sum())
+    np.log10(logs, out=logs)
 
     # rare words: those without a dish of their own, by count
     others = pd.concat([spread, pd.DataFrame({"count": frequency[:own], "words": -1})]).groupby("count")["words"].sum()
@@ -225,16 +227,13 @@ def score_documents(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS,
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, missing array<long>"
     first = stored(rows.mapInPandas(score, kinds).withColumn("row", F.monotonically_increasing_id()), "scores")
 
-    @F.pandas_udf("double")
-    def rare_log(count: pd.Series) -> pd.Series:
-        return pd.Series(np.log10(rare(count.to_numpy())))
-
+    # the words without a place in the table: their logarithms follow from their counts, of which few are different
+    below = np.r_[0, spread["count"][spread["count"] < least].to_numpy(np.int64)]
+    by_count = docs.sparkSession.createDataFrame(pd.DataFrame({
+        "count": below, "base": np.log10((below + 1) / (total + types + 1)), "rare": np.log10(rare(below))}))
     sought = first.select("row", F.explode("missing").alias("word")).join(counts, "word", "left")
-    sought = sought.select("row", F.coalesce("count", F.lit(0)).alias("count"))
-    rest = (sought.groupBy("row", "count").agg(F.count(F.lit(1)).alias("times")).withColumn("log", rare_log("count"))
-            .groupBy("row").agg(F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("more"),
-                                F.sum(F.col("times") * F.log10((F.col("count") + 1) / F.lit(float(total + types + 1)))).alias("base"),
-                                F.sum(F.col("times") * F.col("log")).alias("rare")))
+    rest = (sought.select("row", F.coalesce("count", F.lit(0)).alias("count")).join(by_count, "count").groupBy("row")
+            .agg(F.sum((F.col("count") > 0).cast("long")).alias("more"), F.sum("base").alias("base"), F.sum("rare").alias("rare")))
     none = F.lit(0.0)
     return first.join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),

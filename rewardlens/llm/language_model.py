@@ -113,23 +113,30 @@ def predictive(counts: np.ndarray, tables: np.ndarray, base: np.ndarray, discoun
 
 def sample_contexts(cells: DataFrame, dishes: int, contexts: int, base: np.ndarray, seed: int = 0) -> np.ndarray:
     """Averaged predictive probabilities (contexts x dishes) from ``context, dish, count``."""
-    def seated(above: np.ndarray, sweep: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-        def seat_context(group: pd.DataFrame) -> pd.DataFrame:
-            counts = np.zeros(dishes, np.int64)
-            counts[group["dish"]] = group["count"]
-            context = int(group["context"].iloc[0])
-            tables = seat(counts, above, DISCOUNT, STRENGTH, np.random.default_rng([seed, sweep, context]))
-            found = predictive(counts, tables, above, DISCOUNT, STRENGTH) if sweep >= BURN_IN else np.empty(0)
-            return pd.DataFrame({"context": [context], "tables": [tables.tobytes()], "found": [found.astype(np.float32).tobytes()]})
-        return seat_context
+    cells = cells.repartition(8, "context")
+
+    def seated(above: np.ndarray, sweep: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def seat_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            """A row of probabilities per context in sampled sweeps, then the tables of them all."""
+            opened = np.zeros(dishes, np.int64)
+            for context, group in pd.concat([pd.DataFrame({"context": [], "dish": [], "count": []}, dtype=np.int64), *batches]).groupby("context"):
+                counts = np.zeros(dishes, np.int64)
+                counts[group["dish"]] = group["count"]
+                tables = seat(counts, above, DISCOUNT, STRENGTH, np.random.default_rng([seed, sweep, int(context)]))
+                opened += tables
+                if sweep >= BURN_IN:
+                    found = predictive(counts, tables, above, DISCOUNT, STRENGTH).astype(np.float32)
+                    yield pd.DataFrame({"context": [context], "found": [found.tobytes()]})
+            yield pd.DataFrame({"context": [-1], "found": [opened.tobytes()]})
+        return seat_contexts
 
     parent, total = base, np.zeros((contexts, dishes), np.float32)
     for sweep in range(BURN_IN + SAMPLES):
-        rows = cells.groupBy("context").applyInPandas(seated(parent, sweep), "context int, tables binary, found binary")
         customers, missing = np.zeros(dishes, np.int64), np.ones(contexts, bool)
-        for row in rows.coalesce(8).toLocalIterator():       # an eighth of the contexts at a time
-            customers += np.frombuffer(row["tables"], np.int64)
-            if sweep >= BURN_IN:
+        for row in cells.mapInPandas(seated(parent, sweep), "context int, found binary").collect():
+            if row["context"] < 0:
+                customers += np.frombuffer(row["found"], np.int64)
+            else:
                 missing[row["context"]] = False
                 total[row["context"]] += np.frombuffer(row["found"], np.float32) / SAMPLES
         if sweep >= BURN_IN:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardlens.llm.hashing import uniform
+from rewardlens.llm.storage import stored
 
 _STEP = 64.0      # larger rates are drawn as sums of Poisson numbers of at most this mean
 
@@ -53,6 +54,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, tot
         F.concat(done["sums"], F.array(F.element_at(done["sums"], -1) + done["p"] * mean / k)).alias("sums")))["sums"]
     rates = rates.select(F.coalesce("source", F.lit("")).alias("__source"), F.col("source").isNull().alias("__none"),
                          draws.alias("__draws"), table.alias("__sums"))
+    rates = stored(rates, "rates")      # its size is then known: Spark sends a short list to the documents, and splits large sources else
     joined = docs.join(rates, (F.coalesce(docs["source"], F.lit("")) == F.col("__source")) & (docs["source"].isNull() == F.col("__none")))
     key = F.xxhash64("doc_id", "text")
     copies = F.aggregate(F.sequence(F.lit(1), F.col("__draws")), F.lit(0), lambda done, k: done + F.size(

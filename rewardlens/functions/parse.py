@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time: date, T or space, time, optional fraction (<= 6 digits), optional zone.
 _ISO_INSTANT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_STRICT_INTEGER = r"^-?[0-9]+$"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_STRICT_INTEGER = r"^-?[0-9]+\z"
 # Decimal number text: optional sign, digits, optional fraction, optional exponent.
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -61,10 +61,15 @@ def is_decimal_text(col: Column | str) -> Column:
 
 def lenient_integer(col: Column | str) -> Column:
     """Read a whole number written in decimal notation (``2.0`` gives 2); else null."""
-    c = _c(col)
-    value = F.when(is_decimal_text(c), c.try_cast("decimal(38,18)"))
-    whole = value == F.floor(value)
-    return F.when(whole, value.try_cast("bigint"))
+    c = F.when(is_decimal_text(col), _c(col))
+    part = lambda group: F.regexp_extract(c, r"^([+-]?)([0-9]+)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?", group)
+    digits = F.regexp_replace(F.concat(part(2), part(3)), "^0+", "")
+    significant = F.regexp_replace(digits, "0+$", "")
+    # zeros that follow the significant digits once the point has moved by the exponent; negative: a fraction remains
+    power = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("bigint"))
+    zeros = F.length(digits) - F.length(significant) - F.length(part(3)) + power
+    written = F.concat(part(1), significant, F.repeat(F.lit("0"), F.least(zeros, F.lit(20)).cast("int")))
+    return F.when(significant == "", F.lit(0).cast("bigint")).when(zeros >= 0, written.try_cast("bigint"))
 
 
 def first_integer(col: Column | str) -> Column:

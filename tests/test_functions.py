@@ -7,9 +7,11 @@ import random
 import zoneinfo
 
 import pytest
+
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+from rewardlens.functions import parse
 from rewardlens.functions import (
     READER_NULL_TOKENS,
     first_integer,
@@ -124,3 +126,12 @@ def test_formatting_ignores_session_zone(spark):
             dt.datetime(2024, 3, 10, 14, 30, 59, 999000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_numbers_and_dates_refuse_line_breaks_and_tiny_fractions(spark):
+    cases = {"2.0": 2, "5\n": None, "1e-20": None, "2.0000000000000000001": None, "120e-1": 12, "-3.50e1": -35, "0.00": 0,
+             "1e3": 1000, "1e99": None, "x": None, "100": 100, "1.5": None, "+7.": 7, "1e999999999999999999999": None}
+    rows = spark.createDataFrame(list(cases.items()), "text string, wanted long")
+    assert all(r["wanted"] == r["found"] for r in rows.withColumn("found", parse.lenient_integer("text")).collect())
+    late = spark.createDataFrame([("2024-01-02\n", "2024-01-02T03:04:05Z\n")], "day string, instant string")
+    assert late.select(parse.parse_naive_date("day"), parse.parse_utc("instant")).first() == (None, None)

@@ -8,9 +8,8 @@ still ships at most one row per input partition.
 Null keys form one group.  To make that exact and cheap, each key is carried
 through the window as two columns, ``__nk_<key>`` (the key with nulls filled
 by the type's default) and ``__nn_<key>`` (whether it was null); the key is
-rebuilt from them afterwards.  A null-safe lookup on the key joins on the same
-two columns, so the deduplicated table is already partitioned the way that
-join needs and is not shuffled again.
+rebuilt from them afterwards.  Two tables deduplicated by the same key can join on
+these columns, by which both are partitioned already, without another shuffle.
 """
 
 from __future__ import annotations

@@ -4,16 +4,15 @@ A lookup adds columns of a dimension table to every row of a fact table
 through a left outer equi-join.  The dimension must hold at most one row per
 key (deduplicate it first), so a lookup never adds or removes a fact row.
 
-Null-safe matching joins on (key with nulls filled, key is null), which is a
-plain equi-join on two columns with exactly null-safe semantics.  A table
-deduplicated by :mod:`rewardlens.operators.dedup` carries those two columns
-and is hash-partitioned by them, so it is not shuffled again for the join.
+Many facts may share a key, such as a busy referrer or a missing transaction.
+The lookup therefore joins on the plain key, so that Spark shuffles both sides for
+the join and adaptive execution can split the partition of a hot key.  Facts that
+were deduplicated by the very key they look up hold each key once; they join on the
+columns that :mod:`rewardlens.operators.dedup` carries, by which both sides are
+partitioned already, and neither side moves again.
 
 Join strategy is left to Spark: a dimension whose estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` is broadcast, anything larger is
-shuffled, and adaptive execution re-plans at runtime (turning small shuffled
-sides into broadcasts and splitting skewed fact partitions, such as a key that
-holds a tenth of all facts).
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast, anything larger is shuffled.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewardlens.operators.dedup import normalized_key
+from rewardlens.operators.dedup import key_columns, normalized_key
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
@@ -39,6 +38,9 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     if not null_safe:
         right = dim.select(F.col(dim_key).alias("__rk"), *values)
         return fact.join(right, fact[fact_key] == right["__rk"], "left").drop("__rk")
+    if key_columns(fact_key)[0] not in fact.columns:
+        right = dim.select(F.col(dim_key).alias("__rk"), *values)
+        return fact.join(right, fact[fact_key].eqNullSafe(right["__rk"]), "left").drop("__rk")
     dim_fill, dim_null = normalized_key(dim, dim_key)
     fact_fill, fact_null = normalized_key(fact, fact_key)
     right = dim.select(dim_fill.alias("__rk"), dim_null.alias("__rn"), *values)

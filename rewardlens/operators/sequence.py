@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rewardlens.session import checkpoint_dir
+
 _BUCKET = "__bucket"
 _OFFSET = "__offset"
 
@@ -66,3 +68,24 @@ def prior_max(df: DataFrame, value_col: str, out_col: str, order_col: str = "lin
         .withColumn(out_col, F.greatest(F.col(_OFFSET), F.max(value_col).over(in_bucket)))
         .drop(_BUCKET, _OFFSET)
     )
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
+    """Add ``previous``: ``value`` of the row before in ``order`` among rows with equal ``keys``.
+
+    Rows are sorted globally into even parts, so a key with many rows spreads over several.
+    Only the last row of each part is passed on to the next part.
+    """
+    checkpoint_dir(df.sparkSession)
+    placed = (df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+              .withColumn("__place", F.monotonically_increasing_id()).checkpoint()
+              .withColumn("__part", F.shiftright("__place", 33)))
+    row = F.struct(*keys, F.col(value).alias("value"))
+    ends = placed.groupBy("__part").agg(F.max_by(row, "__place").alias("last"))           # a row per part
+    ends = ends.select("__part", F.lag("last").over(Window.orderBy("__part")).alias("__earlier"))
+    before = F.coalesce(F.lag(row).over(Window.partitionBy("__part").orderBy("__place")), "__earlier")
+    found = placed.join(F.broadcast(ends), "__part").withColumn("__before", before)
+    same = F.lit(True)
+    for key in keys:
+        same = same & (F.col(f"__before.{key}") == F.col(key))
+    return found.withColumn("previous", F.when(same, F.col("__before.value"))).drop("__place", "__part", "__earlier", "__before")

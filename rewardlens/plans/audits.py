@@ -15,7 +15,6 @@ from rewardlens.functions import (
     parse_utc,
     title_case,
 )
-from rewardlens.operators.dedup import dedup_first
 from rewardlens.operators.sequence import prior_max
 from rewardlens.plans.cleaning import SPECS, clean_table, load_silver
 from rewardlens.plans.enrich import build_master, first_lead_rows, latest_logs, with_effective_transaction, with_latest_log
@@ -64,23 +63,15 @@ def unparseable_value_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def key_audit(name: str, raw: DataFrame, key: str) -> DataFrame:
     """Rows dropped as repeats of a key, exact repeats among them, and conflicting keys.
 
-    Every row is joined to its key's first row (one row per key, so the join
-    never fans out) and compared on every value column with nulls equal.
+    Keys are compared as cleaning compares them, so ids ``1`` and ``01`` are one key.
+    Equal rows are counted first; the versions of a key are then folded.
     """
     values = [c for c in RAW_COLUMNS[name] if c in raw.columns]
-    first = dedup_first(raw, key, ORDER_COLUMN).select(
-        F.col(key).alias("__k"), F.col(ORDER_COLUMN).alias("__first"),
-        *[F.col(c).alias(f"__f_{c}") for c in values])
-    joined = raw.join(first, raw[key].eqNullSafe(first["__k"]), "left")
-    same = None
-    for c in values:
-        eq = F.col(c).eqNullSafe(F.col(f"__f_{c}"))
-        same = eq if same is None else same & eq
-    per_key = joined.groupBy("__k").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if((F.col(ORDER_COLUMN) != F.col("__first")) & same).alias("exact"),
-        F.count_if(~same).alias("differing"),
-    )
+    typed = SPECS[name].conversions.get(key, F.col)(key)
+    versions = raw.groupBy(typed.alias("__k"), *values).agg(F.count(F.lit(1)).alias("n"), F.min(ORDER_COLUMN).alias("first"))
+    per_key = versions.groupBy("__k").agg(
+        F.sum("n").alias("n"), (F.min_by("n", "first") - 1).alias("exact"),
+        (F.count(F.lit(1)) - 1).alias("differing"))
     return per_key.groupBy().agg(
         F.sum("n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_keys"),
         F.sum("exact").alias("exact_repeats"), F.count_if(F.col("differing") > 0).alias("conflicting_keys"),

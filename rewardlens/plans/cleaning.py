@@ -9,7 +9,7 @@ the public silver tables drop it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,10 +136,30 @@ def silver_tables(bronze: Mapping[str, DataFrame], keep_order: bool = True) -> d
     return {name: clean_table(bronze[name], SPECS[name], keep_order) for name in SPECS if name in bronze}
 
 
-def load_silver(spark: SparkSession, folder: str, keep_order: bool = True, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read and clean the seven raw extracts of ``folder``."""
+class SilverTables(Mapping):
+    """The cleaned tables of a folder by name; a raw extract is opened when its table is first asked for."""
+
+    def __init__(self, spark: SparkSession, folder: str, keep_order: bool = True, fmt: str = "parquet"):
+        self._source, self._keep_order, self._tables = (spark, folder, fmt), keep_order, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            spark, folder, fmt = self._source
+            raw = load_bronze(spark, folder, fmt, names=(name,))[name]
+            self._tables[name] = clean_table(raw, SPECS[name], self._keep_order)
+        return self._tables[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SPECS)
+
+    def __len__(self) -> int:
+        return len(SPECS)
+
+
+def load_silver(spark: SparkSession, folder: str, keep_order: bool = True, fmt: str = "parquet") -> Mapping[str, DataFrame]:
+    """The cleaned tables of ``folder``; a query opens only the extracts that it uses."""
     use_utc(spark)
-    return silver_tables(load_bronze(spark, folder, fmt), keep_order)
+    return SilverTables(spark, folder, keep_order, fmt)
 
 
 def _clean_one(spark: SparkSession, folder: str, name: str) -> DataFrame:

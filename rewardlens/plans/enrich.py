@@ -4,13 +4,12 @@ Every lookup is a many-to-one left join onto the silver referrals, so the
 referral count never changes.  Null keys match null keys, as a dataframe merge
 does.  Deduplication groups each table by the same expressions a null-safe
 join hashes, so the silver referrals and the latest logs (both keyed by the
-referral id) join without another shuffle, and every deduplicated lookup
-table arrives at its join already partitioned by its key.
+referral id) join without another shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,25 +123,37 @@ def with_referrer(referrals: DataFrame, users: DataFrame, with_zone: bool = Fals
     return out
 
 
-def build_master(silver: Mapping[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
+LOG_COLUMNS = frozenset({"source_transaction_id", "is_reward_granted", "reward_granted_at", "effective_transaction_id"})
+TRANSACTION_COLUMNS = frozenset({"transaction_status", "transaction_location", "transaction_type", "transaction_at"})
+LOCAL_TIMES = frozenset({"referral_at_local", "updated_at_local"})
+
+
+def build_master(silver: Mapping[str, DataFrame], keep: tuple[str, ...] = (),
+                 columns: Iterable[str] = MASTER_COLUMNS) -> DataFrame:
     """One wide row per silver referral; ``line_no`` of the kept referral row is kept.
 
     Join order: the latest log first (same key as the referrals, no shuffle),
     then the two fixed catalogues (broadcast), then the payment named by the
     effective transaction id, the referrer (name and zone in one join) and the
-    lead.  ``keep`` names extra referral columns to carry through.
+    lead.  ``columns`` limits the row to the columns wanted; tables that add none
+    of them are neither read nor joined.  ``keep`` names extra referral columns to
+    carry through.
     """
+    wanted = set(columns)
     r = silver["user_referrals"]
-    r = with_latest_log(r, silver["user_referral_logs"])
-    r = with_status(r, silver["user_referral_statuses"])
-    r = with_reward(r, silver["referral_rewards"])
-    r = with_effective_transaction(r)
-    r = with_transaction(r, silver["paid_transactions"])
-    r = with_referrer(r, silver["user_logs"], with_zone=True)
-    r = with_local_times(r)
-    r = with_lead_category(r, silver["lead_logs"])
-    r = r.withColumn("source_category", source_category_expr())
-    return r.select(*MASTER_COLUMNS, ORDER_COLUMN, *keep)
+    if wanted & (LOG_COLUMNS | TRANSACTION_COLUMNS):
+        r = with_effective_transaction(with_latest_log(r, silver["user_referral_logs"]))
+    if "referral_status" in wanted:
+        r = with_status(r, silver["user_referral_statuses"])
+    if "num_reward_days" in wanted:
+        r = with_reward(r, silver["referral_rewards"])
+    if wanted & TRANSACTION_COLUMNS:
+        r = with_transaction(r, silver["paid_transactions"])
+    if wanted & (LOCAL_TIMES | set(REFERRER_COLUMNS.values())):
+        r = with_local_times(with_referrer(r, silver["user_logs"], with_zone=True))
+    if "source_category" in wanted:
+        r = with_lead_category(r, silver["lead_logs"]).withColumn("source_category", source_category_expr())
+    return r.select(*[c for c in MASTER_COLUMNS if c in wanted], ORDER_COLUMN, *keep)
 
 
 # Queries over the seven raw extracts of a folder.
@@ -238,7 +249,7 @@ def master_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def same_month_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each referral's payment falls in the referral's calendar month, each on its own clock."""
-    m = build_master(load_silver(spark, folder))
+    m = build_master(load_silver(spark, folder), columns=("referral_id", "referral_at_local", "transaction_at"))
     return m.select("referral_id", same_month("referral_at_local", "transaction_at").alias("same_month"))
 
 

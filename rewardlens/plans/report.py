@@ -9,6 +9,7 @@ the silver referrals (a cheap frame), so the joins run once.
 from __future__ import annotations
 
 import datetime as _dt
+from collections import ChainMap
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from rewardlens.operators.lookup import lookup
 from rewardlens.operators.sequence import sequence_ids
 from rewardlens.plans.cleaning import load_silver
 from rewardlens.plans.enrich import build_master
-from rewardlens.plans.rules import FACTS, RULE_NAMES, resolve_as_of, with_facts, with_rule_flags
+from rewardlens.plans.rules import (FACTS, RULE_FACTS, RULE_NAMES, accept_rules, inputs_of, reject_rules, resolve_as_of,
+                                    with_facts, with_rule_flags)
 from rewardlens.plans.silver_sql import title, with_judged
 from rewardlens.sources.bronze import ORDER_COLUMN
 
@@ -58,7 +60,7 @@ def with_referral_ids(silver_referrals: DataFrame) -> DataFrame:
 
 def audited(silver: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:
     """Master rows with facts, rule flags, verdict and report id."""
-    numbered = {**silver, "user_referrals": with_referral_ids(silver["user_referrals"])}
+    numbered = ChainMap({"user_referrals": with_referral_ids(silver["user_referrals"])}, silver)
     return with_rule_flags(build_master(numbered, keep=("referral_details_id",)), as_of)
 
 
@@ -111,20 +113,24 @@ def report_sequence_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_report_times(spark: SparkSession, folder: str) -> DataFrame:
     """The report's four times as text to the second, fractions cut off."""
-    m = build_master(load_silver(spark, folder))
+    m = build_master(load_silver(spark, folder), columns=(
+        "referral_id", "referral_at_local", "updated_at_local", "transaction_at", "reward_granted_at"))
     times = report_times(m)
     return m.select("referral_id", *[c.alias(n) for n, c in times.items()])
 
 
 def referral_facts(spark: SparkSession, folder: str, as_of: _dt.date | str | None = None) -> DataFrame:
     """The eleven never-null facts the rules are built from, one row per referral."""
-    m = with_facts(build_master(load_silver(spark, folder)), resolve_as_of(as_of))
+    m = with_facts(build_master(load_silver(spark, folder), columns=inputs_of(FACTS)), resolve_as_of(as_of))
     return m.select("referral_id", *FACTS)
 
 
 def _rule_rows(spark: SparkSession, folder: str, rule: str, as_of) -> DataFrame:
-    a = audited(load_silver(spark, folder), resolve_as_of(as_of))
-    return a.where(F.col(rule)).select("referral_id", "referral_details_id")
+    """Report ids of the referrals that a rule catches, from only the tables that the rule needs."""
+    silver, facts = load_silver(spark, folder), RULE_FACTS[rule]
+    numbered = ChainMap({"user_referrals": with_referral_ids(silver["user_referrals"])}, silver)
+    m = with_facts(build_master(numbered, ("referral_details_id",), inputs_of(facts)), resolve_as_of(as_of), facts)
+    return m.where({**accept_rules(), **reject_rules()}[rule]).select("referral_id", "referral_details_id")
 
 
 def rule_earned_reward(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -164,7 +170,7 @@ def rule_transaction_not_after(spark: SparkSession, folder: str, as_of=None) ->
 
 def validate_referrals(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Every referral marked valid or possible fraud."""
-    m = with_rule_flags(build_master(load_silver(spark, folder)), resolve_as_of(as_of))
+    m = with_rule_flags(build_master(load_silver(spark, folder), columns=inputs_of(FACTS)), resolve_as_of(as_of))
     return m.select("referral_id", "is_business_logic_valid")
 
 
@@ -191,7 +197,7 @@ def hit_counts(flags: DataFrame) -> DataFrame:
 
 def rule_hit_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """How many referrals each rule catches, with valid and unmatched totals."""
-    m = with_rule_flags(build_master(load_silver(spark, folder)), resolve_as_of(as_of))
+    m = with_rule_flags(build_master(load_silver(spark, folder), columns=inputs_of(FACTS)), resolve_as_of(as_of))
     return hit_counts(m)
 
 

@@ -22,8 +22,31 @@ from rewardlens.functions import same_month
 SUCCESS = "Berhasil"
 UNSETTLED = ("Menunggu", "Tidak Berhasil")
 
-FACTS = ("rewarded", "succeeded", "unsettled", "linked", "paid", "new", "after", "same_month",
-         "active", "not_deleted", "granted")
+# Each fact with the master-report columns that it is built from.
+FACT_INPUTS = {
+    "rewarded": ("num_reward_days",),
+    "succeeded": ("referral_status",),
+    "unsettled": ("referral_status",),
+    "linked": ("effective_transaction_id",),
+    "paid": ("transaction_status",),
+    "new": ("transaction_type",),
+    "after": ("transaction_at", "referral_at_local"),
+    "same_month": ("transaction_at", "referral_at_local"),
+    "active": ("membership_expired_date",),
+    "not_deleted": ("is_deleted",),
+    "granted": ("is_reward_granted",),
+}
+FACTS = tuple(FACT_INPUTS)
+# The facts that each rule asks for.
+RULE_FACTS = {
+    "earned_reward": tuple(f for f in FACTS if f != "unsettled"),
+    "no_reward_due": ("unsettled", "rewarded"),
+    "reward_without_success": ("rewarded", "succeeded"),
+    "reward_without_transaction": ("rewarded", "linked"),
+    "paid_without_reward": ("rewarded", "linked", "paid", "after"),
+    "success_without_reward": ("succeeded", "rewarded"),
+    "transaction_not_after": ("linked", "after"),
+}
 
 
 def resolve_as_of(as_of: _dt.date | str | None) -> _dt.date:
@@ -108,8 +131,14 @@ def verdict_expr() -> Column:
     return accept & ~reject
 
 
-def with_facts(master: DataFrame, as_of: _dt.date) -> DataFrame:
-    return master.withColumns(fact_columns(as_of))
+def with_facts(master: DataFrame, as_of: _dt.date, facts: tuple[str, ...] = FACTS) -> DataFrame:
+    columns = fact_columns(as_of)
+    return master.withColumns({f: columns[f] for f in facts})
+
+
+def inputs_of(facts: tuple[str, ...]) -> set[str]:
+    """The master-report columns that the facts are built from, and the referral id."""
+    return {"referral_id"}.union(*(FACT_INPUTS[f] for f in facts))
 
 
 def with_rule_flags(master: DataFrame, as_of: _dt.date) -> DataFrame:

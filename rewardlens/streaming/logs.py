@@ -1,60 +1,42 @@
 """Each referral's latest log, kept current while log rows stream in.
 
-Log rows are typed as the cleaner types them, reduced to the first row per
-log id (state keyed by id), and folded into a streaming maximum per referral
-whose ordering is: a missing time first, then the later time, then the larger
-``line_no``.  Every micro-batch writes the referrals whose latest log changed
-to its own folder of an append-only store; reading the store keeps the best
-row per referral, so a replayed batch changes nothing.
+Every micro-batch is cleaned as the log cleaner does it and merged into a store in which
+the first row of a log id wins.  The latest log of each referral among the batch's new
+rows then goes to a second store.  Reading that store keeps the best row per referral (a
+missing time first, then the later time, then the larger ``line_no``), so a batch that is
+repeated after a stop changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rewardlens.operators.dedup import top_one
-from rewardlens.plans.cleaning import SPECS, convert
-from rewardlens.sources.bronze import ORDER_COLUMN, apply_reader_tokens
-from rewardlens.streaming.state import first_rows
+from rewardlens.operators.dedup import drop_internal
+from rewardlens.plans.cleaning import SPECS, clean_table
+from rewardlens.plans.enrich import latest_logs
+from rewardlens.sources.bronze import apply_reader_tokens
+from rewardlens.streaming.upsert import MERGE, merge_first_wins, read_store
 
 LOG_COLUMNS = ("user_referral_id", "id", "source_transaction_id", "created_at", "is_reward_granted")
 
 
-def latest_log_changes(raw_stream: DataFrame) -> DataFrame:
-    """Streaming frame of (referral, new latest log) changes, for update output mode."""
-    typed = convert(apply_reader_tokens(raw_stream), SPECS["user_referral_logs"])
-    firsts = first_rows(typed, "id")
-    best = firsts.groupBy("user_referral_id").agg(F.max(F.struct(
-        F.col("created_at").isNull().alias("missing"), F.col("created_at").alias("at"),
-        F.col(ORDER_COLUMN).alias("ord"), F.col("id").alias("id"),
-        F.col("source_transaction_id").alias("src"), F.col("is_reward_granted").alias("granted"),
-    )).alias("b"))
-    return best.select(
-        "user_referral_id", F.col("b.id").alias("id"), F.col("b.src").alias("source_transaction_id"),
-        F.col("b.at").alias("created_at"), F.col("b.granted").alias("is_reward_granted"),
-        F.col("b.ord").alias(ORDER_COLUMN))
-
-
 def run_latest_log_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
                           files_per_batch: int = 1):
     """Process every file in ``landing`` now (in batches of ``files_per_batch``) and stop."""
     schema = spark.read.parquet(landing).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        cleaned = drop_internal(clean_table(apply_reader_tokens(batch), SPECS["user_referral_logs"]))
+        fresh = merge_first_wins(batch.sparkSession, cleaned, f"{store}/rows", "id", batch_id)
+        drop_internal(latest_logs(fresh)).write.mode("overwrite").parquet(f"{store}/latest/{MERGE}={batch_id}")
 
-    query = (latest_log_changes(stream).writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
 def read_latest_logs(spark: SparkSession, store: str) -> DataFrame:
-    """The current latest log per referral from the change store."""
-    changes = spark.read.parquet(store)
-    best = top_one(changes, "user_referral_id",
-                   [F.col("created_at").desc_nulls_first(), F.col(ORDER_COLUMN).desc()])
-    return best.select(*LOG_COLUMNS)
-
+    """The current latest log per referral."""
+    return latest_logs(read_store(spark, f"{store}/latest")).select(*LOG_COLUMNS)

@@ -1,34 +1,35 @@
-"""Payments cleaned as they stream in, each transaction id emitted once.
+"""Payments cleaned as they stream in, each transaction id stored once.
 
-Rows are typed as the payment cleaner types them (instant, title case, local
-time), reduced to the first row of each transaction id across all batches,
-and appended to a Parquet file sink, whose commit log makes each payment
-land exactly once even across restarts.
+Every micro-batch is cleaned as the payment cleaner does it (typed, first row of each
+transaction id) and merged into a store in which the first version of an id wins,
+however late a repeat arrives.  Batch ``k`` writes only its own part of the store, so a
+batch that is repeated after a stop leaves the same table.  A store belongs to one
+checkpoint folder, whose batch numbers it uses.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewardlens.plans.cleaning import SPECS, convert
+from rewardlens.plans.cleaning import SPECS, clean_table
 from rewardlens.sources.bronze import apply_reader_tokens
-from rewardlens.streaming.state import first_rows
-
-
-def clean_payment_stream(raw_stream: DataFrame) -> DataFrame:
-    typed = convert(apply_reader_tokens(raw_stream), SPECS["paid_transactions"])
-    return first_rows(typed, "transaction_id")
+from rewardlens.streaming.upsert import merge_first_wins, read_store
 
 
 def run_payment_stream(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = 1):
+    """Process every file in ``landing`` now (in batches of ``files_per_batch``) and stop."""
     schema = spark.read.parquet(landing).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    query = (clean_payment_stream(stream).writeStream.outputMode("append").format("parquet")
-             .option("path", output).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        cleaned = clean_table(apply_reader_tokens(batch), SPECS["paid_transactions"], keep_order=False)
+        merge_first_wins(batch.sparkSession, cleaned, output, "transaction_id", batch_id)
+
+    query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
 def read_payments(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*SPECS["paid_transactions"].columns)
-
+    return read_store(spark, output).select(*SPECS["paid_transactions"].columns)

@@ -7,12 +7,13 @@ version of a key always wins and no key is stored twice.  Rewriting a
 partition is an overwrite of that partition alone, so repeating merge ``k``,
 or resuming it after a stop, leaves the same table.
 
-The stored report is kept as complete versions (``v=k``).  A merge recomputes
-only the referrals its new rows can affect (new referrals, and referrals
-whose latest log, payment, referrer, lead, status or reward just appeared),
-takes every other row from the previous version, and writes the result as
-the next version.  Readers use the newest version, so a stopped merge is
-never seen half done.
+The stored report is kept as changes (``v=k``): merge ``k`` recomputes only the
+referrals its new rows can affect (new referrals, and referrals whose latest log,
+payment, referrer, lead, status or reward just appeared) and writes only their rows.
+The newest row of a referral counts.
+
+Readers skip every folder whose write has not finished, so a merge that is under way
+or was stopped is never seen half done.
 """
 
 from __future__ import annotations
@@ -22,30 +23,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from rewardlens.operators.dedup import top_one
 from rewardlens.operators.sequence import sequence_ids
 from rewardlens.plans.cleaning import SPECS, clean_table
 from rewardlens.plans.enrich import build_master, with_effective_transaction, with_latest_log
 from rewardlens.plans.report import REPORT_COLUMNS, finalise
 from rewardlens.plans.rules import resolve_as_of, with_rule_flags
+from rewardlens.session import finished_parts
 from rewardlens.sources.bronze import ORDER_COLUMN, TABLE_NAMES, apply_reader_tokens
 
 MERGE = "merge"
 VERSION = "v"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
-        return None
+def read_finished(spark: SparkSession, store: str, name: str, before: int | None = None) -> DataFrame | None:
+    """Rows of all finished parts of a store (those numbered under ``before``), or None without any."""
+    parts = [k for k in finished_parts(spark, store, name) if before is None or k < before]
+    return spark.read.option("basePath", store).parquet(*[f"{store}/{name}={k}" for k in parts]) if parts else None
 
 
 def stored_before(spark: SparkSession, store: str, merge_id: int) -> DataFrame | None:
     """Rows stored by merges before ``merge_id`` (None when nothing is stored yet)."""
-    df = _read_or_none(spark, store)
-    return None if df is None else df.where(F.col(MERGE) < merge_id).drop(MERGE)
+    df = read_finished(spark, store, MERGE, merge_id)
+    return None if df is None else df.drop(MERGE)
 
 
 def merge_first_wins(spark: SparkSession, rows: DataFrame, store: str, key: str, merge_id: int) -> DataFrame:
@@ -65,7 +66,11 @@ def merge_first_wins(spark: SparkSession, rows: DataFrame, store: str, key: str,
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.option("basePath", store).parquet(store).drop(MERGE)
+    """Rows of all finished merges; it is an error to read a store without any."""
+    df = read_finished(spark, store, MERGE)
+    if df is None:
+        raise FileNotFoundError(f"no finished merge in {store}")
+    return df.drop(MERGE)
 
 
 def merge_referral_range(spark: SparkSession, raw_range: DataFrame, store: str, merge_id: int) -> DataFrame:
@@ -95,7 +100,7 @@ class ReportStore:
     def silver(self) -> dict[str, DataFrame]:
         out = {}
         for name in TABLE_NAMES:
-            df = _read_or_none(self.spark, self._silver_path(name))
+            df = read_finished(self.spark, self._silver_path(name), MERGE)
             if df is None:
                 empty = self.spark.createDataFrame([], "__x int")
                 df = clean_table(apply_reader_tokens(empty.select(
@@ -104,13 +109,10 @@ class ReportStore:
             out[name] = df.drop(MERGE) if MERGE in df.columns else df
         return out
 
-    def report(self) -> DataFrame | None:
-        """The newest complete report version."""
-        df = _read_or_none(self.spark, self._report_path())
-        if df is None:
-            return None
-        newest = df.agg(F.max(VERSION)).first()[0]
-        return df.where(F.col(VERSION) == newest).drop(VERSION) if newest is not None else None
+    def report(self, before: int | None = None) -> DataFrame | None:
+        """The report after all finished merges (those numbered under ``before``)."""
+        df = read_finished(self.spark, self._report_path(), VERSION, before)
+        return None if df is None else top_one(df, "referral_id", [F.col(VERSION).desc()]).select(*REPORT_COLUMNS)
 
     def merge(self, arrival: Mapping[str, DataFrame], merge_id: int) -> DataFrame:
         """Merge one arrival of raw rows (any subset of the seven tables) and store the new report."""
@@ -120,7 +122,7 @@ class ReportStore:
             fresh[name] = merge_first_wins(self.spark, cleaned, self._silver_path(name), SPECS[name].key, merge_id)
         silver = self.silver()
         affected = self._affected(silver, fresh)
-        previous = self._previous(merge_id)
+        previous = self.report(before=merge_id)
         referrals = silver["user_referrals"]
         touched = referrals.join(affected, referrals["referral_id"].eqNullSafe(affected["__rid"]), "left_semi")
         flagged = with_rule_flags(build_master({**silver, "user_referrals": touched}), self.as_of)
@@ -134,19 +136,10 @@ class ReportStore:
             new = flagged.join(ids, flagged["referral_id"].eqNullSafe(ids["__rid"]), "left_anti")
             start = (previous.agg(F.max("referral_details_id")).first()[0] or 100) + 1
             new = sequence_ids(new, "referral_details_id", ORDER_COLUMN, start)
-            kept = previous.join(affected, previous["referral_id"].eqNullSafe(affected["__rid"]), "left_anti")
-            merged = kept.unionByName(finalise(known)).unionByName(finalise(new))
+            merged = finalise(known).unionByName(finalise(new))
         target = f"{self._report_path()}/{VERSION}={merge_id}"
         merged.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
-
-    def _previous(self, merge_id: int) -> DataFrame | None:
-        df = _read_or_none(self.spark, self._report_path())
-        if df is None:
-            return None
-        df = df.where(F.col(VERSION) < merge_id)
-        newest = df.agg(F.max(VERSION)).first()[0]
-        return None if newest is None else df.where(F.col(VERSION) == newest).drop(VERSION)
+        return self.report()
 
     def _affected(self, silver: dict[str, DataFrame], fresh: Mapping[str, DataFrame]) -> DataFrame:
         """Referral ids whose report row can change because of this arrival's new rows."""

@@ -2,9 +2,9 @@
 
 The six lookup tables are cleaned and staged as Parquet before the stream
 starts, so each micro-batch joins against fixed files instead of recomputing
-their deduplication.  Each referral id is judged once, from its first row
-(state keyed by referral id), and its verdict is appended to a Parquet file
-sink whose commit log keeps every verdict exactly once across restarts.
+their deduplication.  Each referral id is judged once, from its first row: verdicts
+are merged into a store in which the first one of an id wins, and a batch that is
+repeated after a stop overwrites its own part.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewardlens.plans.cleaning import SPECS, convert, silver_tables
+from rewardlens.plans.cleaning import SPECS, clean_table, silver_tables
 from rewardlens.plans.enrich import build_master
-from rewardlens.plans.rules import resolve_as_of, with_verdict
+from rewardlens.plans.rules import FACTS, inputs_of, resolve_as_of, with_verdict
 from rewardlens.sources.bronze import apply_reader_tokens, load_bronze
 from rewardlens.sources.sinks import write_table
-from rewardlens.streaming.state import first_rows
+from rewardlens.streaming.upsert import merge_first_wins, read_store
 
 LOOKUP_TABLES = ("user_referral_logs", "user_logs", "paid_transactions", "lead_logs", "referral_rewards",
                  "user_referral_statuses")
@@ -34,14 +34,6 @@ def stage_lookups(spark: SparkSession, folder: str, staging: str) -> dict[str, D
     return staged
 
 
-def verdict_stream(raw_referrals: DataFrame, lookups: dict[str, DataFrame], as_of: _dt.date) -> DataFrame:
-    """Streaming (referral_id, is_business_logic_valid), one row per referral id."""
-    typed = convert(apply_reader_tokens(raw_referrals), SPECS["user_referrals"])
-    firsts = first_rows(typed, "referral_id")
-    master = build_master({**lookups, "user_referrals": firsts})
-    return with_verdict(master, as_of).select("referral_id", "is_business_logic_valid")
-
-
 def run_verdict_stream(spark: SparkSession, landing: str, folder: str, staging: str, output: str,
                        checkpoint: str, as_of=None, files_per_batch: int = 1):
     """Judge every referral file in ``landing`` now and stop; lookups come from ``folder``."""
@@ -49,11 +41,18 @@ def run_verdict_stream(spark: SparkSession, landing: str, folder: str, staging:
     lookups = stage_lookups(spark, folder, staging)
     schema = spark.read.parquet(landing).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    query = (verdict_stream(stream, lookups, audit_date).writeStream.outputMode("append").format("parquet")
-             .option("path", output).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        referrals = clean_table(apply_reader_tokens(batch), SPECS["user_referrals"])
+        master = build_master({**lookups, "user_referrals": referrals}, columns=inputs_of(FACTS))
+        verdicts = with_verdict(master, audit_date).select("referral_id", "is_business_logic_valid")
+        merge_first_wins(batch.sparkSession, verdicts, output, "referral_id", batch_id)
+
+    query = (stream.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("referral_id", "is_business_logic_valid")
+    return read_store(spark, output).select("referral_id", "is_business_logic_valid")

@@ -5,32 +5,34 @@ stopped midway, replaces each output whole.  The full audit stages the silver
 tables (with their ``line_no``) as Parquet under the cluster's shared
 checkpoint folder and builds everything downstream from that staged copy:
 the deduplications run once, and a lost executor recomputes from the staged
-files instead of from the raw extracts.
+files instead of from the raw extracts.  The staged copy goes once the report is written.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.operators.dedup import drop_internal
+from rewardlens.operators.lookup import lookup
 from rewardlens.operators.profile import PROFILE_SCHEMA, profile_catalog
 from rewardlens.plans.audits import LENIENT_CONVERSIONS, quarantine
 from rewardlens.plans.cleaning import SPECS, silver_tables
 from rewardlens.plans.report import REPORT_SCHEMA, build_report
 from rewardlens.plans.rules import resolve_as_of
-from rewardlens.session import checkpoint_dir, use_utc
+from rewardlens.session import checkpoint_dir, remove_own_folder, use_utc
 from rewardlens.sources.bronze import ORDER_COLUMN, load_bronze, require_raw_schema
 from rewardlens.sources.sinks import read_csv_back, write_csv, write_partitioned_csv, write_tables
 
 BRONZE_PROFILE = "data_profiling_report_bronze"
 SILVER_PROFILE = "data_profiling_report_silver"
 PROFILE_SLICES = "data_profiling_report_bronze_by_table"
+SILVER_SLICES = "data_profiling_report_silver_by_table"
 REPORT_NAME = "referral_report"
-QUARANTINE_NAME = "quarantine"
 
 
 def _join(folder: str, name: str) -> str:
@@ -72,10 +74,9 @@ def bronze_profile_job(spark: SparkSession, folder: str, profile_dir: str) -> Da
     return combined
 
 
-def stage_silver(spark: SparkSession, folder: str, work_dir: str) -> dict[str, DataFrame]:
+def stage_silver(bronze: Mapping[str, DataFrame], work_dir: str) -> dict[str, DataFrame]:
     """Clean every raw table and stage it with its ``line_no``; return the staged tables."""
-    bronze = load_bronze(spark, folder)
-    require_raw_schema(bronze)
+    spark = next(iter(bronze.values())).sparkSession
     written = write_tables({name: (df, _join(work_dir, name))
                             for name, df in silver_tables(bronze, keep_order=True).items()})
     return {name: spark.read.parquet(path) for name, path in written.items()}
@@ -103,44 +104,49 @@ def silver_tables_job(spark: SparkSession, folder: str, silver_dir: str) -> Data
 
 
 def silver_profile_job(spark: SparkSession, folder: str, profile_dir: str) -> DataFrame:
-    """Profile the seven cleaned tables and write the silver profile."""
+    """Profile the seven cleaned tables; write the combined profile and one slice per table."""
     use_utc(spark)
     silver = silver_tables(load_bronze(spark, folder), keep_order=False)
-    return write_profile(profile_catalog(silver), profile_dir, SILVER_PROFILE)
+    combined = write_profile(profile_catalog(silver), profile_dir, SILVER_PROFILE)
+    write_profile_slices(combined, profile_dir, SILVER_SLICES)
+    return combined
 
 
-def write_quarantine(bronze: dict[str, DataFrame], silver_dir: str) -> DataFrame:
-    """Write the unparseable raw values beside silver and count them per checked column.
+def write_quarantine(bronze: Mapping[str, DataFrame], quarantine_dir: str) -> DataFrame:
+    """Write the unparseable raw values to their own table and return it read back.
 
-    The values go to ``<silver_dir>/quarantine/table_name=<name>`` as Parquet,
-    written straight from the scan tasks (no shuffle, so one table holding most
-    of the bad values does not land in one task).  The counts are read back from
-    the written files; every checked column gets a row, zero when it had no bad
-    value.
+    The table is partitioned by raw table and written straight from the scan tasks (no
+    shuffle, so one table holding most of the bad values does not land in one task).
     """
     spark = next(iter(bronze.values())).sparkSession
-    path = _join(silver_dir, QUARANTINE_NAME)
-    quarantine(bronze).write.mode("overwrite").partitionBy("table_name").parquet(path)
-    counts = (spark.read.schema("column_name string, line_no bigint, raw_value string, table_name string")
-              .parquet(path)
-              .groupBy("table_name", "column_name")
-              .agg(F.count(F.lit(1)).alias("bad_values"),
-                   F.count_distinct("raw_value").alias("distinct_bad_values")))
-    checked = spark.createDataFrame(
+    quarantine(bronze).write.mode("overwrite").partitionBy("table_name").parquet(quarantine_dir)
+    schema = "column_name string, line_no bigint, raw_value string, table_name string"
+    return spark.read.schema(schema).parquet(quarantine_dir).select("table_name", "column_name", ORDER_COLUMN, "raw_value")
+
+
+def quarantine_counts(values: DataFrame) -> DataFrame:
+    """Bad and distinct bad values of every checked column, zero included."""
+    counts = values.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("bad_values"), F.count_distinct("raw_value").alias("distinct_bad_values"))
+    checked = values.sparkSession.createDataFrame(
         [(t, c) for t, conversions in LENIENT_CONVERSIONS.items() for c in conversions],
         "table_name string, column_name string")
     return checked.join(counts, ["table_name", "column_name"], "left").select(
         "table_name", "column_name",
-        F.coalesce("bad_values", F.lit(0)).cast("bigint").alias("bad_values"),
-        F.coalesce("distinct_bad_values", F.lit(0)).cast("bigint").alias("distinct_bad_values"))
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("bad_values", "distinct_bad_values")])
 
 
-def quarantine_job(spark: SparkSession, folder: str, silver_dir: str) -> DataFrame:
-    """Write the raw values that cleaning nulls beside silver; return counts per table and column."""
+def quarantined_values(spark: SparkSession, folder: str, quarantine_dir: str) -> DataFrame:
+    """Write the raw values that cleaning nulls to ``quarantine_dir`` and return them."""
     use_utc(spark)
     bronze = load_bronze(spark, folder)
     require_raw_schema(bronze)
-    return write_quarantine(bronze, silver_dir)
+    return write_quarantine(bronze, quarantine_dir)
+
+
+def quarantine_job(spark: SparkSession, folder: str, quarantine_dir: str) -> DataFrame:
+    """Write the raw values that cleaning nulls to ``quarantine_dir``; return counts per table and column."""
+    return quarantine_counts(quarantined_values(spark, folder, quarantine_dir))
 
 
 def write_report(report: DataFrame, report_dir: str) -> DataFrame:
@@ -159,30 +165,67 @@ def report_csv_export(spark: SparkSession, folder: str, report_dir: str, as_of=N
 
 def referral_audit_job(spark: SparkSession, folder: str, silver_dir: str, report_dir: str,
                        profile_dir: str, save_silver: bool = True, profile: bool = True,
-                       save_quarantine: bool = False,
-                       as_of: _dt.date | str | None = None) -> DataFrame:
+                       quarantine_dir: str | None = None, as_of: _dt.date | str | None = None,
+                       fmt: str = "parquet", files: Mapping[str, str] | None = None) -> DataFrame:
     """Run the whole audit: profile, clean, join, validate, and write the gold report.
 
     ``as_of`` is resolved once, before any work.  Silver tables are complete
     before the report is written; a non-integer strict id fails the run while
-    staging, before any report exists.  With ``save_quarantine`` the raw values
-    that cleaning nulls are written beside silver too.  Returns the report read back.
+    staging, before any report exists.  With ``quarantine_dir`` the raw values
+    that cleaning nulls are written there.  Extracts can be headered CSV
+    (``fmt="csv"``); ``files`` names those that are not ``<table>.<fmt>``.
+    Returns the report read back.
     """
     use_utc(spark)
     audit_date = resolve_as_of(as_of)
-    bronze = load_bronze(spark, folder)
+    bronze = load_bronze(spark, folder, fmt, files)
     require_raw_schema(bronze)
     if profile:
-        write_profile(profile_catalog(bronze), profile_dir, BRONZE_PROFILE)
-    staged = stage_silver(spark, folder, run_folder(spark, "silver"))
+        combined = write_profile(profile_catalog(bronze), profile_dir, BRONZE_PROFILE)
+        write_profile_slices(combined, profile_dir, PROFILE_SLICES)
+    work_dir = run_folder(spark, "silver")
+    staged = stage_silver(bronze, work_dir)
     if save_silver:
         write_silver(staged, silver_dir)
-    if save_quarantine:
-        write_quarantine(bronze, silver_dir)
+    if quarantine_dir:
+        write_quarantine(bronze, quarantine_dir)
     if profile:
         public = {name: drop_internal(df).drop(ORDER_COLUMN) for name, df in staged.items()}
-        write_profile(profile_catalog(public), profile_dir, SILVER_PROFILE)
-    return write_report(build_report(staged, audit_date), report_dir)
+        combined = write_profile(profile_catalog(public), profile_dir, SILVER_PROFILE)
+        write_profile_slices(combined, profile_dir, SILVER_SLICES)
+    report = write_report(build_report(staged, audit_date), report_dir)
+    remove_own_folder(spark, work_dir)
+    return report
+
+
+def erase_members(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Silver tables without the names and phone numbers of deleted members.
+
+    A deleted member's own row loses both, and so does every referral that names the
+    member as referee.  Ids, flags and all other values stay, so verdicts don't change.
+    """
+    users, gone = silver["user_logs"], F.coalesce("is_deleted", F.lit(False)) & F.col("user_id").isNotNull()
+    erased = users.where(gone).withColumn("__erased", F.lit(True))
+    referrals = lookup(silver["user_referrals"], erased, "referee_id", "user_id", ["__erased"], null_safe=False)
+    return {**silver,
+            "user_logs": users.withColumns({c: F.when(~gone, F.col(c)) for c in ("name", "phone_number")}),
+            "user_referrals": referrals.withColumns(
+                {c: F.when(F.col("__erased").isNull(), F.col(c)) for c in ("referee_name", "referee_phone")}).drop("__erased")}
+
+
+def member_erasure_job(spark: SparkSession, folder: str, silver_dir: str, report_dir: str,
+                       as_of: _dt.date | str | None = None) -> DataFrame:
+    """Replace the silver tables and the gold report by ones without deleted members' personal data."""
+    use_utc(spark)
+    audit_date = resolve_as_of(as_of)
+    bronze = load_bronze(spark, folder)
+    require_raw_schema(bronze)
+    work_dir = run_folder(spark, "silver")
+    silver = erase_members(stage_silver(bronze, work_dir))
+    write_silver(silver, silver_dir)
+    report = write_report(build_report(silver, audit_date), report_dir)
+    remove_own_folder(spark, work_dir)
+    return report
 
 
 def _jobs_sql() -> dict[str, str]:
@@ -213,6 +256,6 @@ JOBS_SQL = _jobs_sql()
 
 
 __all__ = [
-    "BRONZE_PROFILE", "QUARANTINE_NAME", "SILVER_PROFILE", "SPECS", "bronze_profile_job",
+    "BRONZE_PROFILE", "SILVER_PROFILE", "SPECS", "bronze_profile_job",
     "profile_export_by_table", "quarantine_job", "referral_audit_job", "report_csv_export", "silver_profile_job", "silver_tables_job",
 ]

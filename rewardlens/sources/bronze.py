@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -57,24 +57,38 @@ def apply_reader_tokens(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _numbered(df: DataFrame) -> DataFrame:
+    """Number rows by file name, then by row within the file, with gaps.
+
+    Spark reads each file in one piece (values may hold line breaks) but large files
+    first, so the file's place among the sorted names goes above the running row id.
+    """
+    files = df.select(F.col("_metadata.file_path").alias("__file")).distinct()
+    places = files.select("__file", F.row_number().over(Window.orderBy("__file")).cast("bigint").alias("__place"))   # a row per file
+    rows = df.select("*", F.col("_metadata.file_path").alias("__file"), F.monotonically_increasing_id().alias("__row"))
+    row = F.col("__row").bitwiseAND(F.lit((1 << 33) - 1))
+    return (rows.join(F.broadcast(places), "__file")
+            .withColumn(ORDER_COLUMN, F.shiftleft("__place", 33) + row).drop("__file", "__place", "__row"))
+
+
 def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw extract as text, turning the reader's missing-value tokens into nulls.
 
     Parquet input must carry ``line_no``.  CSV input is read with a header,
-    quotes doubled inside quoted fields, and no trimming; its rows are numbered
-    in file order (file, then offset within the file).
+    quotes doubled inside quoted fields, line breaks allowed there, and no trimming;
+    its rows are numbered by file name, then by row within the file.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
         df = (
-            spark.read.option("header", True).option("escape", '"')
+            spark.read.option("header", True).option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", None).option("emptyValue", "")
+            .option("nullValue", None).option("emptyValue", "").option("enforceSchema", False)
             .option("inferSchema", False).csv(path)
         )
         if ORDER_COLUMN not in df.columns:
-            df = df.withColumn(ORDER_COLUMN, F.monotonically_increasing_id())
+            df = _numbered(df)
     else:
         raise ValueError(f"unknown raw format: {fmt}")
     return apply_reader_tokens(df)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rewardlens.operators.profile import PROFILE_SCHEMA
 from rewardlens.plans import audits, jobs, profiling, report
 from rewardlens.plans.cleaning import load_silver
-from rewardlens.sources.bronze import MissingColumnsError, TABLE_NAMES, load_bronze, require_raw_schema
+from rewardlens.sources.bronze import MissingColumnsError, TABLE_NAMES, load_bronze, read_bronze, require_raw_schema
 from rewardlens.sources.sinks import read_csv_back, write_csv
 
 AS_OF = "2024-07-01"
@@ -100,16 +100,43 @@ def test_profile_slices_hold_their_table(spark, sf001):
     assert rows(back) == rows(combined)
 
 
-def test_quarantine_written_beside_silver(spark, odd):
+def test_quarantine_written_to_its_own_table(spark, odd):
     base = fresh()
-    counts = jobs.quarantine_job(spark, odd, f"{base}/silver")
+    counts = jobs.quarantine_job(spark, odd, f"{base}/quarantine")
     expected = audits.unparseable_value_quarantine(spark, odd)
-    written = spark.read.parquet(f"{base}/silver/{jobs.QUARANTINE_NAME}")
+    written = spark.read.parquet(f"{base}/quarantine")
     assert rows(written.select(*expected.columns)) == rows(expected)
     per_column = {(r[0], r[1]): r[2] for r in expected.groupBy("table_name", "column_name").count().collect()}
     got = {(r["table_name"], r["column_name"]): r["bad_values"] for r in counts.collect()}
     assert sum(got.values()) == expected.count() > 0
     assert {k: v for k, v in got.items() if v} == per_column
-    again = jobs.quarantine_job(spark, odd, f"{base}/silver")
+    again = jobs.quarantine_job(spark, odd, f"{base}/quarantine")
     assert rows(again) == rows(counts)
-    assert spark.read.parquet(f"{base}/silver/{jobs.QUARANTINE_NAME}").count() == expected.count()
+    assert spark.read.parquet(f"{base}/quarantine").count() == expected.count()
+
+
+def test_csv_rows_keep_file_order(spark):
+    # Made-up names in files of unequal size, the largest last; one value holds a line break.
+    path = fresh() + "/names.csv"
+    os.mkdir(path)
+    sizes = {"a 1": 3, "b": 1, "c": 500}
+    for name, n in sizes.items():
+        with open(f"{path}/{name}.csv", "w") as f:
+            f.write("id,note\n" + "".join(f'{name}-{k:04d},"two\nlines"\n' for k in range(n)))
+    got = [tuple(r) for r in read_bronze(spark, path, "csv").orderBy("line_no").select("id", "note").collect()]
+    assert got == [(f"{name}-{k:04d}", "two\nlines") for name, n in sizes.items() for k in range(n)]
+
+
+def test_erasure_removes_personal_data_only(spark, sf001):
+    base = fresh()
+    erased = {r["referral_id"]: r for r in jobs.member_erasure_job(spark, sf001, f"{base}/silver", f"{base}/gold", AS_OF).collect()}
+    whole = {r["referral_id"]: r for r in report.referral_report(spark, sf001, AS_OF).collect()}
+    gone = {r[0] for r in load_silver(spark, sf001)["user_logs"].where("is_deleted").select("user_id").collect()} - {None}
+    assert gone and erased.keys() == whole.keys()
+    for key, row in whole.items():
+        expected = row.asDict()
+        if row["referrer_id"] in gone:
+            expected |= {"referrer_name": None, "referrer_phone_number": None}
+        if row["referee_id"] in gone:
+            expected |= {"referee_name": None, "referee_phone": None}
+        assert erased[key].asDict() == expected

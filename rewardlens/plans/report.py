@@ -73,28 +73,21 @@ def report_times(frame: DataFrame) -> dict:
     }
 
 
+#: Report columns that are printed from a column of another name.
+PRINTED_FROM = {"referral_source_category": "source_category", "transaction_id": "effective_transaction_id",
+                "referral_at": "referral_at_local", "updated_at": "updated_at_local"}
+TITLE_CASED = frozenset({"referral_source", "referral_source_category", "referral_status", "transaction_status", "transaction_type"})
+
+
 def finalise(frame: DataFrame) -> DataFrame:
-    """The 22 report columns, in order, from an audited frame."""
-    times = report_times(frame)
-    return frame.select(
-        "referral_details_id",
-        "referral_id",
-        title_case("referral_source").alias("referral_source"),
-        title_case("source_category").alias("referral_source_category"),
-        times["referral_at"].alias("referral_at"),
-        "referrer_id", "referrer_name", "referrer_phone_number", "referrer_homeclub",
-        "referee_id", "referee_name", "referee_phone",
-        title_case("referral_status").alias("referral_status"),
-        "num_reward_days",
-        F.col("effective_transaction_id").alias("transaction_id"),
-        title_case("transaction_status").alias("transaction_status"),
-        times["transaction_at"].alias("transaction_at"),
-        "transaction_location",
-        title_case("transaction_type").alias("transaction_type"),
-        times["updated_at"].alias("updated_at"),
-        times["reward_granted_at"].alias("reward_granted_at"),
-        "is_business_logic_valid",
-    )
+    """The report columns, in order, from an audited frame; those that the frame lacks are left out."""
+    times, printed = report_times(frame), []
+    for name in REPORT_COLUMNS:
+        source = PRINTED_FROM.get(name, name)
+        if source in frame.columns:
+            value = times[name] if name in times else title_case(source) if name in TITLE_CASED else F.col(source)
+            printed.append(value.alias(name))
+    return frame.select(*printed)
 
 
 def build_report(silver: Mapping[str, DataFrame], as_of: _dt.date | str | None = None) -> DataFrame:

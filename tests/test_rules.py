@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 
 
+from rewardlens.plans.report import finalise
 from rewardlens.plans.rules import FACTS, accept_rules, reject_rules, verdict_expr, with_rule_flags
 
 
@@ -67,3 +68,12 @@ def test_facts_never_null(spark):
     r = with_rule_flags(df, dt.date(2024, 7, 1)).select(*FACTS).first()
     assert all(v is not None for v in r)
     assert r["not_deleted"] is True and sum(bool(v) for v in r) == 1
+
+
+def test_report_leaves_out_columns_that_the_frame_lacks(spark):
+    frame = spark.sql("SELECT 101L AS referral_details_id, 'r1' AS referral_id, 'draft transaction' AS referral_source, "
+                      "'t1' AS effective_transaction_id, TIMESTAMP_NTZ'2024-05-01 10:00:00.5' AS referral_at_local, "
+                      "true AS is_business_logic_valid, 1 AS line_no")
+    assert finalise(frame).first().asDict() == {
+        "referral_details_id": 101, "referral_id": "r1", "referral_source": "Draft Transaction",
+        "referral_at": "2024-05-01 10:00:00", "transaction_id": "t1", "is_business_logic_valid": True}

@@ -91,3 +91,16 @@ def test_neighbours_against_brute_force(spark):
     few = table.where("vec_id < 3")
     assert neighbours.nearest_neighbours(few, few).count() == 6
     assert neighbours.nearest_neighbours(few.where("false"), few).count() == 0
+
+
+def test_neighbours_visit_more_leaves_in_larger_tables(spark):
+    vectors = np.random.default_rng(5).normal(size=(4_000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0"), leaf=64, probes=10).collect()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for query in range(0, 4_000, 50):
+        scores = units @ units[query]
+        scores[query] = -2
+        hits += len({r["vec_id"] for r in found if r["query_id"] == query} & set(np.argsort(-scores)[:5].tolist()))
+    assert hits >= 0.9 * 400

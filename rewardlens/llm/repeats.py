@@ -1,82 +1,95 @@
 """Removal of passages that repeat across documents.
 
-Texts are cut into small units (lines, and sentences within lines, because shared
-passages also sit inside longer lines).  Each unit is normalised and hashed, the
-hashes are grouped over all documents, and every occurrence but the earliest, by
-document id and then position, counts as a repeat.  Adjacent repeats form a run;
-runs of at least ``min_words`` words are cut out, so short phrases that many texts
-share stay.
+A word is cut if it lies in ``min_words`` consecutive words that an earlier document has
+in the same order, or that stand earlier in the same document.  Where the passage begins
+and ends within a sentence does not matter; case, spacing and outer punctuation are ignored.
+
+Hashing every such window of words would cost a row per word.  So shorter runs of words
+are sampled first, by the smallest hash in their surroundings, such that every passage of
+``min_words`` words holds a sampled run that any copy of it has as well.  Only windows
+around sampled runs that occur twice are then hashed and compared.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rewardlens.llm.hashing import WordHashes, chained
 from rewardlens.llm.storage import stored
 
 MIN_WORDS = 50
-_UPPER = "".join(c for c in map(chr, range(0x530)) if c.isupper())
-_LOWER = "".join(c for c in map(chr, range(0x530)) if c.islower())
-#: Units end after a line break, after a sentence mark with a space, and before a capitalised word.
-_UNIT_END = re.compile(rf"[.!?\s](?:(?<=\n)|(?<=[.!?])\s|(?=[{_UPPER}][{_LOWER}\s]))")
-
-
-def cut_units(text: str) -> list[tuple[int, int, int, int]]:
-    """(start, end, hash, words) of each unit; a unit's hash ignores case, spacing and outer punctuation."""
-    ends = [0, *(m.end() for m in _UNIT_END.finditer(text))]
-    if ends[-1] < len(text):
-        ends.append(len(text))
-    out = []
-    for start, end in pairwise(ends):
-        words = text[start:end].lower().split()
-        out.append((start, end, xxhash.xxh3_64_intdigest(" ".join(words).strip(".,;:!?\"'()")), len(words)))
-    return out
-
-
-def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows, sizes, at = [], [], 0
-        for k, text in enumerate(batch["text"]):
-            found = cut_units(text)
-            rows += found
-            sizes.append(len(found))
-            if len(rows) > 200_000 or k + 1 == len(batch):
-                values = np.array(rows, np.uint64).reshape(-1, 4)
-                part = batch.iloc[at:k + 1]
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"].to_numpy().repeat(sizes), "version": part["version"].to_numpy().repeat(sizes),
-                    "start": values[:, 0].astype(np.int32), "end": values[:, 1].astype(np.int32),
-                    "digest": values[:, 2].view(np.int64), "words": values[:, 3].astype(np.int32)})
-                rows, sizes, at = [], [], k + 1
+_MARKS = ".,;:!?\"'()"
+_WORD = re.compile(r"\S+")
+
+
+def _codes(text: str, hashes: WordHashes) -> np.ndarray:
+    return hashes.of([w.strip(_MARKS) for w in text.lower().split()])
+
+
+def sampled_runs(codes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the sampled runs of ``(min_words + 1) // 2`` words; each window of ``min_words`` words holds one."""
+    if len(codes) < min_words:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    length = (min_words + 1) // 2
+    runs = chained(codes, length)
+    around = np.lib.stride_tricks.sliding_window_view(runs, min_words - length + 1)
+    at = np.unique(around.argmin(1) + np.arange(len(around)))
+    return at, runs[at]
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of repeated units: ``doc_id, version, start, end, words``, in characters of the text.
+    """Repeated passages: ``doc_id, version, start, end, words``, in characters of the text.
 
     ``version`` is a hash of the text, so two different texts under one id keep apart;
-    rows equal in id and text count as one.  Rows with a null id or text have no runs.
+    rows equal in id and text count as one.  Rows with a null id or text have no passages.
     """
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.hash("text").alias("version"), "text")
-    units = stored(texts.mapInPandas(_units, "doc_id long, version int, start int, end int, digest long, words int"), "units")
-    # stored, so that the join shuffles both sides and Spark can split a unit that a large share of texts has
-    known = stored(units.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("times"))
-                   .where("times > 1").drop("times"), "repeated")
+    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            found = [sampled_runs(_codes(text, hashes), min_words) for text in batch["text"]]
+            if found:
+                sizes = [len(at) for at, _ in found]
+                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy().repeat(sizes), "version": batch["version"].to_numpy().repeat(sizes),
+                                    "at": np.concatenate([at for at, _ in found]).astype(np.int32),
+                                    "digest": np.concatenate([runs for _, runs in found]).view(np.int64)})
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Every window of ``min_words`` words around the runs at ``places``; ``again`` if the text has it before."""
+        hashes, before = WordHashes(), min_words - (min_words + 1) // 2
+        for batch in batches:
+            for doc, version, text, places in zip(batch["doc_id"], batch["version"], batch["text"], batch["places"]):
+                digests = chained(_codes(text, hashes), min_words)
+                at = np.unique(np.asarray(places)[:, None] - np.arange(before + 1))
+                at = at[(at >= 0) & (at < len(digests))]
+                _, first, same = np.unique(digests[at], return_index=True, return_inverse=True)
+                starts = np.array([*(m.start() for m in _WORD.finditer(text)), len(text)], np.int32)
+                yield pd.DataFrame({"doc_id": doc, "version": version, "at": at.astype(np.int32), "start": starts[at], "end": starts[at + min_words],
+                                    "again": at >= at[first[same]] + min_words, "digest": digests[at].view(np.int64)})
+
     document = ["doc_id", "version"]
-    nth = F.row_number().over(Window.partitionBy(*document, "digest").orderBy("start"))
-    repeats = units.join(known, "digest").repartition(*document).withColumn("nth", nth).where("doc_id <> first_doc or nth > 1")
-    along = Window.partitionBy(*document).orderBy("start")
-    opens = (F.coalesce(F.lag("end").over(along), F.lit(-1)) != F.col("start")).cast("int")
-    return (repeats.withColumn("opens", opens).withColumn("run", F.sum("opens").over(along))
-            .groupBy(*document, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-            .where(F.col("words") >= min_words).drop("run"))
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.hash("text").alias("version"), "text")
+    runs = stored(texts.mapInPandas(sample, "doc_id long, version int, at int, digest long"), "runs")
+    # stored, so that the joins shuffle both sides and Spark can split a passage that a large share of texts has
+    twice = stored(runs.groupBy("digest").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("digest"), "repeated-runs")
+    places = runs.join(twice, "digest").repartition(*document).groupBy(*document).agg(F.collect_set("at").alias("places"))
+    passages = stored(texts.join(places, document).mapInPandas(
+        windows, "doc_id long, version int, at int, start int, end int, again boolean, digest long"), "passages")
+    known = stored(passages.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+                   .where("first_doc < last_doc").drop("last_doc"), "repeated-passages")
+    place = [*document, "at", "start", "end"]
+    repeats = (passages.join(known, "digest").where("doc_id > first_doc").select(place)
+               .union(passages.where("again").select(place)).repartition(*document))
+    along = Window.partitionBy(*document).orderBy("at")
+    opens = F.coalesce(F.lag("at").over(along) + min_words < F.col("at"), F.lit(True)).cast("int")
+    return (repeats.withColumn("opens", opens).withColumn("run", F.sum("opens").over(along)).groupBy(*document, "run")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("at") - F.min("at") + min_words).alias("words"))
+            .drop("run"))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -121,6 +121,13 @@ def test_repeats_keep_the_earliest_passage(spark):
     assert [rows[d]["text"] for d in (3, 4, 5, 6)] == texts[3:7]
 
 
+def test_repeats_may_begin_and_end_within_sentences(spark):
+    passage = " ".join(f"stone{i}" + "." * (i in (20, 40)) for i in range(60))
+    texts = [f"Here lies {passage} beside the river.", f"They saw {passage} under a bridge.", f"Only {' '.join(passage.split()[:49])} here."]
+    rows = {r["doc_id"]: r for r in repeats.remove_repeats(made(spark, texts)).collect()}
+    assert [rows[d]["text"] for d in range(3)] == [texts[0], "They saw under a bridge.", texts[2]]
+
+
 def test_similar_documents_match_brute_force(spark):
     rng, texts = random.Random(4), [words(i, 120) for i in range(25)]
     for base in range(5):

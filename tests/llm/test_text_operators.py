@@ -128,6 +128,14 @@ def test_repeats_may_begin_and_end_within_sentences(spark):
     assert [rows[d]["text"] for d in range(3)] == [texts[0], "They saw under a bridge.", texts[2]]
 
 
+def test_known_words_in_a_new_order_stay(spark):
+    names = [f"Name{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(120)]
+    shuffled = random.Random(6).sample(names, len(names))
+    texts = [" ".join(names), " ".join(shuffled), " ".join(["New", *names[30:100], "End"])]
+    rows = {r["doc_id"]: r["text"] for r in repeats.remove_repeats(made(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: texts[1], 2: "New End"}
+
+
 def test_similar_documents_match_brute_force(spark):
     rng, texts = random.Random(4), [words(i, 120) for i in range(25)]
     for base in range(5):

@@ -1,10 +1,10 @@
 """Text scores from a hierarchical Pitman-Yor language model.
 
 Words are the dishes and the word before is the context.  Each frequent context has a
-restaurant; all of them share one parent restaurant, whose base is uniform.  Gibbs
-sweeps seat the customers (training tokens) anew: the context restaurants in parallel,
-given the parent's current probabilities, then the parent, whose customers are the
-tables below it.  Predictive probabilities are averaged over the sweeps.
+restaurant; all of them share one parent restaurant, whose base is uniform.  Each sweep
+seats all customers (training tokens) afresh in one forward pass, which approximates
+Gibbs sampling: the context restaurants in parallel, given the parent's current
+probabilities, then the parent, whose customers are the tables below it.  Predictive probabilities are averaged over the sweeps.
 
 The vocabulary is unbounded, so the ``dishes`` most frequent words have dishes of their
 own and the rest share one; a further restaurant, with counts from the whole corpus,

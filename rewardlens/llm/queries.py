@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardlens.llm import (extraction, language_model, mixture, near_duplicates, neighbours, pieces, quality, repeats, warc,
-                            winnowing)
+from rewardlens.llm import (extraction, language_model, mixture, near_duplicates, neighbours, pieces, quality, repeats, shards,
+                            warc, winnowing)
 from rewardlens.llm.hashing import fold
 from rewardlens.llm.storage import shared_folder
 
@@ -71,3 +71,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents repeated so that sources get their target shares, in random order."""
     return mixture.mix_sources(_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in eight shards of nearly equal bytes; equal texts stay together where they can.
+
+    ``grown_shard``, the shard after one more is added, is null: these shards follow sizes, not keys.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                                                     F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
+    placed = shards.shard_records(docs, 8, F.col("size"), F.col("text_hash"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -131,15 +131,15 @@ def cheapest_edits(conversations: list[np.ndarray]) -> tuple[np.ndarray, list[st
     return to_go[starts, 0], ["".join(a) for a in audits]
 
 
-def _batches(frames: Iterable[pd.DataFrame], most: int = 200_000) -> Iterator[pd.DataFrame]:
-    """Rows in frames of about ``most`` turns."""
+def _batches(frames: Iterable[pd.DataFrame], letters: str, most: int = 200_000) -> Iterator[pd.DataFrame]:
+    """Rows in frames of about ``most`` turns, of which ``letters`` holds one each."""
     for frame in frames:
-        for _, part in frame.groupby(frame["codes"].str.len().cumsum() // most, sort=False):
+        for _, part in frame.groupby(frame[letters].str.len().cumsum() // most, sort=False):
             yield part
 
 
 def _audited(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in _batches(frames):
+    for frame in _batches(frames, "codes"):
         codes = [np.frombuffer(c.encode(), np.uint8) - ord("A") for c in frame["codes"]]
         cost, audits = cheapest_edits(codes)
         out = frame.assign(cost=cost, audit=audits)
@@ -152,18 +152,18 @@ def _audited(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _steps(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The turns that an audit leaves: place in the result, place in the input, and a role if it is new."""
-    for frame in frames:
-        for key, audit in zip(frame["conversation"], frame["audit"]):
-            letters = np.frombuffer(audit.encode(), np.uint8)
-            node = np.cumsum(letters != ord("I")) - 1
-            left = letters != ord("D")
-            letters, node = letters[left], node[left]
-            from_end = np.arange(len(letters))[::-1]          # a repaired conversation ends with the assistant
-            role = np.where(letters == ord("K"), None, np.where(from_end % 2, "user", "assistant"))
-            node = np.where(letters == ord("I"), -1, node)
-            for k in range(0, len(letters), 100_000):
-                part = slice(k, k + 100_000)
-                yield pd.DataFrame({"conversation": key, "step": np.arange(len(letters))[part], "node": node[part], "new_role": role[part]})
+    for frame in _batches(frames, "audit"):
+        lengths = frame["audit"].str.len().to_numpy()
+        turns = pd.DataFrame({"conversation": np.repeat(frame["conversation"].to_numpy(), lengths),
+                              "letter": np.frombuffer("".join(frame["audit"]).encode(), np.uint8)})
+        one = turns["conversation"]
+        turns["node"] = (turns["letter"] != ord("I")).groupby(one).cumsum() - 1
+        turns = turns[turns["letter"] != ord("D")]
+        left = turns.groupby("conversation")
+        from_end = left.cumcount(ascending=False)          # a repaired conversation ends with the assistant
+        role = np.where(turns["letter"] == ord("K"), None, np.where(from_end % 2, "user", "assistant"))
+        yield turns.assign(step=left.cumcount(), new_role=role, node=turns["node"].where(turns["letter"] != ord("I"), -1))[
+            ["conversation", "step", "node", "new_role"]]
 
 
 def _filled(turns: DataFrame) -> DataFrame:

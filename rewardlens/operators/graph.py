@@ -92,3 +92,50 @@ def shortest_depth_from_roots(edges: DataFrame, src: str = "src", dst: str = "ds
         levels.append(_cut(reached.join(visited, "node", "left_anti").withColumn("depth", F.lit(len(levels)).cast("bigint"))))
         visited = visited.union(levels[-1])
     return nodes.join(visited, "node", "left").select(F.col("node").alias("node_id"), "depth")
+
+
+def reachable_pairs(edges: DataFrame) -> DataFrame:
+    """``a, b`` for every node b that a path of one or more of the edges (a, b) leads to from a.
+
+    Each round joins the paths found so far end to end, so their length doubles.  The
+    result, and the work, has a row per pair: leave out nodes whose paths are known.
+    """
+    checkpoint_dir(edges.sparkSession)
+    pairs, before = _cut(edges.select("a", "b").distinct()), -1
+    while (now := pairs.count()) != before:
+        before = now
+        onward = pairs.select(F.col("a").alias("b"), F.col("b").alias("c"))
+        pairs = _cut(pairs.union(pairs.join(onward, "b").select("a", "c")).distinct())
+    return pairs
+
+
+def downlines(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """What every node with outgoing edges reaches: ``node_id, direct, downline, ring_id, ring_size``.
+
+    ``direct`` and ``downline`` count other nodes, reached in one or in any number of
+    steps.  A ring is the nodes that reach each other (a strongly connected component):
+    ``ring_id`` is its smallest node, null for a ring of one.
+
+    Most nodes have no outgoing edge.  Those with one parent are only counted there, so
+    paths are followed between the few nodes that have both.
+    """
+    checkpoint_dir(edges.sparkSession)
+    e = _cut(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a <> b").distinct())
+    senders = _cut(edges.select(F.col(src).alias("a")).where(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct())
+    onward = senders.select(F.col("a").alias("b"))
+    pairs = reachable_pairs(e.join(onward, "b", "left_semi").select("a", "b"))
+    # leaves: counted at their parent, or kept by name if they have several
+    leaves = _cut(e.join(onward, "b", "left_anti").groupBy("b").agg(F.min("a").alias("a"), F.count(F.lit(1)).alias("parents")))
+    sole = leaves.where("parents = 1").groupBy("a").agg(F.count(F.lit(1)).alias("leaves"))
+    shared = e.join(leaves.where("parents > 1").select("b"), "b", "left_semi").select(F.col("a").alias("via"), F.col("b").alias("leaf"))
+    cover = _cut(pairs.where("a <> b").select("a", F.col("b").alias("via")).union(senders.select("a", F.col("a").alias("via"))))
+    own = cover.join(sole.withColumnRenamed("a", "via"), "via", "left").groupBy("a").agg(
+        (F.count(F.lit(1)) - 1 + F.coalesce(F.sum("leaves"), F.lit(0))).alias("own"))
+    named = cover.join(shared, "via").select("a", "leaf").distinct().groupBy("a").agg(F.count(F.lit(1)).alias("named"))
+    back = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    rings = pairs.where("a <> b").join(back, ["a", "b"]).groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("others"))
+    direct = e.groupBy("a").agg(F.count(F.lit(1)).alias("direct"))
+    found = own.join(direct, "a", "left").join(named, "a", "left").join(rings, "a", "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return found.select(F.col("a").alias("node_id"), count("direct").alias("direct"), (F.col("own") + count("named")).cast("bigint").alias("downline"),
+                        F.when(F.col("others") > 0, F.least("a", "least")).alias("ring_id"), (count("others") + 1).alias("ring_size"))

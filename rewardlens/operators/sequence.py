@@ -10,13 +10,18 @@ back.  Each row's number is its bucket offset plus its rank in the bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rewardlens.session import checkpoint_dir
 
 _BUCKET = "__bucket"
 _OFFSET = "__offset"
+_PART, _PLACE = "__part", "__place"
 
 
 def _bucket(order_col: str, bucket_bits: int):
@@ -70,22 +75,56 @@ def prior_max(df: DataFrame, value_col: str, out_col: str, order_col: str = "lin
     )
 
 
-def with_previous(df: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
-    """Add ``previous``: ``value`` of the row before in ``order`` among rows with equal ``keys``.
+def in_sorted_parts(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` sorted as a whole by ``order`` and cut into even parts, each held by one task.
 
-    Rows are sorted globally into even parts, so a key with many rows spreads over several.
-    Only the last row of each part is passed on to the next part.
+    Adds ``__part`` and ``__place``, which both grow in that order.  A key with many rows
+    spreads over several parts.
     """
     checkpoint_dir(df.sparkSession)
-    placed = (df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-              .withColumn("__place", F.monotonically_increasing_id()).checkpoint()
-              .withColumn("__part", F.shiftright("__place", 33)))
-    row = F.struct(*keys, F.col(value).alias("value"))
-    ends = placed.groupBy("__part").agg(F.max_by(row, "__place").alias("last"))           # a row per part
-    ends = ends.select("__part", F.lag("last").over(Window.orderBy("__part")).alias("__earlier"))
-    before = F.coalesce(F.lag(row).over(Window.partitionBy("__part").orderBy("__place")), "__earlier")
-    found = placed.join(F.broadcast(ends), "__part").withColumn("__before", before)
-    same = F.lit(True)
-    for key in keys:
-        same = same & (F.col(f"__before.{key}") == F.col(key))
-    return found.withColumn("previous", F.when(same, F.col("__before.value"))).drop("__place", "__part", "__earlier", "__before")
+    return (df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(_PLACE, F.monotonically_increasing_id())
+            .checkpoint().withColumn(_PART, F.shiftright(_PLACE, 33)))
+
+
+def carried(placed: DataFrame, value: Column, name: str, own_row: bool = False) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` of the rows before each row (with ``own_row``, up to it).
+
+    ``placed`` comes from :func:`in_sorted_parts`.  Only the last value of each part is
+    passed on to later parts.
+    """
+    rows = placed.withColumn("__value", value)
+    ends = rows.groupBy(_PART).agg(F.max_by("__value", F.when(F.col("__value").isNotNull(), F.col(_PLACE))).alias("last"))    # a row per part
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(_PART, F.last("last", ignorenulls=True).over(earlier).alias("__earlier"))
+    before = Window.partitionBy(_PART).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0 if own_row else -1)
+    found = rows.join(F.broadcast(ends), _PART)
+    return found.withColumn(name, F.coalesce(F.last("__value", ignorenulls=True).over(before), "__earlier")).drop("__value", "__earlier")
+
+
+def same_keys(row: str, keys: Sequence[str]) -> Column:
+    """Whether the carried struct ``row`` has this row's ``keys``; null keys equal each other."""
+    return reduce(and_, [F.col(f"{row}.{key}").eqNullSafe(F.col(key)) for key in keys])
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
+    """Add ``previous``: ``value`` of the row before in ``order`` among rows with equal ``keys``."""
+    found = carried(in_sorted_parts(df, [*keys, *order]), F.struct(*keys, F.col(value).alias("value")), "__before")
+    return found.withColumn("previous", F.when(same_keys("__before", keys), F.col("__before.value"))).drop(_PLACE, _PART, "__before")
+
+
+def as_of_join(facts: DataFrame, events: DataFrame, key: str, fact_time: str, event_time: str, event_order: str,
+               columns: Mapping[str, str]) -> DataFrame:
+    """Add to every fact the ``columns`` of its key's last event at or before the fact's time.
+
+    Of events at one time, the one with the largest ``event_order`` counts.  Facts without
+    an earlier event get nulls; events without a time are never taken.  Both tables are
+    merged into one order and the last event is carried forward, so no key's rows meet in
+    one task and no fact is paired with several events.
+    """
+    found = F.struct(F.col(key), *[F.col(c).alias(new) for c, new in columns.items()])
+    taken = events.where(F.col(event_time).isNotNull()).select(
+        key, F.col(event_time).alias("__at"), F.lit(False).alias("__is_fact"), F.col(event_order).alias("__tie"), found.alias("__event"))
+    asked = facts.select(key, F.col(fact_time).alias("__at"), F.lit(True).alias("__is_fact"), F.struct(*facts.columns).alias("__fact"))
+    merged = in_sorted_parts(taken.unionByName(asked, allowMissingColumns=True), [key, "__at", "__is_fact", "__tie"])
+    rows = carried(merged, F.col("__event"), "__last").where("__is_fact")
+    return rows.select("__fact.*", *[F.when(same_keys("__last", [key]), F.col(f"__last.{new}")).alias(new) for new in columns.values()])

@@ -40,10 +40,12 @@ def quarantine(bronze: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, conversions in LENIENT_CONVERSIONS.items():
         df = bronze[name]
+        if not set(conversions) & set(df.columns):
+            continue
         cells = F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"),
                      (F.col(c).isNotNull() & conv(F.col(c)).isNull()).alias("bad"))
-            for c, conv in conversions.items()
+            for c, conv in conversions.items() if c in df.columns
         ])
         parts.append(
             df.select(ORDER_COLUMN, F.inline(cells)).where("bad")

@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 from rewardlens.functions import month_start
 from rewardlens.operators.dedup import drop_internal, top_one
 from rewardlens.operators.lookup import lookup
-from rewardlens.operators.sequence import with_previous
+from rewardlens.operators.sequence import carried, in_sorted_parts, same_keys, with_previous
 from rewardlens.plans.cleaning import SPECS, convert, load_silver
 from rewardlens.plans.enrich import (LEAD_SOURCE, REFERRER_COLUMNS, build_master, first_lead_rows, with_effective_transaction,
                                      with_latest_log, with_local_times, with_referrer, with_transaction)
 from rewardlens.plans.report import REPORT_COLUMNS
 from rewardlens.plans.rules import FACTS, inputs_of, resolve_as_of, with_verdict
+from rewardlens.plans.silver_sql import with_silver
 from rewardlens.sources.bronze import ORDER_COLUMN, load_bronze
 
 BURST_SPAN = _dt.timedelta(days=7)
+LOG_GAP = _dt.timedelta(hours=6)
 
 
 def grant_history(referrals: DataFrame, logs: DataFrame) -> DataFrame:
@@ -81,6 +83,27 @@ def referral_burst_audit(spark: SparkSession, folder: str) -> DataFrame:
     return referral_bursts(load_silver(spark, folder)["user_referrals"])
 
 
+def log_bursts(logs: DataFrame, gap: _dt.timedelta = LOG_GAP) -> DataFrame:
+    """Runs of a referral's dated log rows in which each comes less than ``gap`` after the one before.
+
+    Log rows are sorted as a whole.  A row that begins a burst passes its time on to the
+    rows after it, which are then counted by it.
+    """
+    key, micros = "user_referral_id", gap // _dt.timedelta(microseconds=1)
+    rows = in_sorted_parts(drop_internal(logs).where("created_at is not null").select(key, "created_at", "is_reward_granted"), [key, "created_at"])
+    rows = carried(rows, F.struct(key, "created_at"), "before")
+    follows = same_keys("before", [key]) & (F.unix_micros("created_at") - F.unix_micros("before.created_at") < micros)
+    rows = carried(rows, F.when(~F.coalesce(follows, F.lit(False)), F.col("created_at")), "burst_start", own_row=True)
+    return rows.groupBy(key, "burst_start").agg(
+        F.max("created_at").alias("burst_end"), F.count(F.lit(1)).alias("log_rows"),
+        F.count_if("is_reward_granted").alias("granted"), F.count_if(~F.col("is_reward_granted")).alias("not_granted"))
+
+
+def log_activity_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each referral's log rows in bursts of activity, which end after six quiet hours."""
+    return log_bursts(load_silver(spark, folder)["user_referral_logs"])
+
+
 def lead_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Per lead category and month: leads, those referred, and those who joined as new paying members."""
     s = load_silver(spark, folder)
@@ -126,3 +149,12 @@ def report_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
         F.coalesce("old_id", "new_id").alias("referral_id"), change.alias("change"),
         F.col("old.is_business_logic_valid").alias("valid_before"), F.col("new.is_business_logic_valid").alias("valid_now"),
         F.when(change == "changed", differing).alias("changed_columns")).where("change is not null")
+
+
+# DuckDB statement: burst starts counted up along each referral's log rows.
+LOG_ACTIVITY_BURSTS_SQL = with_silver(""", marked AS (SELECT *, coalesce(created_at - lag(created_at) OVER w < INTERVAL 6 HOUR, false) AS follows
+  FROM s_user_referral_logs WHERE created_at IS NOT NULL WINDOW w AS (PARTITION BY user_referral_id ORDER BY created_at, line_no)),
+bursts AS (SELECT *, count(*) FILTER (NOT follows) OVER (PARTITION BY user_referral_id ORDER BY created_at, line_no ROWS UNBOUNDED PRECEDING) AS burst FROM marked)
+SELECT user_referral_id, min(created_at) AS burst_start, max(created_at) AS burst_end, count(*) AS log_rows,
+  count(*) FILTER (is_reward_granted) AS granted, count(*) FILTER (NOT is_reward_granted) AS not_granted
+FROM bursts GROUP BY user_referral_id, burst""")

@@ -27,7 +27,7 @@ from rewardlens.functions import (
 )
 from rewardlens.operators.dedup import dedup_first, drop_internal
 from rewardlens.session import use_utc
-from rewardlens.sources.bronze import ORDER_COLUMN, RAW_COLUMNS, load_bronze, read_bronze
+from rewardlens.sources.bronze import OPTIONAL_COLUMNS, ORDER_COLUMN, RAW_COLUMNS, load_bronze, read_bronze
 
 
 @dataclass(frozen=True)
@@ -110,15 +110,19 @@ SPECS: dict[str, TableSpec] = {
 
 
 def convert(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Apply a spec's conversions to every raw row (no dedup); ``line_no`` kept."""
+    """Apply a spec's conversions to every raw row (no dedup); ``line_no`` kept.
+
+    Optional columns that ``raw`` lacks are left out.
+    """
+    absent = OPTIONAL_COLUMNS.get(spec.name, frozenset()).difference(raw.columns)
     cols = [
         spec.conversions[c](c).alias(c) if c in spec.conversions else F.col(c)
-        for c in RAW_COLUMNS[spec.name]
+        for c in RAW_COLUMNS[spec.name] if c not in absent
     ]
     typed = raw.select(*cols, F.col(ORDER_COLUMN))
     for name, make in spec.added.items():
         typed = typed.withColumn(name, make())
-    return typed.select(*spec.columns, ORDER_COLUMN)
+    return typed.select(*[c for c in spec.columns if c not in absent], ORDER_COLUMN)
 
 
 def clean_table(raw: DataFrame, spec: TableSpec, keep_order: bool = True) -> DataFrame:

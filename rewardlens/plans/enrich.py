@@ -18,7 +18,7 @@ from rewardlens.functions import same_month, to_local_time
 from rewardlens.operators.dedup import dedup_first, latest_per_key
 from rewardlens.operators.lookup import lookup
 from rewardlens.plans.cleaning import load_silver
-from rewardlens.sources.bronze import ORDER_COLUMN
+from rewardlens.sources.bronze import OPTIONAL_COLUMNS, ORDER_COLUMN
 
 DEFAULT_ZONE = "Asia/Jakarta"
 
@@ -137,10 +137,10 @@ def build_master(silver: Mapping[str, DataFrame], keep: tuple[str, ...] = (),
     effective transaction id, the referrer (name and zone in one join) and the
     lead.  ``columns`` limits the row to the columns wanted; tables that add none
     of them are neither read nor joined.  ``keep`` names extra referral columns to
-    carry through.
+    carry through.  Optional columns that the referrals lack are left out.
     """
-    wanted = set(columns)
     r = silver["user_referrals"]
+    wanted = set(columns) - OPTIONAL_COLUMNS["user_referrals"].difference(r.columns)
     if wanted & (LOG_COLUMNS | TRANSACTION_COLUMNS):
         r = with_effective_transaction(with_latest_log(r, silver["user_referral_logs"]))
     if "referral_status" in wanted:

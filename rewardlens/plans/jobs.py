@@ -1,18 +1,18 @@
 """End-to-end jobs that write their outputs.
 
 Every output is written with ``overwrite``, so a rerun, also after a run that
-stopped midway, replaces each output whole.  The full audit stages the silver
-tables (with their ``line_no``) as Parquet under the cluster's shared
-checkpoint folder and builds everything downstream from that staged copy:
-the deduplications run once, and a lost executor recomputes from the staged
-files instead of from the raw extracts.  The staged copy goes once the report is written.
+stopped midway, replaces each output whole.  The full audit keeps the cleaned tables
+(with their ``line_no``) cached while it runs and builds everything downstream from them:
+the deduplications run once, each silver table is written once, and what a lost executor
+held is computed again from the raw extracts.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from rewardlens.plans.audits import LENIENT_CONVERSIONS, quarantine
 from rewardlens.plans.cleaning import SPECS, silver_tables
 from rewardlens.plans.report import REPORT_SCHEMA, build_report
 from rewardlens.plans.rules import resolve_as_of
-from rewardlens.session import checkpoint_dir, remove_own_folder, use_utc
+from rewardlens.session import checkpoint_dir, use_utc
 from rewardlens.sources.bronze import ORDER_COLUMN, load_bronze, require_raw_schema
 from rewardlens.sources.sinks import read_csv_back, write_csv, write_partitioned_csv, write_tables
 
@@ -74,19 +74,22 @@ def bronze_profile_job(spark: SparkSession, folder: str, profile_dir: str) -> Da
     return combined
 
 
-def stage_silver(bronze: Mapping[str, DataFrame], work_dir: str) -> dict[str, DataFrame]:
-    """Clean every raw table and stage it with its ``line_no``; return the staged tables."""
-    spark = next(iter(bronze.values())).sparkSession
-    written = write_tables({name: (df, _join(work_dir, name))
-                            for name, df in silver_tables(bronze, keep_order=True).items()})
-    return {name: spark.read.parquet(path) for name, path in written.items()}
+@contextmanager
+def cached(tables: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+    """The tables, each kept by the executors once it is computed, until the block ends."""
+    kept = {name: df.persist() for name, df in tables.items()}
+    try:
+        yield kept
+    finally:
+        for df in kept.values():
+            df.unpersist()
 
 
-def write_silver(staged: dict[str, DataFrame], silver_dir: str) -> DataFrame:
+def write_silver(silver: Mapping[str, DataFrame], silver_dir: str) -> DataFrame:
     """Write each silver table under its name without ``line_no``; one row per table with its rows."""
-    spark = next(iter(staged.values())).sparkSession
+    spark = next(iter(silver.values())).sparkSession
     written = write_tables({name: (drop_internal(df).drop(ORDER_COLUMN), _join(silver_dir, name))
-                            for name, df in staged.items()})
+                            for name, df in silver.items()})
     parts = [spark.read.parquet(path).groupBy().agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint")) for name, path in written.items()]
     out = parts[0]
@@ -153,7 +156,8 @@ def write_report(report: DataFrame, report_dir: str) -> DataFrame:
     """Write the report as headered CSV in id order; return it read back typed."""
     path = _join(report_dir, REPORT_NAME)
     write_csv(report.orderBy("referral_details_id"), path)
-    return read_csv_back(report.sparkSession, path, REPORT_SCHEMA)
+    schema = ", ".join(f for f in REPORT_SCHEMA.split(", ") if f.split()[0] in report.columns)
+    return read_csv_back(report.sparkSession, path, schema)
 
 
 def report_csv_export(spark: SparkSession, folder: str, report_dir: str, as_of=None) -> DataFrame:
@@ -166,36 +170,37 @@ def report_csv_export(spark: SparkSession, folder: str, report_dir: str, as_of=N
 def referral_audit_job(spark: SparkSession, folder: str, silver_dir: str, report_dir: str,
                        profile_dir: str, save_silver: bool = True, profile: bool = True,
                        quarantine_dir: str | None = None, as_of: _dt.date | str | None = None,
-                       fmt: str = "parquet", files: Mapping[str, str] | None = None) -> DataFrame:
+                       fmt: str = "parquet", files: Mapping[str, str] | None = None, multi_line: bool = True) -> DataFrame:
     """Run the whole audit: profile, clean, join, validate, and write the gold report.
 
     ``as_of`` is resolved once, before any work.  Silver tables are complete
     before the report is written; a non-integer strict id fails the run while
-    staging, before any report exists.  With ``quarantine_dir`` the raw values
+    cleaning, before any report exists.  With ``quarantine_dir`` the raw values
     that cleaning nulls are written there.  Extracts can be headered CSV
-    (``fmt="csv"``); ``files`` names those that are not ``<table>.<fmt>``.
-    Returns the report read back.
+    (``fmt="csv"``, ``multi_line`` as in :func:`read_bronze`); ``files`` names those that
+    are not ``<table>.<fmt>``.  Optional columns that an extract lacks are left out of all
+    outputs.  Returns the report read back.
     """
     use_utc(spark)
     audit_date = resolve_as_of(as_of)
-    bronze = load_bronze(spark, folder, fmt, files)
+    bronze = load_bronze(spark, folder, fmt, files, multi_line=multi_line)
     require_raw_schema(bronze)
     if profile:
         combined = write_profile(profile_catalog(bronze), profile_dir, BRONZE_PROFILE)
         write_profile_slices(combined, profile_dir, PROFILE_SLICES)
-    work_dir = run_folder(spark, "silver")
-    staged = stage_silver(bronze, work_dir)
-    if save_silver:
-        write_silver(staged, silver_dir)
     if quarantine_dir:
         write_quarantine(bronze, quarantine_dir)
-    if profile:
-        public = {name: drop_internal(df).drop(ORDER_COLUMN) for name, df in staged.items()}
-        combined = write_profile(profile_catalog(public), profile_dir, SILVER_PROFILE)
-        write_profile_slices(combined, profile_dir, SILVER_SLICES)
-    report = write_report(build_report(staged, audit_date), report_dir)
-    remove_own_folder(spark, work_dir)
-    return report
+    with cached(silver_tables(bronze, keep_order=True)) as silver:
+        if save_silver:
+            write_silver(silver, silver_dir)
+        else:
+            for table in silver.values():
+                table.count()           # computes every value, so that a junk id stops the run here
+        if profile:
+            public = {name: drop_internal(df).drop(ORDER_COLUMN) for name, df in silver.items()}
+            combined = write_profile(profile_catalog(public), profile_dir, SILVER_PROFILE)
+            write_profile_slices(combined, profile_dir, SILVER_SLICES)
+        return write_report(build_report(silver, audit_date), report_dir)
 
 
 def erase_members(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -210,7 +215,7 @@ def erase_members(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {**silver,
             "user_logs": users.withColumns({c: F.when(~gone, F.col(c)) for c in ("name", "phone_number")}),
             "user_referrals": referrals.withColumns(
-                {c: F.when(F.col("__erased").isNull(), F.col(c)) for c in ("referee_name", "referee_phone")}).drop("__erased")}
+                {c: F.when(F.col("__erased").isNull(), F.col(c)) for c in ("referee_name", "referee_phone") if c in referrals.columns}).drop("__erased")}
 
 
 def member_erasure_job(spark: SparkSession, folder: str, silver_dir: str, report_dir: str,
@@ -220,12 +225,9 @@ def member_erasure_job(spark: SparkSession, folder: str, silver_dir: str, report
     audit_date = resolve_as_of(as_of)
     bronze = load_bronze(spark, folder)
     require_raw_schema(bronze)
-    work_dir = run_folder(spark, "silver")
-    silver = erase_members(stage_silver(bronze, work_dir))
-    write_silver(silver, silver_dir)
-    report = write_report(build_report(silver, audit_date), report_dir)
-    remove_own_folder(spark, work_dir)
-    return report
+    with cached(erase_members(silver_tables(bronze, keep_order=True))) as silver:
+        write_silver(silver, silver_dir)
+        return write_report(build_report(silver, audit_date), report_dir)
 
 
 def _jobs_sql() -> dict[str, str]:

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from rewardlens.plans import audits, cleaning, enrich, jobs, profiling, report, steps
+    from rewardlens.plans import (audits, behaviour, cleaning, enrich, identity, jobs, network, payments, profiling, references, report,
+                                  steps, summaries)
+    from rewardlens.streaming import hours, matches
 
     out = {
         "clean_user_referrals": cleaning.CLEAN_USER_REFERRALS_SQL,
@@ -48,6 +50,17 @@ def oracle_queries() -> dict[str, str]:
         "effective_transaction_id": enrich.EFFECTIVE_TRANSACTION_ID_SQL,
         "referrer_zone_lookup": enrich.REFERRER_ZONE_LOOKUP_SQL,
         "format_report_times": report.FORMAT_REPORT_TIMES_SQL,
+        "member_identity_groups": identity.MEMBER_IDENTITY_GROUPS_SQL,
+        "referral_downline": network.REFERRAL_DOWNLINE_SQL,
+        "reference_discovery": references.REFERENCE_DISCOVERY_SQL,
+        "reward_state_at_payment": payments.REWARD_STATE_AT_PAYMENT_SQL,
+        "reward_clawback_audit": payments.REWARD_CLAWBACK_AUDIT_SQL,
+        "referral_payment_cohorts": payments.REFERRAL_PAYMENT_COHORTS_SQL,
+        "log_activity_bursts": behaviour.LOG_ACTIVITY_BURSTS_SQL,
+        "verdict_subtotals": summaries.VERDICT_SUBTOTALS_SQL,
+        "verdict_lapse_dates": summaries.VERDICT_LAPSE_DATES_SQL,
+        "payment_hours_stream": hours.PAYMENT_HOURS_SQL,
+        "referral_payment_match_stream": matches.MATCHES_SQL,
     }
     out.update(report.RULE_ROWS_SQL)
     out.update(steps.STEPS_SQL)

@@ -2,8 +2,8 @@
 
 The report numbers referrals 101, 102, ... in extract order of their kept
 rows, title-cases the printed categories and statuses, renders the four times
-as text to the second, and carries the verdict.  Numbering counts buckets on
-the silver referrals (a cheap frame), so the joins run once.
+as text to the second, and carries the verdict.  Referrals are numbered before
+they are joined to other tables.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions import format_timestamp, title_case, utc_text
-from rewardlens.operators.lookup import lookup
 from rewardlens.operators.sequence import sequence_ids
 from rewardlens.plans.cleaning import load_silver
 from rewardlens.plans.enrich import build_master
@@ -49,13 +48,8 @@ def referral_ids(silver_referrals: DataFrame) -> DataFrame:
 
 
 def with_referral_ids(silver_referrals: DataFrame) -> DataFrame:
-    """The silver referrals with their report id.
-
-    The join is on the referral id, by which the deduplicated referrals are
-    already partitioned, so the wide referral rows stay where they are.
-    """
-    return lookup(silver_referrals, referral_ids(silver_referrals), "referral_id", "referral_id",
-                  ["referral_details_id"])
+    """The silver referrals with their report id."""
+    return sequence_ids(silver_referrals, "referral_details_id", ORDER_COLUMN, ID_START)
 
 
 def audited(silver: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:

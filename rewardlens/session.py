@@ -66,9 +66,3 @@ def finished_parts(spark: SparkSession, folder: str, name: str) -> list[int]:
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}=*/_SUCCESS")
     found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
     return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
-
-
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove an intermediate folder that the calling job made in this run."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

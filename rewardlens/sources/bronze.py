@@ -19,7 +19,7 @@ from rewardlens.functions.text import READER_NULL_TOKENS, null_tokens
 
 ORDER_COLUMN = "line_no"
 
-# Value columns each cleaner needs, in extract order.
+# Value columns of each extract, in extract order.
 RAW_COLUMNS: dict[str, tuple[str, ...]] = {
     "user_referrals": (
         "referral_at", "referral_id", "referee_id", "referee_name", "referee_phone",
@@ -46,6 +46,14 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 TABLE_NAMES: tuple[str, ...] = tuple(RAW_COLUMNS)
 
+# Value columns the audit can do without: an extract that lacks one gives tables, profiles and a report without it.
+OPTIONAL_COLUMNS: dict[str, frozenset[str]] = {
+    "user_referrals": frozenset({"referee_phone"}),
+    "lead_logs": frozenset({"created_at", "preferred_location", "timezone_location"}),
+    "referral_rewards": frozenset({"created_at"}),
+    "user_referral_statuses": frozenset({"created_at"}),
+}
+
 
 def apply_reader_tokens(df: DataFrame) -> DataFrame:
     """Null every text cell that equals one of the reader's missing-value tokens."""
@@ -60,29 +68,31 @@ def apply_reader_tokens(df: DataFrame) -> DataFrame:
 def _numbered(df: DataFrame) -> DataFrame:
     """Number rows by file name, then by row within the file, with gaps.
 
-    Spark reads each file in one piece (values may hold line breaks) but large files
-    first, so the file's place among the sorted names goes above the running row id.
+    Spark reads files whole or in blocks, large ones first, so the block's place among the
+    sorted names and starts goes above the running row id.
     """
-    files = df.select(F.col("_metadata.file_path").alias("__file")).distinct()
-    places = files.select("__file", F.row_number().over(Window.orderBy("__file")).cast("bigint").alias("__place"))   # a row per file
-    rows = df.select("*", F.col("_metadata.file_path").alias("__file"), F.monotonically_increasing_id().alias("__row"))
+    block = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__start")]
+    order = Window.orderBy("__file", "__start")
+    places = df.select(*block).distinct().withColumn("__place", F.row_number().over(order).cast("bigint"))   # a row per block
+    rows = df.select("*", *block, F.monotonically_increasing_id().alias("__row"))
     row = F.col("__row").bitwiseAND(F.lit((1 << 33) - 1))
-    return (rows.join(F.broadcast(places), "__file")
-            .withColumn(ORDER_COLUMN, F.shiftleft("__place", 33) + row).drop("__file", "__place", "__row"))
+    return (rows.join(F.broadcast(places), ["__file", "__start"])
+            .withColumn(ORDER_COLUMN, F.shiftleft("__place", 33) + row).drop("__file", "__start", "__place", "__row"))
 
 
-def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
     """Read one raw extract as text, turning the reader's missing-value tokens into nulls.
 
     Parquet input must carry ``line_no``.  CSV input is read with a header,
-    quotes doubled inside quoted fields, line breaks allowed there, and no trimming;
-    its rows are numbered by file name, then by row within the file.
+    quotes doubled inside quoted fields and no trimming; its rows are numbered by file
+    name, then by row within the file.  Values may hold line breaks, so one task reads a
+    whole file; without ``multi_line`` they may not, and several tasks share a large file.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
         df = (
-            spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", None).option("emptyValue", "").option("enforceSchema", False)
             .option("inferSchema", False).csv(path)
@@ -102,13 +112,13 @@ def _table_path(folder: str, name: str, fmt: str, files: Mapping[str, str] | Non
 
 def load_bronze(spark: SparkSession, folder: str, fmt: str = "parquet",
                 files: Mapping[str, str] | None = None,
-                names: tuple[str, ...] = TABLE_NAMES) -> dict[str, DataFrame]:
+                names: tuple[str, ...] = TABLE_NAMES, multi_line: bool = True) -> dict[str, DataFrame]:
     """Load the raw extracts of ``folder`` under their catalogue names.
 
     A missing table fails the load at once (the reader resolves each path).
     ``files`` maps a table name to its file name when it is not ``<name>.<fmt>``.
     """
-    return {name: read_bronze(spark, _table_path(folder, name, fmt, files), fmt) for name in names}
+    return {name: read_bronze(spark, _table_path(folder, name, fmt, files), fmt, multi_line) for name in names}
 
 
 def catalog_summary(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
@@ -144,10 +154,10 @@ class MissingColumnsError(ValueError):
 
 
 def require_raw_schema(tables: Mapping[str, DataFrame]) -> None:
-    """Stop before cleaning when any raw table lacks a column its cleaner needs."""
+    """Stop before cleaning when any raw table lacks a column that isn't optional."""
     missing = [
         f"{name}.{col}" for name, df in tables.items()
-        for col in RAW_COLUMNS.get(name, ()) if col not in df.columns
+        for col in RAW_COLUMNS.get(name, ()) if col not in df.columns and col not in OPTIONAL_COLUMNS.get(name, ())
     ]
     if missing:
         raise MissingColumnsError("raw extracts lack required columns: " + ", ".join(missing))

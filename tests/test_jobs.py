@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rewardlens.operators.profile import PROFILE_SCHEMA
 from rewardlens.plans import audits, jobs, profiling, report
 from rewardlens.plans.cleaning import load_silver
-from rewardlens.sources.bronze import MissingColumnsError, TABLE_NAMES, load_bronze, read_bronze, require_raw_schema
+from rewardlens.sources.bronze import MissingColumnsError, OPTIONAL_COLUMNS, TABLE_NAMES, load_bronze, read_bronze, require_raw_schema
 from rewardlens.sources.sinks import read_csv_back, write_csv
 
 AS_OF = "2024-07-01"
@@ -140,3 +140,34 @@ def test_erasure_removes_personal_data_only(spark, sf001):
         if row["referee_id"] in gone:
             expected |= {"referee_name": None, "referee_phone": None}
         assert erased[key].asDict() == expected
+
+
+def test_audit_runs_without_optional_columns(spark, sf001):
+    base = fresh()
+    for name in TABLE_NAMES:
+        spark.read.parquet(f"{sf001}/{name}.parquet").drop(*OPTIONAL_COLUMNS.get(name, ())).write.parquet(f"{base}/raw/{name}.parquet")
+    out = jobs.referral_audit_job(spark, f"{base}/raw", f"{base}/silver", f"{base}/gold", f"{base}/profiling", as_of=AS_OF)
+    whole = report.referral_report(spark, sf001, AS_OF).drop("referee_phone")
+    assert out.columns == whole.columns and rows(out) == rows(whole)
+    for name, df in load_silver(spark, sf001, keep_order=False).items():
+        kept = df.drop(*OPTIONAL_COLUMNS.get(name, ()))
+        back = spark.read.parquet(f"{base}/silver/{name}")
+        assert back.schema == kept.schema and rows(back) == rows(kept)
+    profiled = read_csv_back(spark, f"{base}/profiling/{jobs.BRONZE_PROFILE}", PROFILE_SCHEMA)
+    absent = F.concat_ws(".", "table_name", "column_name").isin([f"{t}.{c}" for t, cs in OPTIONAL_COLUMNS.items() for c in cs])
+    assert rows(profiled) == rows(profiling.profile_catalog(spark, sf001).where(~absent))
+
+
+def test_csv_blocks_keep_file_order(spark):
+    # Made-up lines; the file is cut into blocks of 4 kB, which several tasks read.
+    path = fresh() + "/lines.csv"
+    with open(path, "w") as f:
+        f.write("id\n" + "".join(f"{k:06d}\n" for k in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        table = read_bronze(spark, path, "csv", multi_line=False)
+        assert table.rdd.getNumPartitions() > 1
+        assert [r[0] for r in table.orderBy("line_no").select("id").collect()] == [f"{k:06d}" for k in range(5000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

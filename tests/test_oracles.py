@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from rewardlens.plans import audits, cleaning, enrich, jobs, profiling, report, steps
+from rewardlens.plans import (audits, behaviour, cleaning, enrich, identity, jobs, network, payments, profiling, references, report, steps,
+                              summaries)
 from rewardlens.plans.oracles import oracle_queries
 from rewardlens.plans.silver_sql import ORACLE_AS_OF
 
@@ -62,6 +63,14 @@ PLAIN = {
     "orphan_reference_audit": audits.orphan_reference_audit,
     "shared_transaction_claims": audits.shared_transaction_claims,
     "late_referral_audit": audits.late_referral_audit,
+    "member_identity_groups": identity.member_identity_groups,
+    "referral_downline": network.referral_downline,
+    "reference_discovery": references.reference_discovery,
+    "reward_state_at_payment": payments.reward_state_at_payment,
+    "reward_clawback_audit": payments.reward_clawback_audit,
+    "referral_payment_cohorts": payments.referral_payment_cohorts,
+    "log_activity_bursts": behaviour.log_activity_bursts,
+    "verdict_lapse_dates": summaries.verdict_lapse_dates,
 }
 DATED = {
     "referral_report": report.referral_report,
@@ -82,10 +91,12 @@ DATED = {
     "invalid_by_club_month": audits.invalid_by_club_month,
     "reward_days_by_month": audits.reward_days_by_month,
     "verdict_by_source_category": audits.verdict_by_source_category,
+    "verdict_subtotals": summaries.verdict_subtotals,
 }
 WHOLE_RUNS = {"bronze_profile_job", "profile_export_by_table", "silver_tables_job", "report_csv_export",
               "referral_audit_job", "latest_log_stream", "paid_transactions_stream", "referral_verdict_stream",
-              "silver_referrals_upsert", "report_upsert_by_referral", "quarantine_job"}
+              "silver_referrals_upsert", "report_upsert_by_referral", "quarantine_job",
+              "payment_hours_stream", "referral_payment_match_stream"}
 CORE = {"clean_user_referrals", "master_report", "profile_catalog", "referral_report", "rule_hit_counts",
         "duplicate_key_audit", "unparseable_value_quarantine", "late_referral_audit"}
 SQL = oracle_queries()

@@ -7,10 +7,14 @@ import tempfile
 from pyspark.sql import functions as F
 
 from rewardlens.plans import cleaning, enrich, report
+from rewardlens.streaming.hours import PAYMENT_HOURS_SQL, read_payment_hours, run_payment_hours
 from rewardlens.streaming.logs import read_latest_logs, run_latest_log_stream
+from rewardlens.streaming.matches import MATCHES_SQL, read_matches, run_match_stream
 from rewardlens.streaming.payments import read_payments, run_payment_stream
 from rewardlens.streaming.verdicts import read_verdicts, run_verdict_stream
 
+from oracle_compare import assert_same_rows
+
 
 def land_range(spark, folder, table, landing, lo, hi, pieces):
     """Append rows lo <= line_no < hi of a raw table to ``landing``, one file per piece, in order."""
@@ -58,3 +62,27 @@ def test_verdict_stream(spark, sf001):
     land_range(spark, sf001, "user_referrals", f"{base}/landing", lo, hi, 3)
     run_verdict_stream(spark, f"{base}/landing", sf001, f"{base}/staging", f"{base}/out", f"{base}/ck", "2024-07-01")
     assert rows(read_verdicts(spark, f"{base}/out")) == rows(report.validate_referrals(spark, sf001, "2024-07-01"))
+
+
+def test_payment_hours_with_restart(spark, odd):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lo, hi = bounds(spark, odd, "paid_transactions")
+    mid = lo + (hi - lo) // 3
+    land_range(spark, odd, "paid_transactions", f"{base}/landing", lo, mid, 2)
+    run_payment_hours(spark, f"{base}/landing", f"{base}/store", f"{base}/ck")
+    land_range(spark, odd, "paid_transactions", f"{base}/landing", mid, hi, 1)
+    run_payment_hours(spark, f"{base}/landing", f"{base}/store", f"{base}/ck")
+    assert_same_rows(read_payment_hours(spark, f"{base}/store"), odd, PAYMENT_HOURS_SQL)
+
+
+def test_matches_when_payments_run_ahead(spark, odd):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landings = {name: f"{base}/{name}" for name in ("user_referrals", "paid_transactions")}
+    for name, share in (("user_referrals", 4), ("paid_transactions", 1)):
+        lo, hi = bounds(spark, odd, name)
+        land_range(spark, odd, name, landings[name], lo, lo + (hi - lo) // share, 1)
+    run_match_stream(spark, landings, f"{base}/store", f"{base}/ck")
+    lo, hi = bounds(spark, odd, "user_referrals")
+    land_range(spark, odd, "user_referrals", landings["user_referrals"], lo + (hi - lo) // 4, hi, 2)
+    run_match_stream(spark, landings, f"{base}/store", f"{base}/ck")
+    assert_same_rows(read_matches(spark, f"{base}/store"), odd, MATCHES_SQL)

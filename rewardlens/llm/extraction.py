@@ -2,9 +2,9 @@
 
 Pages are put in order of host and path, so that the nearest URLs of a host stand side
 by side.  A page's text lines are aligned with its neighbours' lines by longest common
-subsequence, and lines that they share are template text and go.  Markup corrects what
-text alone cannot tell: menus and adverts that change from page to page go as well, and
-lines inside the article element stay, even if a copy of the article is next door.
+subsequence, and lines that they share are template text and go.  A neighbour that shares
+nearly all of a page's text is a copy and deletes nothing.  Where a page has an article
+element, markup alone decides: its lines stay, and menus and adverts inside it go.
 """
 
 from __future__ import annotations
@@ -38,10 +38,15 @@ TEMPLATE_NAMES = frozenset(
     "signup social sponsor sponsored subscribe subscription toolbar widget".split())
 SITE_HEADER = frozenset("header masthead topbar".split())     # template outside articles, their title inside
 _OUTSIDE, _MAIN, _ARTICLE = 0, 1, 2
+COPY = 0.9        # share of a page's text from which a neighbour counts as a copy of it
 
 
-def text_lines(html: str) -> list[tuple[str, int, bool]]:
-    """A page's blocks of text in order: (text, landmark around it, marked as template)."""
+def text_lines(html: str, whole_names: bool = False) -> list[tuple[str, int, bool]]:
+    """A page's blocks of text in order: (text, landmark around it, marked as template).
+
+    Any part of a class name marks an element as template, such as ``has-sidebar``.  With
+    ``whole_names`` only whole names do, never those of the body, and forms count as text.
+    """
     lines, parts = [], []
     open_: list[tuple[str, int, bool]] = []
     level, template = _OUTSIDE, False
@@ -90,10 +95,13 @@ def text_lines(html: str) -> list[tuple[str, int, bool]]:
             elif paragraph is not None and open_[paragraph][0] == "p":
                 close(paragraph)
             inner, hides = level, template
-            hides = hides or name in TEMPLATE_TAGS or (name == "header" and inner < _ARTICLE)
+            hides = hides or (name in TEMPLATE_TAGS and not (whole_names and name == "form")) or (name == "header" and inner < _ARTICLE)
             inner = _ARTICLE if name == "article" else max(inner, _MAIN) if name == "main" else inner
         if attributes and "=" in attributes or "hidden" in attributes:
-            names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+            names = {w for m in _NAMES.finditer(attributes)
+                     for w in re.split(r"\s+" if whole_names else r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+            if name in ("html", "body"):
+                names = set()
             hides = hides or not names.isdisjoint(TEMPLATE_NAMES) or bool(_HIDDEN.search(attributes)) or (
                 inner < _ARTICLE and not names.isdisjoint(SITE_HEADER))
             if "articlebody" in names:
@@ -139,9 +147,18 @@ def _marks(lines: list[tuple[str, int, bool]]) -> list[int]:
 def main_text(html: str | None, *neighbours: list[int]) -> str:
     """The article's text, given the hashed lines of neighbouring pages."""
     lines = text_lines(html or "")
-    shared = set().union(*(common_lines(_marks(lines), list(n)) for n in neighbours if n is not None and len(n)))
+    if all(template for _, level, template in lines if level == _ARTICLE):     # no article, or one inside a marked wrapper
+        again = text_lines(html or "", whole_names=True)
+        if any(level == _ARTICLE and not template for _, level, template in again) or all(template for _, _, template in lines):
+            lines = again
     outside = [k for k, line in enumerate(lines) if line[1] < _ARTICLE]
-    deleted = {outside[k] for k in shared}
+    size = lambda places: sum(len(lines[k][0]) for k in places if not lines[k][2])
+    deleted = set()
+    for other in neighbours:
+        if other is not None and len(other):
+            shared = {outside[k] for k in common_lines(_marks(lines), list(other))}
+            if size(shared) < COPY * size(outside):
+                deleted |= shared
     kept = [(text, level) for k, (text, level, template) in enumerate(lines) if not template and k not in deleted]
     best = max((level for _, level in kept), default=_OUTSIDE)
     return " ".join(text for text, level in kept if level == best)
@@ -175,18 +192,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Null or empty html gives an empty text.  Pages with a null or relative URL have no
     neighbours; pages that share a URL have the same ones.
     """
-    address = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)([^?#]*)"
+    address = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)([^#]*)"
     host = F.lower(F.regexp_extract("url", address, 1))
-    placed = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"),
+    placed = pages.select(F.col("page_id").cast("string"), "url", "html", F.when(host != "", host).alias("host"),
                           F.regexp_extract("url", address, 2).alias("path"))
-    placed = placed.withColumns({"host": F.coalesce("host", F.concat(F.lit("?"), F.coalesce(F.col("page_id").cast("string"), F.lit("")))),
+    placed = placed.withColumns({"host": F.coalesce("host", F.concat(F.lit("?"), F.coalesce("page_id", F.lit("")))),
                                  "path": F.coalesce("path", F.lit(""))})
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [main_text(*row) for row in zip(batch["html"], batch["before"], batch["after"])]
-            yield pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": texts,
+            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts,
                                 "n_chars": [len(t) for t in texts]})
 
     return (placed.join(_neighbours(placed), ["host", "path"], "left").select("page_id", "url", "html", "before", "after")
-            .mapInPandas(extract, "page_id long, url string, text string, n_chars long"))
+            .mapInPandas(extract, "page_id string, url string, text string, n_chars long")
+            .withColumn("page_id", F.col("page_id").cast("long")))

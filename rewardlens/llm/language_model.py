@@ -227,12 +227,12 @@ def score_documents(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS,
                            for text, s, n in zip(words, starts, sizes)]
                 ids = batch.iloc[done:done + len(part)]
                 done += len(part)
-                yield pd.DataFrame({"doc_id": ids["doc_id"].astype("Int64").array, "held_out": ids["held_out"].array, "n_tokens": sizes,
+                yield pd.DataFrame({"doc_id": ids["doc_id"].array, "held_out": ids["held_out"].array, "n_tokens": sizes,
                                     "n_known": np.add.reduceat(seen[at], starts), "base_score": np.add.reduceat(base_logs[at], starts),
                                     "score": np.add.reduceat(values, starts), "missing": missing})
 
-    kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, missing array<long>"
-    first = stored(rows.mapInPandas(score, kinds).withColumn("row", F.monotonically_increasing_id()), "scores")
+    kinds = "doc_id string, held_out boolean, n_tokens long, n_known long, base_score double, score double, missing array<long>"
+    first = stored(rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(score, kinds).withColumn("row", F.monotonically_increasing_id()), "scores")
 
     # the words without a place in the table: their logarithms follow from their counts, of which few are different
     below = np.r_[0, spread["count"][spread["count"] < least].to_numpy(np.int64)]
@@ -243,6 +243,6 @@ def score_documents(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS,
             .agg(F.sum((F.col("count") > 0).cast("long")).alias("more"), F.sum("base").alias("base"), F.sum("rare").alias("rare")))
     none = F.lit(0.0)
     return first.join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        F.col("doc_id").cast("long"), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + F.coalesce("base", none)).alias("base_score"),
         (F.col("score") + F.coalesce("rare", none)).alias("score"))

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rewardlens.llm.hashing import slices
 
@@ -272,6 +273,7 @@ def encode_documents(docs: DataFrame, model: bytes, text: str = "text", key: str
                                     "token_ids": ids, "decoded": [pieces.decode(i) for i in ids]})
                 at += len(part)
 
-    return (docs.select(docs[key].alias("key"), docs[text].alias("text"))
-            .mapInPandas(run, f"key {kind}, n_tokens long, token_ids array<int>, decoded string")
-            .withColumnRenamed("key", key))
+    # keys travel as text: beside a null, whole numbers would turn into floating-point ones
+    return (docs.select(docs[key].cast("string").alias("key"), docs[text].alias("text"))
+            .mapInPandas(run, "key string, n_tokens long, token_ids array<int>, decoded string")
+            .withColumn("key", F.col("key").cast(kind)).withColumnRenamed("key", key))

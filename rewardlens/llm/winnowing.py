@@ -76,7 +76,8 @@ def fingerprints(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> Dat
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "hashes": [h.astype(np.int64) for h, _ in found],
                                 "positions": [p for _, p in found]})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, hashes array<long>, positions array<long>")
+    return (docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, "doc_id string, hashes array<long>, positions array<long>")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def compare_with_edited(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
@@ -122,10 +123,10 @@ def compare_with_edited(docs: DataFrame, gram: int = GRAM, window: int = WINDOW)
                     out.append((doc, len(value), hashlib.sha256(edited.encode()).hexdigest(), as_text(hashes),
                                 as_text(changed), likeness(hashes, changed), likeness(hashes, marks)))
                 text, marks = value, hashes
-            frame = pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                                               "near_edited", "near_next"])
-            yield frame.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                                             "near_edited", "near_next"])
 
-    return laid.select("doc_id", "own", "text").mapInPandas(
-        run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-             "near_edited double, near_next double")
+    # ids travel as text: beside a null, whole numbers would turn into floating-point ones
+    return laid.select(F.col("doc_id").cast("string"), "own", "text").mapInPandas(
+        run, "doc_id string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+             "near_edited double, near_next double").withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -47,9 +47,24 @@ def test_articles_without_template_text(spark):
     assert extraction.extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_wrappers_copies_and_queries(spark):
+    story = "<p>It rained for days.</p><p>Then the sun came out.</p>"
+    text = "It rained for days. Then the sun came out."
+    wraps = ["<body class='single has-sidebar'><article>{}</article></body>", "<div class='content-with-sidebar'><article>{}</article><aside>More</aside></div>",
+             "<article class='social-policy'>{}</article>", "<form><article>{}</article></form>", "<form><p class='form-row'>{}</p></form>"]
+    rows = [(2**62 + k, f"http://w{k}.example/", w.format(story)) for k, w in enumerate(wraps)]
+    rows += [(20 + k, f"http://copy.example/{path}", f"<div>{story}</div>") for k, path in enumerate(("a", "a/print"))]
+    rows += [(30 + k, f"http://query.example/?p={k}", f"<div>All our stories</div><div>Story number {k} of this year</div><div>Imprint</div>") for k in range(3)]
+    found = {r["page_id"]: r["text"] for r in extraction.extract_main_text(spark.createDataFrame([*rows, (None, None, "x")], PAGES)).collect()}
+    assert [found[2**62 + k] for k in range(len(wraps))] == [text] * len(wraps) and found[None] == "x"
+    assert found[20] == found[21] == text
+    assert [found[30 + k] for k in range(3)] == [f"Story number {k} of this year" for k in range(3)]
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a/1", "same é\r\n\r\nWARC/1.1\r\nend"), (7, "http://a/7", "same é\r\n\r\nWARC/1.1\r\nend"), (2, None, None),
-            (3, "http://a/3", ""), (4, "http://a/4", "x\r\n\r\n"), (None, "http://a/5", "no id"), (5, "u", "y" * 200_000)]
+            (3, "http://a/3", ""), (4, "http://a/4", "x\r\n\r\n"), (None, "http://a/5", "no id"), (5, "u", "y" * 200_000),
+            (8, "http://a/8", "about WARC/1.1"), (9, "http://a/WARC/1.1", "by name"), (10, "http://a/10", "WARC/1."), (2**62 + 1, "u", "large id")]
     rows += [(100 + k, f"http://b/{k}", f"<p>{'W' * (k % 7)}{k}</p>\r\n" * (k % 50)) for k in range(300)]
     folder = shared_folder(spark, "archive")
     warc.write_archive(spark.createDataFrame(rows, PAGES), folder)
@@ -67,6 +82,22 @@ def test_archives_round_trip(spark):
     assert {tuple(r) for r in warc.capture_digests(captures).collect()} == wanted
 
 
+def test_repeated_pages_and_older_archives(spark, tmp_path):
+    rows = [(1, "http://a/1", "same"), (1, "http://a/2", "same"), (2, "http://a/3", "twice"), (2, "http://a/3", "twice")]
+    folder = shared_folder(spark, "archive")
+    warc.write_archive(spark.createDataFrame(rows, PAGES), folder)
+    found = warc.capture_digests(warc.assemble_captures(warc.read_records(spark, folder))).collect()
+    assert sorted((r["page_id"], r["payload_bytes"], r["record_type"]) for r in found) == [
+        (1, 4, "response"), (1, 4, "revisit"), (2, 5, "response"), (2, 5, "response")]
+    assert warc.capture_digests(warc.assemble_captures(warc.read_records(spark, folder)).where("false")).count() == 0
+    record = "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Record-ID: <urn:{}>\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    body = "HTTP/1.1 200 OK\r\n\r\nold page"
+    (tmp_path / "old.warc").write_bytes((record.format("warcinfo", "i", 4, "a: b") + record.format("response", "r", len(body), body)).encode())
+    old = warc.read_records(spark, str(tmp_path / "old.warc"))
+    assert [(r["type"], r["block"]) for r in old.collect()] == [("warcinfo", "a: b"), ("response", body)]
+    assert warc.assemble_captures(old).first()["response"]["payload"] == "old page"
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1_500, 16))

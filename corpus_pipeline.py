@@ -24,11 +24,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each near-duplicate group.
 
-    Of rows that repeat an id, one stays; rows without an id all stay.
+    Rows are told apart by id and text, so different texts that share an id both stay, and
+    of equal rows one does.  A missing id sorts above all others.
     """
-    kept = near_duplicates.near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates.near_duplicate_classes(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    ranked = rows.select("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key").alias("rank"))
+    least = classes.select(F.col("doc_id").alias("row_key"), "class_id").distinct().join(ranked, "row_key").groupBy("class_id").agg(F.min("rank").alias("rank"))
+    kept = least.select("rank.row_key")
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     Reads WARC 1.0 and 1.1.  In archives of other writers, a block that holds ``WARC/1.``
     itself is cut there; it is then shorter than its record says.
     """
-    raw = spark.read.option("lineSep", _VERSION).text(folder).where(F.col("value").rlike(r"^[01]\r\n"))
+    raw = spark.read.option("lineSep", _VERSION).text(folder).where(F.substring("value", 1, 3).isin("0\r\n", "1\r\n"))
     split = raw.withColumn("head", F.substring_index("value", _END, 1))
 
     def header(name: str) -> Column:

@@ -4,10 +4,12 @@ A word is cut if it lies in ``min_words`` consecutive words that an earlier docu
 in the same order, or that stand earlier in the same document.  Where the passage begins
 and ends within a sentence does not matter; case, spacing and outer punctuation are ignored.
 
-Hashing every such window of words would cost a row per word.  So shorter runs of words
-are sampled first, by the smallest hash in their surroundings, such that every passage of
-``min_words`` words holds a sampled run that any copy of it has as well.  Only windows
-around sampled runs that occur twice are then hashed and compared.
+Hashing every such window of words would cost a row per word.  So each window is filed
+under the half as long run of words in it that has the smallest hash, and neighbouring
+windows under one run form an area, which costs one row.  Any copy of a window is filed
+under an equal run.  An area that stands earlier as a whole is cut as a whole.  Windows
+are compared one by one only where equal runs stand in areas that differ, which is around
+the ends of shared passages and around edits.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rewardlens.llm.hashing import WordHashes, chained
+from rewardlens.llm.hashing import MIX, WordHashes, chained
 from rewardlens.llm.storage import stored
 
 MIN_WORDS = 50
@@ -32,64 +34,101 @@ def _codes(text: str, hashes: WordHashes) -> np.ndarray:
     return hashes.of([w.strip(_MARKS) for w in text.lower().split()])
 
 
-def sampled_runs(codes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the sampled runs of ``(min_words + 1) // 2`` words; each window of ``min_words`` words holds one."""
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    mixed = (left ^ (left >> np.uint64(31))) * MIX + right
+    return (mixed ^ (mixed >> np.uint64(29))) * MIX
+
+
+def window_digests(codes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of ``min_words`` words, and of all runs of half that length (rounded up)."""
     if len(codes) < min_words:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     length = (min_words + 1) // 2
     runs = chained(codes, length)
-    around = np.lib.stride_tricks.sliding_window_view(runs, min_words - length + 1)
-    at = np.unique(around.argmin(1) + np.arange(len(around)))
-    return at, runs[at]
+    return _joined(runs[:len(codes) - min_words + 1], runs[min_words - length:]), runs
+
+
+def areas_of(codes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of further windows, run and hash of each area, in order; every window is in one."""
+    windows, runs = window_digests(codes, min_words)
+    if not len(windows):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), runs, windows
+    around = np.lib.stride_tricks.sliding_window_view(runs, len(runs) - len(windows) + 1)
+    filed = around.argmin(1) + np.arange(len(around))
+    first = np.r_[0, np.flatnonzero(np.diff(filed)) + 1]
+    last = np.r_[first[1:], len(windows)] - 1
+    return first, last - first, runs[filed[first]], _joined(windows[first], windows[last] + (last - first).astype(np.uint64))
+
+
+def _stands_before(first: Column, min_words: int) -> Column:
+    """Whether the place ``first`` is in an earlier text, or in this one and clear of the row's own place."""
+    same = (first["doc_id"] == F.col("doc_id")) & (first["version"] == F.col("version"))
+    earlier = F.struct(first["doc_id"], first["version"]) < F.struct("doc_id", "version")
+    return earlier | (same & (first["at"] + min_words <= F.col("at")))
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Repeated passages: ``doc_id, version, start, end, words``, in characters of the text.
 
-    ``version`` is a hash of the text, so two different texts under one id keep apart;
-    rows equal in id and text count as one.  Rows with a null id or text have no passages.
+    ``version`` is a hash of the text.  It tells two different texts under one id apart and
+    decides which of them is the earlier; rows equal in id and text count as one.  Rows with
+    a null id or text have no passages.
     """
-    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def file_areas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            found = [sampled_runs(_codes(text, hashes), min_words) for text in batch["text"]]
+            found = [areas_of(_codes(text, hashes), min_words) for text in batch["text"]]
             if found:
-                sizes = [len(at) for at, _ in found]
+                sizes = [len(area[0]) for area in found]
+                at, more, run, area = (np.concatenate(part) for part in zip(*found))
                 yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy().repeat(sizes), "version": batch["version"].to_numpy().repeat(sizes),
-                                    "at": np.concatenate([at for at, _ in found]).astype(np.int32),
-                                    "digest": np.concatenate([runs for _, runs in found]).view(np.int64)})
+                                    "at": at.astype(np.int32), "more": more.astype(np.int32), "run": run.view(np.int64), "area": area.view(np.int64)})
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Every window of ``min_words`` words around the runs at ``places``; ``again`` if the text has it before."""
-        hashes, before = WordHashes(), min_words - (min_words + 1) // 2
+    def passages_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Known areas of each text, joined where they touch (no digest), and the windows to compare."""
+        hashes = WordHashes()
         for batch in batches:
             for doc, version, text, places in zip(batch["doc_id"], batch["version"], batch["text"], batch["places"]):
-                digests = chained(_codes(text, hashes), min_words)
-                at = np.unique(np.asarray(places)[:, None] - np.arange(before + 1))
-                at = at[(at >= 0) & (at < len(digests))]
-                _, first, same = np.unique(digests[at], return_index=True, return_inverse=True)
+                at, more, known = (np.array([p[k] for p in places], np.int64) for k in ("at", "more", "known"))
+                order = np.argsort(at)
+                at, more, known = at[order], more[order], known[order].astype(bool)
+                begin, until = at[known], at[known] + more[known] + min_words
+                opens = np.flatnonzero(np.r_[True, begin[1:] > until[:-1]][:len(begin)])
+                begin, until = begin[opens], until[np.r_[opens[1:], len(until)][:len(opens)] - 1]
+                single = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, a + m + 1) for a, m in zip(at[~known], more[~known]))])
+                digests = window_digests(_codes(text, hashes), min_words)[0][single] if len(single) else np.zeros(0, np.uint64)
                 starts = np.array([*(m.start() for m in _WORD.finditer(text)), len(text)], np.int32)
-                yield pd.DataFrame({"doc_id": doc, "version": version, "at": at.astype(np.int32), "start": starts[at], "end": starts[at + min_words],
-                                    "again": at >= at[first[same]] + min_words, "digest": digests[at].view(np.int64)})
+                begin, until = np.r_[begin, single], np.r_[until, single + min_words]
+                yield pd.DataFrame({"doc_id": doc, "version": version, "at": begin.astype(np.int32), "until": until.astype(np.int32),
+                                    "start": starts[begin], "end": starts[until],
+                                    "digest": pd.array(np.r_[np.zeros(len(opens), np.int64), digests.view(np.int64)], "Int64"),
+                                    "known": np.arange(len(begin)) < len(opens)})
 
-    document = ["doc_id", "version"]
+    document, place = ["doc_id", "version"], F.struct("doc_id", "version", "at")
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.hash("text").alias("version"), "text")
-    runs = stored(texts.mapInPandas(sample, "doc_id long, version int, at int, digest long"), "runs")
+    areas = stored(texts.mapInPandas(file_areas, "doc_id long, version int, at int, more int, run long, area long"), "areas")
     # stored, so that the joins shuffle both sides and Spark can split a passage that a large share of texts has
-    twice = stored(runs.groupBy("digest").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("digest"), "repeated-runs")
-    places = runs.join(twice, "digest").repartition(*document).groupBy(*document).agg(F.collect_set("at").alias("places"))
-    passages = stored(texts.join(places, document).mapInPandas(
-        windows, "doc_id long, version int, at int, start int, end int, again boolean, digest long"), "passages")
-    known = stored(passages.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-                   .where("first_doc < last_doc").drop("last_doc"), "repeated-passages")
-    place = [*document, "at", "start", "end"]
-    repeats = (passages.join(known, "digest").where("doc_id > first_doc").select(place)
-               .union(passages.where("again").select(place)).repartition(*document))
-    along = Window.partitionBy(*document).orderBy("at")
-    opens = F.coalesce(F.lag("at").over(along) + min_words < F.col("at"), F.lit(True)).cast("int")
-    return (repeats.withColumn("opens", opens).withColumn("run", F.sum("opens").over(along)).groupBy(*document, "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("at") - F.min("at") + min_words).alias("words"))
-            .drop("run"))
+    twice = stored(areas.groupBy("run").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("run"), "repeated-runs")
+    shared = stored(areas.join(twice, "run"), "shared-areas")
+    firsts = stored(shared.groupBy("run", "area").agg(F.min(place).alias("first")), "first-areas")
+    differing = firsts.groupBy("run").agg((F.count(F.lit(1)) > 1).alias("differs"))
+    judged = (shared.join(firsts.join(differing, "run").drop("run"), "area").withColumn("known", _stands_before(F.col("first"), min_words))
+              .where("known or differs").groupBy(*document).agg(F.collect_set(F.struct("at", "more", "known")).alias("places")))
+    passages = stored(texts.join(judged, document).mapInPandas(
+        passages_of, "doc_id long, version int, at int, until int, start int, end int, digest long, known boolean"), "passages")
+    compared = passages.where("not known")
+    earliest = stored(compared.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+                      .where("times > 1").drop("times"), "repeated-passages")
+    span = [*document, "at", "until", "start", "end"]
+    repeats = (compared.join(earliest, "digest").where(_stands_before(F.col("first"), min_words)).select(span)
+               .union(passages.where("known").select(span)).distinct())
+    along = Window.partitionBy(*document).orderBy("at", "until")
+    reach = F.max("until").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(reach < F.col("at"), F.lit(True)).cast("int")
+    return (repeats.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*document, "passage")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("until") - F.min("at")).alias("words"))
+            .drop("passage"))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

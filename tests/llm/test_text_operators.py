@@ -128,6 +128,40 @@ def test_repeats_may_begin_and_end_within_sentences(spark):
     assert [rows[d]["text"] for d in range(3)] == [texts[0], "They saw under a bridge.", texts[2]]
 
 
+def test_repeats_match_brute_force(spark):
+    rng, size = random.Random(12), 10
+    source = [f"w{rng.randrange(400)}" for _ in range(300)]
+    texts = [None, "", "same " * 45, "a b " * 30]
+    for _ in range(60):
+        parts = []
+        for _ in range(rng.randrange(1, 5)):
+            begin = rng.randrange(280)
+            parts += source[begin:begin + rng.randrange(4, 40)] + [f"own{rng.randrange(10 ** 6)}" for _ in range(rng.randrange(6))]
+        texts.append(" ".join(parts))
+    texts += [texts[7], texts[8]]
+    first, left = {}, {}
+    for doc, text in enumerate(texts):
+        found = (text or "").split()
+        cut = set()
+        for at in range(len(found) - size + 1):
+            seen = first.setdefault(tuple(found[at:at + size]), (doc, at))
+            if seen[0] < doc or seen[1] + size <= at:
+                cut.update(range(at, at + size))
+        left[doc] = [w for k, w in enumerate(found) if k not in cut]
+    rows = repeats.remove_repeats(made(spark, texts).union(made(spark, texts[:9])), size).collect()     # nine rows stand twice
+    assert len(rows) == len(texts) + 9
+    for row in rows:
+        assert (row["text"] or "").split() == left[row["doc_id"]]
+    assert repeats.remove_repeats(made(spark, [])).count() == 0
+
+
+def test_repeats_under_one_id_are_cut_once(spark):
+    passage = " ".join(f"stone{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, f"Here {passage} one"), (1, f"There {passage} two"), (None, f"Where {passage}")], "doc_id long, text string")
+    found = [r["text"] for r in repeats.remove_repeats(docs).collect()]
+    assert sum("stone30" in t for t in found) == 2 and f"Where {passage}" in found
+
+
 def test_known_words_in_a_new_order_stay(spark):
     names = [f"Name{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(120)]
     shuffled = random.Random(6).sample(names, len(names))

@@ -35,12 +35,14 @@ class WordHashes(dict):
 
 def chained(codes: np.ndarray, n: int) -> np.ndarray:
     """Hash of every run of ``n`` consecutive codes."""
-    out = codes[: len(codes) - n + 1].copy()
-    for k in range(1, n):
-        out *= MIX
-        out += codes[k: len(codes) - n + 1 + k]
-    out ^= out >> np.uint64(29)
-    return out * MIX
+    out, size = codes, 1
+    for bit in bin(n)[3:]:                 # runs double in length, and grow by one code where n has a bit
+        out = out[:-size] * MIX ** np.uint64(size) + out[size:]
+        size *= 2
+        if bit == "1":
+            out = out[:-1] * MIX + codes[size:]
+            size += 1
+    return (out ^ (out >> np.uint64(29))) * MIX
 
 
 def slices(texts: Iterable[str | None], most_chars: int = 2_000_000) -> Iterator[list[str]]:

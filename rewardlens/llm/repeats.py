@@ -14,7 +14,6 @@ the ends of shared passages and around edits.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,16 +21,67 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rewardlens.llm.hashing import MIX, WordHashes, chained
+from rewardlens.llm.hashing import MIX, chained
 from rewardlens.llm.storage import stored
 
 MIN_WORDS = 50
-_MARKS = ".,;:!?\"'()"
-_WORD = re.compile(r"\S+")
+_SPACE, _MARK = 1, 2
+_KINDS = np.array([_SPACE if chr(c).isspace() else _MARK if chr(c) in ".,;:!?\"'()" else 0 for c in range(0x3002)], np.uint8)   # none lies beyond
+_PART = 2 ** 18                # characters hashed at once
+_BASE = 0xD6E8FEB86659FD93
 
 
-def _codes(text: str, hashes: WordHashes) -> np.ndarray:
-    return hashes.of([w.strip(_MARKS) for w in text.lower().split()])
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(size, base, np.uint64)])
+
+
+_UP, _DOWN = _powers(_BASE, _PART), _powers(pow(_BASE, -1, 2 ** 64), _PART)
+
+
+def _characters(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code points, their kinds, and the edges of the words: begin, end, begin, end, ..."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _KINDS[np.minimum(points, len(_KINDS) - 1)]
+    return points, kinds, np.flatnonzero(np.diff(np.r_[True, kinds == _SPACE, True]))
+
+
+def word_codes(text: str) -> np.ndarray:
+    """A hash of each word in lower case and without outer punctuation.
+
+    It is a polynomial of the characters, taken from running sums over the text.
+    """
+    points, kinds, edges = _characters(text.lower())
+    begin, end = edges[::2], edges[1::2]
+    codes = np.zeros(len(begin), np.uint64)
+    parts = np.flatnonzero(np.diff(begin // _PART, prepend=-1))
+    for first, last in zip(parts, np.r_[parts[1:], len(begin)]):
+        low, high = begin[first], end[last - 1]
+        up, down = (_UP, _DOWN) if high - low <= _PART else (_powers(_BASE, high - low), _powers(pow(_BASE, -1, 2 ** 64), high - low))
+        inner = np.flatnonzero(kinds[low:high] == 0)
+        ranks = np.r_[0, np.cumsum(kinds[low:high] == 0)]
+        left, right = ranks[begin[first:last] - low], ranks[end[first:last] - low]
+        bare = right > left                                    # words of punctuation alone stay 0
+        left, right = inner[left[bare]], inner[right[bare] - 1] + 1
+        sums = np.r_[np.uint64(0), np.cumsum((points[low:high] + np.uint64(1)) * up[:high - low])]
+        codes[first:last][bare] = (sums[right] - sums[left]) * down[left]
+    codes ^= codes >> np.uint64(32)
+    return codes * MIX
+
+
+def word_starts(text: str) -> np.ndarray:
+    """Where each word begins, and the text's length."""
+    return np.r_[_characters(text)[2][::2], len(text)].astype(np.int32)
+
+
+def leftmost_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the least value, the leftmost of equals, in every window of ``width`` values."""
+    place, size = np.arange(len(values)), 1
+    while size < width:
+        step = min(size, width - size)
+        left, right = place[:-step], place[step:]
+        place = np.where(values[right] < values[left], right, left)
+        size += step
+    return place
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -53,8 +103,7 @@ def areas_of(codes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray,
     windows, runs = window_digests(codes, min_words)
     if not len(windows):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), runs, windows
-    around = np.lib.stride_tricks.sliding_window_view(runs, len(runs) - len(windows) + 1)
-    filed = around.argmin(1) + np.arange(len(around))
+    filed = leftmost_least(runs, len(runs) - len(windows) + 1)
     first = np.r_[0, np.flatnonzero(np.diff(filed)) + 1]
     last = np.r_[first[1:], len(windows)] - 1
     return first, last - first, runs[filed[first]], _joined(windows[first], windows[last] + (last - first).astype(np.uint64))
@@ -75,9 +124,8 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     a null id or text have no passages.
     """
     def file_areas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
-            found = [areas_of(_codes(text, hashes), min_words) for text in batch["text"]]
+            found = [areas_of(word_codes(text), min_words) for text in batch["text"]]
             if found:
                 sizes = [len(area[0]) for area in found]
                 at, more, run, area = (np.concatenate(part) for part in zip(*found))
@@ -85,24 +133,30 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                                     "at": at.astype(np.int32), "more": more.astype(np.int32), "run": run.view(np.int64), "area": area.view(np.int64)})
 
     def passages_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Known areas of each text, joined where they touch (no digest), and the windows to compare."""
-        hashes = WordHashes()
+        """Known areas of each text, joined where they touch, and the windows to compare.
+
+        ``places`` holds an area's first window, further windows and whether it is known, in 32, 31 and 1 bits.
+        """
         for batch in batches:
-            for doc, version, text, places in zip(batch["doc_id"], batch["version"], batch["text"], batch["places"]):
-                at, more, known = (np.array([p[k] for p in places], np.int64) for k in ("at", "more", "known"))
-                order = np.argsort(at)
-                at, more, known = at[order], more[order], known[order].astype(bool)
+            found = []
+            for text, places in zip(batch["text"], batch["places"]):
+                places = np.sort(np.asarray(places, np.int64))
+                at, more, known = places >> 32, (places & 0xFFFFFFFF) >> 1, (places & 1).astype(bool)
                 begin, until = at[known], at[known] + more[known] + min_words
-                opens = np.flatnonzero(np.r_[True, begin[1:] > until[:-1]][:len(begin)])
-                begin, until = begin[opens], until[np.r_[opens[1:], len(until)][:len(opens)] - 1]
-                single = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, a + m + 1) for a, m in zip(at[~known], more[~known]))])
-                digests = window_digests(_codes(text, hashes), min_words)[0][single] if len(single) else np.zeros(0, np.uint64)
-                starts = np.array([*(m.start() for m in _WORD.finditer(text)), len(text)], np.int32)
+                opens = np.r_[True, begin[1:] > until[:-1]][:len(begin)]
+                begin, until = begin[opens], until[np.r_[opens[1:], True][:len(until)]]
+                at, sizes = at[~known], more[~known] + 1
+                single = np.arange(sizes.sum()) + (at - np.r_[0, sizes.cumsum()[:-1]][:len(at)]).repeat(sizes)
+                digests = window_digests(word_codes(text), min_words)[0][single] if len(single) else np.zeros(0, np.uint64)
+                starts, joined = word_starts(text), len(begin)
                 begin, until = np.r_[begin, single], np.r_[until, single + min_words]
-                yield pd.DataFrame({"doc_id": doc, "version": version, "at": begin.astype(np.int32), "until": until.astype(np.int32),
-                                    "start": starts[begin], "end": starts[until],
-                                    "digest": pd.array(np.r_[np.zeros(len(opens), np.int64), digests.view(np.int64)], "Int64"),
-                                    "known": np.arange(len(begin)) < len(opens)})
+                found.append((begin, until, starts[begin], starts[until], np.r_[np.zeros(joined, np.uint64), digests], np.arange(len(begin)) < joined))
+            if found:
+                sizes = [len(passage[0]) for passage in found]
+                at, until, start, end, digest, known = (np.concatenate(part) for part in zip(*found))
+                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy().repeat(sizes), "version": batch["version"].to_numpy().repeat(sizes),
+                                    "at": at.astype(np.int32), "until": until.astype(np.int32), "start": start, "end": end,
+                                    "digest": digest.view(np.int64), "known": known})
 
     document, place = ["doc_id", "version"], F.struct("doc_id", "version", "at")
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.hash("text").alias("version"), "text")
@@ -112,8 +166,9 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     shared = stored(areas.join(twice, "run"), "shared-areas")
     firsts = stored(shared.groupBy("run", "area").agg(F.min(place).alias("first")), "first-areas")
     differing = firsts.groupBy("run").agg((F.count(F.lit(1)) > 1).alias("differs"))
+    packed = F.shiftleft(F.col("at").cast("long"), 32) + F.col("more") * 2 + F.col("known").cast("int")
     judged = (shared.join(firsts.join(differing, "run").drop("run"), "area").withColumn("known", _stands_before(F.col("first"), min_words))
-              .where("known or differs").groupBy(*document).agg(F.collect_set(F.struct("at", "more", "known")).alias("places")))
+              .where("known or differs").groupBy(*document).agg(F.collect_set(packed).alias("places")))
     passages = stored(texts.join(judged, document).mapInPandas(
         passages_of, "doc_id long, version int, at int, until int, start int, end int, digest long, known boolean"), "passages")
     compared = passages.where("not known")

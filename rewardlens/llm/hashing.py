@@ -37,7 +37,7 @@ def chained(codes: np.ndarray, n: int) -> np.ndarray:
     """Hash of every run of ``n`` consecutive codes."""
     out, size = codes, 1
     for bit in bin(n)[3:]:                 # runs double in length, and grow by one code where n has a bit
-        out = out[:-size] * MIX ** np.uint64(size) + out[size:]
+        out = out[:-size] * np.uint64(pow(int(MIX), size, 2 ** 64)) + out[size:]
         size *= 2
         if bit == "1":
             out = out[:-1] * MIX + codes[size:]

@@ -208,7 +208,7 @@ def test_language_model_counts_exactly_and_beats_word_frequencies(spark):
         return " ".join(out)
 
     texts = [*ODD, *(text() for _ in range(150))]
-    rows = language_model.score_documents(made(spark, texts), F.col("doc_id") % 5 == 4, contexts=4, dishes=6, known=20).collect()
+    rows = language_model.score_documents(made(spark, texts), F.col("doc_id") % 5 == 4, known=20, shipped=5).collect()
     low = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     split = [[*re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(low)), ""] for t in texts]
     counts = Counter(w for i, ws in enumerate(split) if i % 5 != 4 for w in ws)
@@ -221,11 +221,83 @@ def test_language_model_counts_exactly_and_beats_word_frequencies(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
-def test_seating_keeps_customers_and_probability():
-    counts, base = np.array([0, 1, 2, 50, 4_000]), np.full(5, 0.2)
-    tables = language_model.seat(counts, base, 0.75, 1.0, np.random.default_rng(0))
-    assert ((tables > 0) == (counts > 0)).all() and (tables <= counts).all()
-    assert language_model.predictive(counts, tables, base, 0.75, 1.0).sum() == pytest.approx(1)
+def plain_scores(texts: list[list[str]], held: list[bool], sweeps: int = 150) -> list[float]:
+    """The same model, sampled customer by customer: each leaves a table and sits down again."""
+    d, strength, rng = language_model.DISCOUNT, language_model.STRENGTH, random.Random(1)
+    size = len({w for ws, h in zip(texts, held) if not h for w in ws}) + 1
+    rooms: dict[str | None, dict[str, list[int]]] = {None: {}}         # context -> word -> sizes of its tables
+
+    def chance(context, word):
+        room = rooms.get(context, {})
+        tables, seated = sum(map(len, room.values())), sum(map(sum, room.values()))
+        here = sum(room.get(word, [])) - d * len(room.get(word, []))
+        above = 1 / size if context is None else chance(None, word)
+        return (here + (strength + d * tables) * above) / (strength + seated)
+
+    def sit(context, word):
+        room = rooms.setdefault(context, {})
+        tables = room.setdefault(word, [])
+        fresh = (strength + d * sum(map(len, room.values()))) * (1 / size if context is None else chance(None, word))
+        at = rng.choices(range(len(tables) + 1), [n - d for n in tables] + [fresh])[0]
+        if at < len(tables):
+            tables[at] += 1
+        else:
+            tables.append(1)
+            if context is not None:
+                sit(None, word)
+
+    def leave(context, word):
+        tables = rooms[context][word]
+        at = rng.choices(range(len(tables)), tables)[0]
+        tables[at] -= 1
+        if not tables[at]:
+            del tables[at]
+            if context is not None:
+                leave(None, word)
+
+    customers = [pair for ws, h in zip(texts, held) if not h for pair in zip(["", *ws], ws)]
+    for pair in customers:
+        sit(*pair)
+    asked, sums, taken = {pair for ws in texts for pair in zip(["", *ws], ws)}, Counter(), 0
+    for sweep in range(sweeps):
+        for pair in customers:
+            leave(*pair)
+            sit(*pair)
+        if sweep >= sweeps // 3 and sweep % 5 == 0:
+            taken += 1
+            for pair in asked:
+                sums[pair] += chance(*pair)
+    return [sum(math.log10(sums[pair] / taken) for pair in zip(["", *ws], ws)) for ws in texts]
+
+
+def test_language_model_agrees_with_a_plain_sampler(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(["the river", "the fox", "of", "salt", f"w{rng.randrange(12)}"]) for _ in range(25)) for _ in range(30)]
+    docs, held = made(spark, texts), F.col("doc_id") % 5 == 4
+    found = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs, held).collect()}
+    joined = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs, held, shipped=0).collect()}
+    assert joined == pytest.approx(found, rel=1e-5)                    # pairs sent to the texts or joined to them
+    plain = plain_scores([[*t.split(), ""] for t in texts], [i % 5 == 4 for i in range(len(texts))])
+    for i, score in enumerate(plain):
+        assert found[i] == pytest.approx(score, rel=0.03)
+
+
+def test_language_model_of_nothing_and_of_repeated_rows(spark):
+    docs = made(spark, ["a b c a b"] * 5).withColumn("doc_id", F.lit(None).cast("long"))
+    rows = language_model.score_documents(docs, F.lit(False)).collect()
+    assert len(rows) == 5 and len({r["score"] for r in rows}) == 1 and rows[0]["doc_id"] is None
+    assert language_model.score_documents(docs.where("false"), F.lit(False)).count() == 0
+    assert all(r["n_known"] == 0 and r["score"] < 0 for r in language_model.score_documents(docs, F.lit(True)).collect())
+
+
+def test_table_counts_follow_their_distribution():
+    rng, customers = np.random.default_rng(0), np.array([0, 1, 2, 64, 65, 4_000])
+    tables = language_model.draw_tables(customers, np.full(6, 5.0), rng)
+    assert ((tables > 0) == (customers > 0)).all() and (tables <= customers).all()
+    exact, near = (language_model.draw_tables(np.full(20_000, n), np.full(20_000, 5.0), rng).mean() for n in (64, 65))
+    assert near == pytest.approx(exact, rel=0.06)                      # exact draws up to 64 customers, then the saddle point
+    pairs = language_model.draw_tables(np.full(20_000, 2), np.full(20_000, 0.5), rng)
+    assert (pairs == 2).mean() == pytest.approx(0.5 / (0.5 + 1 - language_model.DISCOUNT), abs=0.02)
 
 
 def test_mixture_reaches_rates_and_repeats(spark):

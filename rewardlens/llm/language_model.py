@@ -119,8 +119,8 @@ def draw_tables(customers: np.ndarray, appeal: np.ndarray, rng: np.random.Genera
     order = np.argsort(customers, kind="stable")
     ends = np.searchsorted(customers[order], np.arange(EXACT + 1), "right")
     for c in range(2, EXACT + 1):
-        for start in range(ends[c - 1], ends[c], 100_000):
-            at = order[start:min(start + 100_000, ends[c])]
+        for start in range(ends[c - 1], ends[c], 20_000):
+            at = order[start:min(start + 20_000, ends[c])]
             weights = _WAYS[c, 1:c + 1] + appeal[at, None] * np.arange(1, c + 1)
             shares = np.exp(weights - weights.max(1, keepdims=True)).cumsum(1)
             tables[at] = 1 + (shares < rng.random((len(at), 1)) * shares[:, -1:]).sum(1)
@@ -158,7 +158,8 @@ def sample_sweeps(pairs: DataFrame, customers: np.ndarray, base: np.ndarray, see
         below = customers - spared[1]
         tables = draw_tables(below, (STRENGTH + DISCOUNT * opened) * base, np.random.default_rng([seed, sweep]))
         parent = (below - DISCOUNT * tables + (STRENGTH + DISCOUNT * tables.sum()) * base) / (STRENGTH + below.sum())
-        return Sweep((STRENGTH + DISCOUNT * (customers - spared[0])) / (STRENGTH + customers), parent, int(tables.sum()))
+        opening = (STRENGTH + DISCOUNT * (customers - spared[0])) / (STRENGTH + customers)
+        return Sweep(opening.astype(np.float32), parent.astype(np.float32), int(tables.sum()))
 
     def drawn(now: Sweep, sweep: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,7 +177,7 @@ def sample_sweeps(pairs: DataFrame, customers: np.ndarray, base: np.ndarray, see
 
     now, found = state(np.zeros((2, len(customers)), np.int64), 0, int((customers > 0).sum())), []
     for sweep in range(1, BURN_IN + SAMPLES + 1):
-        sums = pairs.mapInPandas(drawn(now, sweep), "place int, spared long").groupBy("place").agg(F.sum("spared").alias("spared")).toPandas()
+        sums = pairs.mapInPandas(drawn(now, sweep), "place int, spared long").groupBy("place").agg(F.sum("spared").alias("spared")).toArrow().to_pandas()
         spared = np.zeros((2, len(customers)), np.int64)
         spared.ravel()[sums["place"].to_numpy(np.int64)] = sums["spared"]
         now = state(spared, sweep, now.tables)
@@ -187,7 +188,7 @@ def sample_sweeps(pairs: DataFrame, customers: np.ndarray, base: np.ndarray, see
 
 def unseen_probability(sweeps: list[Sweep], context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """What the parent adds to a pair's probability, averaged over the sweeps."""
-    return sum(s.opening[context] * s.parent[word] for s in sweeps) / len(sweeps)
+    return sum(s.opening[context].astype(np.float64) * s.parent[word] for s in sweeps) / len(sweeps)
 
 
 def count_pairs(texts: DataFrame, hashes: np.ndarray) -> DataFrame:
@@ -235,7 +236,7 @@ def least_shipped(spread: pd.DataFrame, most: int) -> int:
 
 def spread_of(counts: DataFrame) -> pd.DataFrame:
     """How many entries have each count."""
-    return counts.groupBy("count").agg(F.count(F.lit(1)).alias("entries")).toPandas()
+    return counts.groupBy("count").agg(F.count(F.lit(1)).alias("entries")).toArrow().to_pandas()
 
 
 def seat(counts: np.ndarray, base: np.ndarray, discount: float, strength: float, rng: np.random.Generator,
@@ -287,14 +288,16 @@ def score_documents(docs: DataFrame, held_out: Column, known: int = KNOWN, shipp
     spread = spread_of(counts)
     total, types = int(spread["count"] @ spread["entries"]), int(spread["entries"].sum())
     least = least_shipped(spread, known)
-    table = counts.where((F.col("count") >= least) | (F.col("word") == END_HASH)).toPandas()
+    table = counts.where((F.col("count") >= least) | (F.col("word") == END_HASH)).toArrow().to_pandas()
     table["first"] = table["word"] != END_HASH
     table = table.sort_values(["first", "count", "word"], ascending=[True, False, True])
     hashes, frequency = table["word"].to_numpy(np.int64), table["count"].to_numpy(np.int64)
     if not len(hashes):
         hashes, frequency = np.array([END_HASH]), np.zeros(1, np.int64)
+    del table
     own = len(hashes)                                          # place ``own`` holds all other words
     customers = np.r_[frequency, total - frequency.sum()]
+    frequency = customers[:-1]
     base = np.full(own + 1, 1 / (types + 1))
     base[own] = max(types + 1 - own, 1) / (types + 1)
 
@@ -316,17 +319,17 @@ def score_documents(docs: DataFrame, held_out: Column, known: int = KNOWN, shipp
 
     pairs = stored(pairs.mapInPandas(gains, "pair long, count long, over_one float, over_none float"), "gains")
     frequent = least_shipped(spread_of(pairs), shipped)
-    sent = pairs.where(F.col("count") >= frequent).toPandas().sort_values("pair")
+    sent = pairs.where(F.col("count") >= frequent).toArrow().to_pandas().sort_values("pair")
     sent_pairs = np.r_[sent["pair"].to_numpy(np.int64), 2 ** 62]
     sent_gains = {False: np.r_[sent["over_one"].to_numpy(np.float32), 0], True: np.r_[sent["over_none"].to_numpy(np.float32), 0]}
 
     others = pd.concat([spread, pd.DataFrame({"count": frequency, "entries": -1})]).groupby("count")["entries"].sum()
     others = others[others > 0]                                # words without a place
     rare = rare_word_probability(others.index.to_numpy(np.int64), others.to_numpy(np.int64), max(types + 1 - own, 1))
-    base_logs, seen = np.r_[np.log10((frequency + 1) / (total + types + 1)), 0.0], np.r_[frequency > 0, False].astype(np.int64)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places = _Places(hashes)
+        places, seen = _Places(hashes), np.r_[frequency > 0, False].astype(np.int64)
+        base_logs = np.r_[np.log10((frequency + 1) / (total + types + 1)), 0.0]
         for batch in batches:
             for held, texts in batch.groupby("held_out"):
                 done = 0

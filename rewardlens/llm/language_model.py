@@ -166,7 +166,7 @@ def sample_sweeps(pairs: DataFrame, customers: np.ndarray, base: np.ndarray, see
             spared = np.zeros((2, len(customers)), np.int64)
             for batch in batches:
                 pair, count = batch["pair"].to_numpy(), batch["count"].to_numpy()
-                context, word = pair >> 32, pair & 0xFFFFFFFF
+                context, word = split_pairs(pair, len(customers) - 1)
                 appeal = now.opening[context] * (STRENGTH + customers[context]) * now.parent[word]
                 rest = count - draw_tables(count, appeal, np.random.default_rng([seed, sweep, *pair[:1]]))
                 np.add.at(spared[0], context, rest)
@@ -220,11 +220,17 @@ def count_pairs(texts: DataFrame, hashes: np.ndarray) -> DataFrame:
     return found.where("count > 1 or (count = 1 and least = 0)").select("pair", "count")
 
 
+def split_pairs(pair: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of context and word from one number, which takes no more bits than places up to ``last`` need."""
+    bits = last.bit_length()
+    return pair >> bits, pair & ((1 << bits) - 1)
+
+
 def look_up(places: _Places, part: list[str]) -> tuple[np.ndarray, list[list[bytes]]]:
     """Every token's place with that of the token before it as one number, and the tokens by text."""
     words = [tokens(t) for t in part]
     at = np.fromiter(map(places.__getitem__, chain.from_iterable(words)), np.int64, sum(map(len, words)))
-    return np.r_[0, at[:-1]] << 32 | at, words
+    return np.r_[0, at[:-1]] << places.size.bit_length() | at, words
 
 
 def least_shipped(spread: pd.DataFrame, most: int) -> int:
@@ -308,7 +314,7 @@ def score_documents(docs: DataFrame, held_out: Column, known: int = KNOWN, shipp
         """What a pair's count adds to its logarithm, over one occurrence (training) and over none (held out)."""
         for batch in batches:
             pair, count = batch["pair"].to_numpy(), batch["count"].to_numpy()
-            context, word = pair >> 32, pair & 0xFFFFFFFF
+            context, word = split_pairs(pair, len(customers) - 1)
             unseen, tables = unseen_probability(sweeps, context, word), np.zeros(len(pair))
             for k, s in enumerate(sweeps):
                 appeal = s.opening[context] * (STRENGTH + customers[context]) * s.parent[word]
@@ -335,7 +341,7 @@ def score_documents(docs: DataFrame, held_out: Column, known: int = KNOWN, shipp
                 done = 0
                 for part in slices(texts["text"]):
                     pair, words = look_up(places, part)
-                    context, at = pair >> 32, pair & 0xFFFFFFFF
+                    context, at = split_pairs(pair, own)
                     sizes = np.array([len(w) for w in words])
                     ends = sizes.cumsum()
                     starts = ends - sizes

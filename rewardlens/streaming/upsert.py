@@ -24,11 +24,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardlens.operators.dedup import top_one
+from rewardlens.operators.dedup import keys_only, normalized_key, top_one
+from rewardlens.operators.lookup import lookup
 from rewardlens.operators.sequence import sequence_ids
 from rewardlens.plans.cleaning import SPECS, clean_table
 from rewardlens.plans.enrich import build_master, with_effective_transaction, with_latest_log
-from rewardlens.plans.report import REPORT_COLUMNS, finalise
+from rewardlens.plans.jobs import cached
+from rewardlens.plans.report import ID_START, REPORT_COLUMNS, finalise, with_referral_ids
 from rewardlens.plans.rules import resolve_as_of, with_rule_flags
 from rewardlens.session import finished_parts
 from rewardlens.sources.bronze import ORDER_COLUMN, TABLE_NAMES, apply_reader_tokens
@@ -58,8 +60,9 @@ def merge_first_wins(spark: SparkSession, rows: DataFrame, store: str, key: str,
     earlier = stored_before(spark, store, merge_id)
     fresh = rows
     if earlier is not None:
-        known = earlier.select(F.col(key).alias("__known"))
-        fresh = rows.join(known, rows[key].eqNullSafe(known["__known"]), "left_anti")
+        filled, missing = normalized_key(rows, key)     # by which cleaned rows are partitioned already
+        known = earlier.select(*[c.alias(n) for c, n in zip(normalized_key(earlier, key), ("__known", "__known_null"))])
+        fresh = rows.join(known, (filled == known["__known"]) & (missing == known["__known_null"]), "left_anti")
     target = f"{store}/{MERGE}={merge_id}"
     fresh.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -121,26 +124,31 @@ class ReportStore:
             cleaned = clean_table(apply_reader_tokens(raw), SPECS[name], keep_order=True)
             fresh[name] = merge_first_wins(self.spark, cleaned, self._silver_path(name), SPECS[name].key, merge_id)
         silver = self.silver()
-        affected = self._affected(silver, fresh)
-        previous = self.report(before=merge_id)
-        referrals = silver["user_referrals"]
-        touched = referrals.join(affected, referrals["referral_id"].eqNullSafe(affected["__rid"]), "left_semi")
-        flagged = with_rule_flags(build_master({**silver, "user_referrals": touched}), self.as_of)
-        if previous is None:
-            numbered = sequence_ids(flagged, "referral_details_id", ORDER_COLUMN, 101)
-            merged = finalise(numbered)
+        stored = read_finished(self.spark, self._report_path(), VERSION, merge_id)
+        if stored is None:
+            self._write(with_referral_ids(silver["user_referrals"]), silver, merge_id)
         else:
-            ids = previous.select(F.col("referral_id").alias("__rid"), F.col("referral_details_id").alias("__old"))
-            known = flagged.join(ids, flagged["referral_id"].eqNullSafe(ids["__rid"]), "inner").drop("__rid")
-            known = known.withColumn("referral_details_id", F.col("__old")).drop("__old")
-            new = flagged.join(ids, flagged["referral_id"].eqNullSafe(ids["__rid"]), "left_anti")
-            start = (previous.agg(F.max("referral_details_id")).first()[0] or 100) + 1
-            new = sequence_ids(new, "referral_details_id", ORDER_COLUMN, start)
-            merged = finalise(known).unionByName(finalise(new))
-        target = f"{self._report_path()}/{VERSION}={merge_id}"
-        merged.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(target)
+            with cached({"keys": self._affected_keys(silver, fresh, self.report(before=merge_id))}) as kept:
+                last = stored.agg(F.max("referral_details_id")).first()[0] or ID_START - 1
+                known = kept["keys"].where(F.col("__old").isNotNull()).withColumn("referral_details_id", F.col("__old"))
+                new = sequence_ids(kept["keys"].where(F.col("__old").isNull()), "referral_details_id", ORDER_COLUMN, last + 1)
+                numbered = lookup(silver["user_referrals"], known.unionByName(new), "referral_id", "referral_id", ["referral_details_id"])
+                self._write(numbered.where(F.col("referral_details_id").isNotNull()), silver, merge_id)
         return self.report()
 
+    def _write(self, referrals: DataFrame, silver: Mapping[str, DataFrame], merge_id: int) -> None:
+        """Store the report rows of the numbered ``referrals`` as change ``merge_id``."""
+        master = build_master({**silver, "user_referrals": referrals}, keep=("referral_details_id",))
+        target = f"{self._report_path()}/{VERSION}={merge_id}"
+        finalise(with_rule_flags(master, self.as_of)).select(*REPORT_COLUMNS).write.mode("overwrite").parquet(target)
+
+    def _affected_keys(self, silver: dict[str, DataFrame], fresh: Mapping[str, DataFrame], previous: DataFrame) -> DataFrame:
+        """Keys of the affected referrals, with the id (``__old``) of those that the report holds already."""
+        keys = keys_only(silver["user_referrals"], "referral_id", ORDER_COLUMN)
+        affected = self._affected(silver, fresh).withColumn("__affected", F.lit(True))
+        found = lookup(keys, affected, "referral_id", "__rid", ["__affected"]).where("__affected").drop("__affected")
+        return lookup(found, previous, "referral_id", "referral_id", {"referral_details_id": "__old"})
+
     def _affected(self, silver: dict[str, DataFrame], fresh: Mapping[str, DataFrame]) -> DataFrame:
         """Referral ids whose report row can change because of this arrival's new rows."""
         referrals = silver["user_referrals"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rewardlens.plans import cleaning, report
 from rewardlens.sources.bronze import TABLE_NAMES
+from rewardlens.streaming import upsert
 from rewardlens.streaming.upsert import ReportStore, merge_referral_range, read_silver_referrals
 
 
@@ -43,3 +44,13 @@ def test_report_upsert_matches_full_report(spark, sf001):
         if k == 1:
             store.merge(arrival, k)
     assert rows(store.report()) == rows(report.referral_report(spark, sf001, "2024-07-01"))
+
+
+def test_a_merge_computes_known_and_new_referrals_together(spark, odd, monkeypatch):
+    computed = []
+    monkeypatch.setattr(upsert, "finalise", lambda frame: computed.append(1) or report.finalise(frame))
+    store = ReportStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "2024-07-01")
+    for k, part in enumerate(ranges(spark, odd, "user_referrals", 2)):
+        store.merge({"user_referrals": part}, k)
+    assert len(computed) == 2
+    assert store.report().count() == cleaning.clean_user_referrals(spark, odd).count()

@@ -1,7 +1,7 @@
 """Graph labelling with iterative DataFrame joins.
 
-Both operators work on an edge table and loop on the driver only to decide
-when to stop (one count per round); every round is a distributed join and
+The operators work on an edge table and loop on the driver only to decide
+when to stop (one small query per round); every round is a distributed join and
 aggregate.  Each round's result is checkpointed to the shared checkpoint
 folder, which cuts the growing lineage and lets a lost executor resume from
 the last round instead of from the start.
@@ -19,61 +19,53 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _state(edges: DataFrame) -> tuple:
-    """A fingerprint of a distinct edge set that does not depend on row order."""
-    digest = F.xxhash64("a", "b").cast("decimal(38,0)")
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(digest)).first())
+def _heads(edges: DataFrame, draw: int) -> DataFrame:
+    """``node, head``: the first of each node and its neighbours, in a random order that ``draw`` decides."""
+    order = lambda c: F.struct(F.xxhash64(F.lit(draw), F.col(c)).alias("drawn"), F.col(c).alias("node"))
+    around = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    first = around.groupBy("a").agg(F.min(order("b")).alias("first"))
+    return first.select(F.col("a").alias("node"), F.least("first", order("a"))["node"].alias("head"))
 
 
-def _star(edges: DataFrame, large: bool) -> DataFrame:
-    """One star step over distinct edges (a > b).
-
-    The large step links each node's larger neighbours to the smallest node around it,
-    the small step links each node and its smaller neighbours to the smallest of them.
-    """
-    around = edges.select(F.col("b").alias("a"), F.col("a").alias("b")).union(edges) if large else edges
-    least = around.groupBy("a").agg(F.min("b").alias("least"))
-    # cut, so that the join shuffles both sides and Spark can split the edges of a hub
-    least = _cut(least.select(F.col("a").alias("node"), F.least("a", "least").alias("least")))
-    joined = around.join(least, around["a"] == least["node"])
-    if large:
-        out = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    else:
-        out = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
-            least.select(F.col("node").alias("a"), F.col("least").alias("b")))
-    return out.where("a <> b").distinct()
+def _merged(edges: DataFrame, heads: DataFrame) -> DataFrame:
+    """The distinct edges that are left between heads once every node is merged into its head."""
+    of_a, of_b = (heads.select(F.col("node").alias(c), F.col("head").alias(f"head_{c}")) for c in "ab")
+    between = edges.join(of_a, "a").join(of_b, "b").where("head_a <> head_b")
+    return between.select(F.greatest("head_a", "head_b").alias("a"), F.least("head_a", "head_b").alias("b")).distinct()
 
 
-def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """``node, label``: the smallest node id of each node's undirected component.
+def _components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``node, label, size``: the smallest node id of each node's undirected component and its number of nodes.
 
-    Alternates large-star and small-star steps until the edges no longer change; each
-    pair of steps shortens paths by a constant factor, whatever the order of ids, so a
-    chain settles in a number of rounds that grows with the logarithm of its length.
+    Each round merges every node into one of its neighbours or keeps it, and goes on with the
+    edges between those kept.  The order is random, so each round leaves a fraction of the
+    nodes whatever the shape of the graph and the order of ids, and all rounds together move
+    a few times the edges.  An order serves two rounds: the second one ends every star.
     """
     checkpoint_dir(edges.sparkSession)
-    pairs = edges.select(F.col(src).alias("x"), F.col(dst).alias("y")).where("x is not null and y is not null")
-    nodes = _cut(pairs.select(F.col("x").alias("node")).union(pairs.select(F.col("y").alias("node"))).distinct())
-    stars = _cut(pairs.where("x <> y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
-    before = None
-    while (now := _state(stars)) != before:
-        before = now
-        stars = _cut(_star(_star(stars, large=True), large=False))
-    return nodes.join(stars, nodes["node"] == stars["a"], "left").select(
-        "node", F.coalesce("b", "node").alias("label"))
+    left = _cut(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null"))
+    # cut, so that joins shuffle both sides and Spark can split the edges of a hub
+    rounds = [_cut(_heads(left, 0))]
+    while not (left := _cut(_merged(left, rounds[-1]))).isEmpty():
+        rounds.append(_cut(_heads(left, len(rounds) // 2)))
+    roots = rounds.pop()
+    while rounds:
+        later = roots.select(F.col("node").alias("merged"), F.col("head").alias("root"))
+        roots = rounds.pop().join(later, F.col("head") == F.col("merged"), "left").select("node", F.coalesce("root", "head").alias("head"))
+    roots = _cut(roots)
+    found = _cut(roots.groupBy("head").agg(F.min("node").alias("label"), F.count(F.lit(1)).alias("size")))
+    return roots.join(found, "head").select("node", "label", "size")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Label every node with its component: ``node_id, component_id, component_size``.
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, label``: the smallest node id of each node's undirected component."""
+    return _components(edges, src, dst).select("node", "label")
 
-    Sizes are checkpointed before they are joined back, so that Spark shuffles both
-    sides for the join and can split a component that holds most nodes.
-    """
-    labels = _cut(component_labels(edges, src, dst))
-    sizes = _cut(labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("node_id"), F.col("label").alias("component_id"),
-        F.col("component_size").cast("bigint"))
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every node with its component: ``node_id, component_id, component_size``."""
+    return _components(edges, src, dst).select(
+        F.col("node").alias("node_id"), F.col("label").alias("component_id"), F.col("size").cast("bigint").alias("component_size"))
 
 
 def shortest_depth_from_roots(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict, deque
 
+from rewardlens.operators import graph
 from rewardlens.operators.graph import connected_components, shortest_depth_from_roots
 from rewardlens.plans.cleaning import load_silver
 from rewardlens.plans.network import referral_edges
@@ -67,6 +68,16 @@ def test_components_match_brute_force(spark):
     assert got == brute_components(edges)
 
 
+def test_components_keep_a_few_rows_per_edge_in_all_rounds(spark, monkeypatch):
+    chain = [(f"c{i}", f"c{i + 1}") for i in range(500)]
+    stars = [(f"hub{i % 20}", f"leaf{i}") for i in range(500)]
+    kept, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: kept.append(cut(df)) or kept[-1])
+    df = spark.createDataFrame(chain + stars, "src string, dst string")
+    assert {r[0]: (r[1], r[2]) for r in connected_components(df).collect()} == brute_components(chain + stars)
+    assert sum(df.count() for df in kept) < 8 * len(chain + stars)
+
+
 def test_depth_matches_brute_force(spark):
     edges = made_up_edges()
     df = spark.createDataFrame(edges, "src string, dst string")

@@ -13,7 +13,7 @@ get such forms: one edit leaves one half as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rewardlens.functions import profile_missing
@@ -33,33 +33,38 @@ def _hub_links(records: DataFrame, keys: list[str], hub) -> DataFrame:
 
 
 def _sharing_a_half(names: DataFrame) -> DataFrame:
-    """Names that begin or end with the same half as another name of their club and about their length."""
+    """Names that begin or end with the same half as another name of their club and about their length.
+
+    Halves are compared by a hash; an equal hash of other halves only lets a name through.
+    """
     n, name = F.length("name"), F.col("name")
     halves = []
     for longer in (n, n + 1):                   # the length of the longer name of a pair
         front = F.floor(longer / 2).cast("int")
-        halves += [F.struct(longer.alias("longer"), F.lit("front").alias("side"), F.left(name, front).alias("half")),
-                   F.struct(longer.alias("longer"), F.lit("back").alias("side"), F.right(name, longer - front).alias("half"))]
-    pieces = names.select("club", "name", "id", F.inline(F.array(*halves)))
-    keys = ["club", "longer", "side", "half"]
-    shared = pieces.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return pieces.join(shared, keys, "left_semi").select("club", "name", "id").distinct()
+        halves += [F.xxhash64("club", longer, F.lit("front"), F.left(name, front)),
+                   F.xxhash64("club", longer, F.lit("back"), F.right(name, longer - front))]
+    pieces = names.select("id", F.explode(F.array(*halves)).alias("half"))
+    shared = pieces.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return names.join(pieces.join(shared, "half", "left_semi").select("id").distinct(), "id", "left_semi")
 
 
 def name_links(names: DataFrame) -> DataFrame:
     """``src, dst`` ids that link all names of a club within one insertion, deletion or replacement.
 
-    ``names`` holds ``club, name, id``, each name of a club once.
+    ``names`` holds ``club, name, id``, each name of a club once.  So only as many names
+    share a form as there are characters to put in its place, and each form moves once.
     """
-    place = F.col("place")
+    place = F.col("place")                      # 0 leaves the name whole
     before, after = F.left("name", place - 1), F.substring(F.col("name"), place + 1, F.length("name"))
-    forms = F.array(F.struct(F.lit("masked").alias("kind"), F.sha2(F.concat(before, F.lit("\0"), after), 256).alias("form"), F.lit(False).alias("whole")),
-                    F.struct(F.lit("shorter").alias("kind"), F.sha2(F.concat(before, after), 256).alias("form"), F.lit(False).alias("whole")))
-    close = _sharing_a_half(names)
-    edited = close.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("name")))).select("club", "id", F.inline(forms))
-    whole = close.select("club", "id", F.lit("shorter").alias("kind"), F.sha2("name", 256).alias("form"), F.lit(True).alias("whole"))
-    hub = F.min(F.when((F.col("kind") == "masked") | F.col("whole"), F.col("id")))
-    return _hub_links(edited.union(whole).distinct(), ["club", "kind", "form"], hub)
+
+    def digest(kind: str, *parts) -> Column:
+        return F.unhex(F.left(F.sha2(F.concat_ws("\0", F.length("club"), "club", F.lit(kind), F.concat(*parts)), 256), F.lit(32)))
+
+    forms = F.array(F.struct(digest("masked", before, F.lit("\0"), after).alias("form"), F.lit(True).alias("heads")),
+                    F.struct(digest("shorter", before, after).alias("form"), (place == 0).alias("heads")))
+    edited = _sharing_a_half(names).withColumn("place", F.explode(F.sequence(F.lit(0), F.length("name")))).select("id", F.inline(forms))
+    hub = F.min(F.when(F.col("heads"), F.col("id"))).over(Window.partitionBy("form"))
+    return edited.withColumn("hub", hub).where("id <> hub").select(F.col("id").alias("src"), F.col("hub").alias("dst")).distinct()
 
 
 def person_groups(records: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import defaultdict, deque
 from rewardlens.operators import graph
 from rewardlens.operators.graph import connected_components, shortest_depth_from_roots
 from rewardlens.plans.cleaning import load_silver
+from rewardlens.plans.identity import name_links
 from rewardlens.plans.network import referral_edges
 from rewardlens.plans.sketches import delay_quantiles, payment_delays, top_referrers
 
@@ -78,6 +79,21 @@ def test_components_keep_a_few_rows_per_edge_in_all_rounds(spark, monkeypatch):
     assert sum(df.count() for df in kept) < 8 * len(chain + stars)
 
 
+def test_name_links_join_all_names_within_one_edit(spark):
+    rng = random.Random(5)                      # the names are made up for the test
+    names = {(club, "".join(rng.choices("ab ", k=3)) + "made up" + "".join(rng.choices("ab", k=rng.choice((2, 3))))) for club in "xy" for _ in range(60)}
+    rows = [(club, name, k) for k, (club, name) in enumerate(sorted(names))]
+
+    def alike(a, b):
+        short, long = sorted((a, b), key=len)
+        same = len(short) == len(long)
+        return any(short[:i] + short[i + same:] == long[:i] + long[i + 1:] for i in range(len(long)))
+
+    expected = brute_components([(i, j) for c, a, i in rows for d, b, j in rows if c == d and i < j and len(a) - len(b) in (-1, 0, 1) and alike(a, b)])
+    links = name_links(spark.createDataFrame(rows, "club string, name string, id long"))
+    assert {r[0]: (r[1], r[2]) for r in connected_components(links).collect()} == expected
+
+
 def test_depth_matches_brute_force(spark):
     edges = made_up_edges()
     df = spark.createDataFrame(edges, "src string, dst string")

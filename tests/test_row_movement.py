@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from rewardlens.plans import enrich, report
+from rewardlens.plans import enrich, identity, report
 
 
 @pytest.fixture
@@ -36,3 +36,8 @@ def test_full_rows_move_for_deduplication_payment_catalogues_and_referrer(large_
 def test_numbering_moves_no_full_rows(large_tables, odd, capsys):
     numbered = report.with_referral_ids(report.load_silver(large_tables, odd)["user_referrals"])
     assert moves_of(numbered, "referee_phone", capsys) == 1
+
+
+def test_edited_forms_of_names_move_once(large_tables, capsys):
+    names = large_tables.createDataFrame([("club", "made up name", 1)], "club string, name string, id long")
+    assert moves_of(identity.name_links(names), "form", capsys) == 1

@@ -18,6 +18,7 @@ evaluation.
 from __future__ import annotations
 
 import datetime as _dt
+from collections import ChainMap
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -55,19 +56,21 @@ def risk_features(silver: dict[str, DataFrame], as_of: _dt.date) -> DataFrame:
     """One row per referral: behaviour features, the rule label, the hold-out flag, claims and reward days.
 
     Referrals per referrer and per payment are counted on the silver referrals and
-    logs alone, so the join of all seven tables runs once.
+    logs alone, so the join of all seven tables runs once.  The claims on a payment are put
+    beside it first, so the wide rows visit the payments once.
     """
     referrals = silver["user_referrals"]
-    m = with_verdict(build_master(silver, keep=("referral_at", "updated_at")), as_of)
     per_referrer = referrals.groupBy("referrer_id").agg(F.count(F.lit(1)).alias("referrer_referrals"))
     claimed = with_effective_transaction(with_latest_log(referrals, silver["user_referral_logs"]))
     per_payment = claimed.where(F.col("effective_transaction_id").isNotNull()).groupBy("effective_transaction_id").agg(
         F.count(F.lit(1)).alias("claims"))
-    payments = silver["paid_transactions"].select("transaction_id", F.col("transaction_at").alias("payment_at"))
+    payments = silver["paid_transactions"].withColumn("payment_at", F.col("transaction_at")).join(
+        per_payment, F.col("transaction_id") == F.col("effective_transaction_id"), "full")
+    payments = payments.withColumn("transaction_id", F.coalesce("transaction_id", "effective_transaction_id"))
     members = silver["user_logs"].select("user_id", F.lit(True).alias("is_member"))
+    m = with_verdict(build_master(ChainMap({"paid_transactions": payments}, silver), ("referral_at", "updated_at"),
+                                  of_payment=("payment_at", "claims")), as_of)
     m = lookup(m, per_referrer, "referrer_id", "referrer_id", ["referrer_referrals"])
-    m = lookup(m, per_payment, "effective_transaction_id", "effective_transaction_id", ["claims"], null_safe=False)
-    m = lookup(m, payments, "effective_transaction_id", "transaction_id", ["payment_at"])
     m = lookup(m, members, "referee_id", "user_id", ["is_member"], null_safe=False)
     delay = (F.unix_micros("payment_at") - F.unix_micros("referral_at")) / 3.6e9
     open_hours = (F.unix_micros("updated_at") - F.unix_micros("referral_at")) / 3.6e9

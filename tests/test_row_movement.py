@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from rewardlens.plans import enrich, identity, report
+from rewardlens.plans import enrich, identity, report, risk
+from rewardlens.plans.rules import resolve_as_of
 
 
 @pytest.fixture
@@ -41,3 +42,9 @@ def test_numbering_moves_no_full_rows(large_tables, odd, capsys):
 def test_edited_forms_of_names_move_once(large_tables, capsys):
     names = large_tables.createDataFrame([("club", "made up name", 1)], "club string, name string, id long")
     assert moves_of(identity.name_links(names), "form", capsys) == 1
+
+
+def test_risk_features_visit_payments_once(large_tables, odd, capsys):
+    features = risk.risk_features(report.load_silver(large_tables, odd), resolve_as_of("2024-07-01"))
+    # deduplication, two catalogues, payment, referrer and referee
+    assert moves_of(features, "updated_at", capsys) == 6

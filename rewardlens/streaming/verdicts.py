@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rewardlens.plans.cleaning import SPECS, clean_table, silver_tables
-from rewardlens.plans.enrich import build_master
+from rewardlens.plans.enrich import build_master, first_lead_rows, latest_logs
 from rewardlens.plans.rules import FACTS, inputs_of, resolve_as_of, with_verdict
 from rewardlens.sources.bronze import apply_reader_tokens, load_bronze
 from rewardlens.sources.sinks import write_table
@@ -25,10 +25,14 @@ LOOKUP_TABLES = ("user_referral_logs", "user_logs", "paid_transactions", "lead_l
 
 
 def stage_lookups(spark: SparkSession, folder: str, staging: str) -> dict[str, DataFrame]:
-    """Clean the six lookup tables once and read them back from ``staging``."""
-    bronze = load_bronze(spark, folder, names=LOOKUP_TABLES)
+    """Clean the six lookup tables once and read them back from ``staging``.
+
+    Of logs and leads only the row that a referral takes is kept, so that batches don't pick it again from all.
+    """
+    silver = silver_tables(load_bronze(spark, folder, names=LOOKUP_TABLES), keep_order=True)
+    silver |= {"user_referral_logs": latest_logs(silver["user_referral_logs"]), "lead_logs": first_lead_rows(silver["lead_logs"])}
     staged = {}
-    for name, df in silver_tables(bronze, keep_order=True).items():
+    for name, df in silver.items():
         write_table(df, f"{staging}/{name}")
         staged[name] = spark.read.parquet(f"{staging}/{name}")
     return staged

@@ -12,6 +12,7 @@ import tempfile
 import pytest
 
 from rewardlens.session import build_session
+from rewardlens.sources.bronze import RAW_COLUMNS
 
 
 def data_dir(name: str) -> str:
@@ -48,3 +49,15 @@ def sf01():
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")
+
+
+@pytest.fixture
+def write_extracts(spark, tmp_path):
+    """A function that writes the seven extracts from dicts per table; values left out are null."""
+    def write(**rows) -> str:
+        for name, columns in RAW_COLUMNS.items():
+            found = [(*[row.get(c) for c in columns], k) for k, row in enumerate(rows.get(name, []))]
+            schema = ", ".join(f"{c} string" for c in columns) + ", line_no long"
+            spark.createDataFrame(found, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+        return str(tmp_path)
+    return write

@@ -44,7 +44,7 @@ def test_edited_forms_of_names_move_once(large_tables, capsys):
     assert moves_of(identity.name_links(names), "form", capsys) == 1
 
 
-def test_risk_features_visit_payments_once(large_tables, odd, capsys):
-    features = risk.risk_features(report.load_silver(large_tables, odd), resolve_as_of("2024-07-01"))
+def test_risk_features_visit_payments_once(large_tables, write_extracts, capsys):
+    features = risk.risk_features(report.load_silver(large_tables, write_extracts()), resolve_as_of("2024-07-01"))
     # deduplication, two catalogues, payment, referrer and referee
     assert moves_of(features, "updated_at", capsys) == 6

@@ -11,7 +11,7 @@ from rewardlens.streaming.hours import PAYMENT_HOURS_SQL, read_payment_hours, ru
 from rewardlens.streaming.logs import read_latest_logs, run_latest_log_stream
 from rewardlens.streaming.matches import MATCHES_SQL, read_matches, run_match_stream
 from rewardlens.streaming.payments import read_payments, run_payment_stream
-from rewardlens.streaming.verdicts import read_verdicts, run_verdict_stream
+from rewardlens.streaming.verdicts import read_verdicts, run_verdict_stream, stage_lookups
 
 from oracle_compare import assert_same_rows
 
@@ -86,3 +86,13 @@ def test_matches_when_payments_run_ahead(spark, odd):
     land_range(spark, odd, "user_referrals", landings["user_referrals"], lo + (hi - lo) // 4, hi, 2)
     run_match_stream(spark, landings, f"{base}/store", f"{base}/ck")
     assert_same_rows(read_matches(spark, f"{base}/store"), odd, MATCHES_SQL)
+
+
+def test_verdict_stream_stages_only_logs_and_leads_that_count(spark, write_extracts):
+    folder = write_extracts(
+        user_referral_logs=[{"id": "1", "user_referral_id": "r", "created_at": "2024-01-02T00:00:00Z", "source_transaction_id": "new"},
+                            {"id": "2", "user_referral_id": "r", "created_at": "2024-01-01T00:00:00Z", "source_transaction_id": "old"}],
+        lead_logs=[{"id": "1", "lead_id": "l", "source_category": "Online"}, {"id": "2", "lead_id": "l", "source_category": "Offline"}])
+    staged = stage_lookups(spark, folder, f"{folder}/staged")
+    assert rows(staged["user_referral_logs"].select("user_referral_id", "source_transaction_id")) == [("r", "new")]
+    assert rows(staged["lead_logs"].select("lead_id", "source_category")) == [("l", "Online")]

@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 
 from rewardlens.operators.graph import connected_components
 from rewardlens.operators.lookup import lookup
+from rewardlens.operators.packing import unpacked
 from rewardlens.plans.cleaning import load_silver
-from rewardlens.plans.enrich import build_master, with_effective_transaction, with_latest_log
+from rewardlens.plans.enrich import packed_master, packed_table, with_effective_transaction, with_latest_log
 from rewardlens.plans.network import referral_edges
 from rewardlens.plans.rules import resolve_as_of, with_verdict
 from rewardlens.session import checkpoint_dir
@@ -59,19 +60,19 @@ def risk_features(silver: dict[str, DataFrame], as_of: _dt.date) -> DataFrame:
     logs alone, so the join of all seven tables runs once.  The claims on a payment are put
     beside it first, so the wide rows visit the payments once.
     """
-    referrals = silver["user_referrals"]
+    referrals = packed_table(silver, "user_referrals")
     per_referrer = referrals.groupBy("referrer_id").agg(F.count(F.lit(1)).alias("referrer_referrals"))
-    claimed = with_effective_transaction(with_latest_log(referrals, silver["user_referral_logs"]))
+    claimed = with_effective_transaction(with_latest_log(referrals, packed_table(silver, "user_referral_logs")))
     per_payment = claimed.where(F.col("effective_transaction_id").isNotNull()).groupBy("effective_transaction_id").agg(
         F.count(F.lit(1)).alias("claims"))
-    payments = silver["paid_transactions"].withColumn("payment_at", F.col("transaction_at")).join(
+    payments = packed_table(silver, "paid_transactions").withColumn("payment_at", F.col("transaction_at")).join(
         per_payment, F.col("transaction_id") == F.col("effective_transaction_id"), "full")
     payments = payments.withColumn("transaction_id", F.coalesce("transaction_id", "effective_transaction_id"))
-    members = silver["user_logs"].select("user_id", F.lit(True).alias("is_member"))
-    m = with_verdict(build_master(ChainMap({"paid_transactions": payments}, silver), ("referral_at", "updated_at"),
-                                  of_payment=("payment_at", "claims")), as_of)
+    members = packed_table(silver, "user_logs").select("user_id", F.lit(True).alias("is_member"))
+    m = with_verdict(packed_master(ChainMap({"paid_transactions": payments}, silver), ("referral_at", "updated_at"),
+                                   of_payment=("payment_at", "claims")), as_of)
     m = lookup(m, per_referrer, "referrer_id", "referrer_id", ["referrer_referrals"])
-    m = lookup(m, members, "referee_id", "user_id", ["is_member"], null_safe=False)
+    m = unpacked(lookup(m, members, "referee_id", "user_id", ["is_member"], null_safe=False))
     delay = (F.unix_micros("payment_at") - F.unix_micros("referral_at")) / 3.6e9
     open_hours = (F.unix_micros("updated_at") - F.unix_micros("referral_at")) / 3.6e9
     src = F.col("referral_source")

@@ -171,3 +171,11 @@ def test_csv_blocks_keep_file_order(spark):
         assert [r[0] for r in table.orderBy("line_no").select("id").collect()] == [f"{k:06d}" for k in range(5000)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_report_files_hold_consecutive_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "FILE_ROWS", 2)
+    report = spark.createDataFrame([(n, f"r{n}") for n in (105, 101, 104, 102, 103)], "referral_details_id long, referral_id string")
+    jobs.write_report(report, str(tmp_path), report)
+    files = sorted((tmp_path / jobs.REPORT_NAME).glob("part-*.csv"))
+    assert [f.read_text().split()[1:] for f in files] == [["101,r101", "102,r102"], ["103,r103", "104,r104"], ["105,r105"]]

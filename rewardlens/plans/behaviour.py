@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rewardlens.functions import month_start
 from rewardlens.operators.dedup import drop_internal, top_one
 from rewardlens.operators.lookup import lookup
+from rewardlens.operators.packing import packed, unpack
 from rewardlens.operators.sequence import carried, in_sorted_parts, same_keys, with_previous
 from rewardlens.plans.cleaning import SPECS, convert, load_silver
 from rewardlens.plans.enrich import (LEAD_SOURCE, REFERRER_COLUMNS, build_master, first_lead_rows, with_effective_transaction,
@@ -141,12 +142,13 @@ def report_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     Report numbers are not compared.  Referrals with equal rows are left out.
     """
     compared = [c for c in REPORT_COLUMNS if c not in ("referral_details_id", "referral_id")]
-    old, new = (df.select(F.col("referral_id").alias(f"{side}_id"), F.struct(*compared).alias(side)) for df, side in ((previous, "old"), (current, "new")))
+    old, new = (df.select(F.col("referral_id").alias(f"{side}_id"), F.struct(*compared).alias(side))
+                for df, side in ((packed(previous), "old"), (packed(current), "new")))
     both = old.join(new, F.col("old_id").eqNullSafe(F.col("new_id")), "full")
     differing = F.concat_ws(",", *[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in compared])
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(differing != "", "changed")
     return both.select(
-        F.coalesce("old_id", "new_id").alias("referral_id"), change.alias("change"),
+        unpack(F.coalesce("old_id", "new_id")).alias("referral_id"), change.alias("change"),
         F.col("old.is_business_logic_valid").alias("valid_before"), F.col("new.is_business_logic_valid").alias("valid_now"),
         F.when(change == "changed", differing).alias("changed_columns")).where("change is not null")
 

@@ -179,3 +179,13 @@ def test_report_files_hold_consecutive_ids(spark, tmp_path, monkeypatch):
     jobs.write_report(report, str(tmp_path), report)
     files = sorted((tmp_path / jobs.REPORT_NAME).glob("part-*.csv"))
     assert [f.read_text().split()[1:] for f in files] == [["101,r101", "102,r102"], ["103,r103", "104,r104"], ["105,r105"]]
+
+
+def test_further_report_columns_join_in_their_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "FILE_ROWS", 2)
+    ids = spark.createDataFrame([(n, f"r{n}") for n in (103, 101, 102)], "referral_details_id long, referral_id string")
+    days = spark.createDataFrame([(101, 7), (103, None), (102, 9)], "referral_details_id long, num_reward_days long")
+    back = jobs.write_report(ids, str(tmp_path), ids, [days], lambda rows: rows.select("referral_details_id", "referral_id", "num_reward_days"))
+    files = sorted((tmp_path / jobs.REPORT_NAME).glob("part-*.csv"))
+    assert [f.read_text().split()[1:] for f in files] == [["101,r101,7", "102,r102,9"], ["103,r103,"]]
+    assert rows(back) == [(101, "r101", 7), (102, "r102", 9), (103, "r103", None)]

@@ -39,6 +39,13 @@ def test_numbering_moves_no_full_rows(large_tables, odd, capsys):
     assert moves_of(numbered, "referee_phone", capsys) == 1
 
 
+def test_referral_columns_stay_out_of_the_report_s_payment_and_referrer_joins(large_tables, odd, capsys):
+    silver = report.load_silver(large_tables, odd)
+    numbered = {**silver, "user_referrals": report.with_referral_ids(silver["user_referrals"])}
+    # the first table's: deduplication and two catalogues
+    assert [moves_of(part, "referee_phone", capsys) for part in report.report_parts(numbered)] == [3, 0, 0]
+
+
 def test_edited_forms_of_names_move_once(large_tables, capsys):
     names = large_tables.createDataFrame([("club", "made up name", 1)], "club string, name string, id long")
     assert moves_of(identity.name_links(names), "form", capsys) == 1

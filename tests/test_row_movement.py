@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from rewardlens.operators.lookup import lookup
 from rewardlens.plans import enrich, identity, report, risk
 from rewardlens.plans.rules import resolve_as_of
 
@@ -46,6 +48,15 @@ def test_referral_columns_stay_out_of_the_report_s_payment_and_referrer_joins(la
     assert [moves_of(part, "referee_phone", capsys) for part in report.report_parts(numbered)] == [3, 0, 0]
 
 
+def test_facts_without_a_key_are_dealt_out(large_tables):
+    facts = large_tables.range(0, 4000, 1, 4).selectExpr("id", "if(id % 4 = 0, cast(id as string), null) as k")
+    found = lookup(facts, large_tables.createDataFrame([(None, "none"), ("8", "eight")], "k string, name string"), "k", "k", ["name"], often_null=True)
+    by_task = found.where("k is null").groupBy(F.spark_partition_id()).count().collect()
+    assert len(by_task) > 1 and sum(r["count"] for r in by_task) == 3000
+    names = {(r["k"], r["name"]): r["count"] for r in found.where("k is null or name is not null").groupBy("k", "name").count().collect()}
+    assert names == {(None, "none"): 3000, ("8", "eight"): 1} and found.count() == 4000
+
+
 def test_edited_forms_of_names_move_once(large_tables, capsys):
     names = large_tables.createDataFrame([("club", "made up name", 1)], "club string, name string, id long")
     assert moves_of(identity.name_links(names), "form", capsys) == 1

@@ -41,8 +41,8 @@ def test_numbering_moves_no_full_rows(large_tables, odd, capsys):
     assert moves_of(numbered, "referee_phone", capsys) == 1
 
 
-def test_referral_columns_stay_out_of_the_report_s_payment_and_referrer_joins(large_tables, odd, capsys):
-    silver = report.load_silver(large_tables, odd)
+def test_referral_columns_stay_out_of_the_report_s_payment_and_referrer_joins(large_tables, write_extracts, capsys):
+    silver = report.load_silver(large_tables, write_extracts())
     numbered = {**silver, "user_referrals": report.with_referral_ids(silver["user_referrals"])}
     # the first table's: deduplication and two catalogues
     assert [moves_of(part, "referee_phone", capsys) for part in report.report_parts(numbered)] == [3, 0, 0]
